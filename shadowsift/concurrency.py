@@ -1,0 +1,27 @@
+"""Submitting independent Spark jobs side by side."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+T = TypeVar("T")
+
+MAX_CONCURRENT_JOBS = 16
+
+
+def run_concurrently(
+    spark: SparkSession, jobs: Iterable[Callable[[], T]], limit: int = MAX_CONCURRENT_JOBS
+) -> list[T]:
+    """Run `jobs`, at most `limit` at a time, and return their results in order.
+
+    Each job inherits the caller's job group, tags and scheduler pool, so cancelling the caller's
+    work cancels these too. When one fails, those not yet started are dropped.
+    """
+    inheriting = [inheritable_thread_target(spark)(job) for job in jobs]
+    with ThreadPoolExecutor(min(limit, MAX_CONCURRENT_JOBS)) as pool:
+        return list(pool.map(lambda job: job(), inheriting))

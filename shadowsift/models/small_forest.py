@@ -1,0 +1,95 @@
+"""Forest importances for a group of rows that fits in one task.
+
+Spark ML fits one forest per series of jobs, which is far too slow for thousands of small groups.
+These helpers grow the same kind of forest inside a task, level by level on binned columns, and keep
+nothing but its importances. Arrays hold one column of the matrix per row.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+
+# Trees are grown together in batches of about this many row or histogram entries.
+_BATCH_ENTRIES = 1 << 16
+_ROUNDING_NOISE = 1e-20
+
+
+def bin_columns(columns: np.ndarray, max_bins: int) -> np.ndarray:
+    """Replace values by the number of their quantile bin. Few distinct values get a bin each."""
+    binned = np.empty(columns.shape, dtype=np.min_scalar_type(max_bins))
+    for index, column in enumerate(columns):
+        edges = np.unique(column)
+        if len(edges) > max_bins:
+            edges = np.unique(np.quantile(column, np.arange(1, max_bins) / max_bins, method="lower"))
+        binned[index] = np.searchsorted(edges, column)
+    return binned
+
+
+def forest_importances(
+    binned: np.ndarray, labels: np.ndarray, num_trees: int, max_depth: int, generator: np.random.Generator
+) -> np.ndarray:
+    """Each column's share of the variance that a tree removes, averaged over the trees that split."""
+    n_rows, n_bins = len(labels), int(binned.max()) + 1
+    entries_per_tree = max(n_rows, min(n_rows, 2**max_depth) * n_bins)
+    batch = max(_BATCH_ENTRIES // entries_per_tree, 1)
+    centred = labels - np.median(labels)
+    removed = np.concatenate(
+        [
+            _grow_trees(binned, n_bins, centred, min(batch, num_trees - done), max_depth, generator)
+            for done in range(0, num_trees, batch)
+        ]
+    )
+    removed = removed[removed.any(axis=1)]
+    return (removed / removed.sum(axis=1, keepdims=True)).sum(axis=0) / max(len(removed), 1)
+
+
+def _grow_trees(
+    binned: np.ndarray, n_bins: int, labels: np.ndarray, n_trees: int, max_depth: int, generator: np.random.Generator
+) -> np.ndarray:
+    """The sum of squares that each of `n_trees` bootstrapped trees removes with each column."""
+    n_columns, n_rows = binned.shape
+    cells = binned.ravel()
+    draws = generator.integers(n_rows, size=(n_trees, n_rows)) + np.arange(n_trees)[:, None] * n_rows
+    weights = np.bincount(draws.ravel())
+    node, row = np.divmod(np.flatnonzero(weights), n_rows)
+    weight = weights[weights > 0].astype(float)
+    weighted_label = weight * labels[row]
+    tree_of_node = np.arange(n_trees)
+    least_gain = _ROUNDING_NOISE * np.square(labels).sum()
+
+    removed = np.zeros((n_trees, n_columns))
+    for _ in range(max_depth):
+        nodes = np.arange(len(tree_of_node))
+        candidates = generator.permuted(np.tile(np.arange(n_columns)[:, None], len(nodes)), axis=0)
+        gain, column, threshold = np.full(len(nodes), least_gain), np.zeros_like(nodes), np.zeros_like(nodes)
+        for candidate in candidates[: math.ceil(n_columns / 3)]:
+            slot = node * n_bins + cells[(candidate * n_rows)[node] + row]
+            gains = _split_gains(slot, weight, weighted_label, len(nodes), n_bins)
+            best = gains.argmax(axis=1)
+            better = gains[nodes, best] > gain
+            gain[better], column[better], threshold[better] = gains[nodes, best][better], candidate[better], best[better]
+
+        splits = gain > least_gain
+        if not splits.any():
+            break
+        np.add.at(removed, (tree_of_node[splits], column[splits]), gain[splits])
+        goes_right = cells[(column * n_rows)[node] + row] > threshold[node]
+        child = (2 * np.cumsum(splits) - 2)[node] + goes_right
+        continues = splits[node]
+        node, row, weight, weighted_label = (part[continues] for part in (child, row, weight, weighted_label))
+        tree_of_node = np.repeat(tree_of_node[splits], 2)
+    return removed
+
+
+def _split_gains(slot: np.ndarray, weight: np.ndarray, weighted_label: np.ndarray, n_nodes: int, n_bins: int):
+    """Per node and bin, the sum of squares removed by sending that bin and all below it left."""
+    count, total = (
+        np.bincount(slot, part, n_nodes * n_bins).reshape(n_nodes, n_bins).cumsum(axis=1)
+        for part in (weight, weighted_label)
+    )
+    node_count, node_total = count[:, -1:], total[:, -1:]
+    balance = count * (node_count - count) * node_count
+    imbalance = np.square(total * node_count - node_total * count)
+    return np.divide(imbalance, balance, out=np.zeros_like(balance), where=balance > 0)
