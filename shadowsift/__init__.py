@@ -1,5 +1,9 @@
 """All-relevant feature selection on Spark: keep the predictors that beat their own shadows."""
 
+import sys
+
+from pyspark import cloudpickle
+
 from shadowsift.models.forest import FULL_FOREST, QUICK_FOREST, Forest, ForestSize, fit_forest, predict
 from shadowsift.models.matrix import training_rows, training_rows_from_arrays
 from shadowsift.plans.estimator import ShadowSelector, ShadowSelectorModel
@@ -10,6 +14,9 @@ from shadowsift.plans.settings import Settings
 from shadowsift.plans.trials import run_trials
 from shadowsift.sources.journal import current_result
 
+# Tasks receive the few helpers that they call with their closure, so executors need not install this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = [
     "FULL_FOREST",
     "QUICK_FOREST",

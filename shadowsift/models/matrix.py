@@ -21,11 +21,15 @@ _MAX_SMALL_PARTITIONS = 64
 
 
 def training_rows(
-    df: DataFrame, key: str, label: str | None = None, predictors: Sequence[str] | None = None
+    df: DataFrame,
+    key: str,
+    label: str | None = None,
+    predictors: Sequence[str] | None = None,
+    carry: Sequence[str] = (),
 ) -> CheckedRows:
     """The distinct rows of `feature_table`, apart from those with a value that is not finite."""
-    table = feature_table(df, key, label, predictors).distinct()
-    return check_rows(table, table.columns[1:])
+    table = feature_table(df, key, label, predictors, carry).distinct()
+    return check_rows(table, table.columns[len(carry) + 1 :])
 
 
 def training_rows_from_arrays(df: DataFrame, key: str, column: str, n_predictors: int) -> CheckedRows:
@@ -40,21 +44,28 @@ def training_rows_from_arrays(df: DataFrame, key: str, column: str, n_predictors
 class LabelRange:
     """The ends of the training labels and one typical label.
 
-    Forests are fitted on the label minus the typical one. Spark ML derives variances from sums of
-    squares, and would otherwise split on rounding noise where the mean dwarfs the spread.
+    Forests see the label shifted by the typical one and scaled to at most 1 in size. Spark ML
+    derives variances from sums of squares and compares them with a fixed epsilon, so it would split
+    on rounding noise where the mean dwarfs the spread, and stop early where the spread is tiny.
     """
 
     lowest: float
     typical: float
     highest: float
 
-    def centre(self, label: Column) -> Column:
+    @property
+    def _unit(self) -> float:
+        """The power of two above the range, by which dividing is exact."""
+        return math.ldexp(1, math.frexp(self.highest - self.lowest)[1])
+
+    def normalise(self, label: Column) -> Column:
         """`label` as a forest sees it."""
-        return label - self.typical
+        return (label - self.typical) / self._unit
 
     def restore(self, prediction: Column) -> Column:
         """A forest's output on the label's scale, kept from being rounded out of range."""
-        return F.least(F.greatest(prediction + self.typical, F.lit(self.lowest)), F.lit(self.highest))
+        restored = prediction * self._unit + self.typical
+        return F.least(F.greatest(restored, F.lit(self.lowest)), F.lit(self.highest))
 
 
 @dataclass(frozen=True)
@@ -83,7 +94,8 @@ class TrainingMatrix:
         ).first()
         if n_keys != n_rows:
             raise ValueError(f"{key!r} must identify the rows, but it is null or shared by rows that differ")
-        return cls(rows, list(predictors if names is None else names), n_rows, LabelRange(*labels))
+        label_range = LabelRange(*labels) if n_rows else LabelRange(0.0, 0.0, 0.0)
+        return cls(rows, list(predictors if names is None else names), n_rows, label_range)
 
     @property
     def col_nos(self) -> list[int]:
@@ -91,9 +103,9 @@ class TrainingMatrix:
         return list(range(1, len(self.names) + 1))
 
     def packed(self, col_nos: Sequence[int]) -> DataFrame:
-        """The key, the array `predictors` and the centred `label`. Other columns are not read."""
+        """The key, the array `predictors` and the normalised `label`. Other columns are not read."""
         predictors = F.array([f"p{col_no}" for col_no in col_nos]).alias("predictors")
-        return self.rows.select(ROW_KEY, predictors, self.labels.centre(F.col("label")).alias("label"))
+        return self.rows.select(ROW_KEY, predictors, self.labels.normalise(F.col("label")).alias("label"))
 
     def partitions(self, width: int, min_cells: int) -> int:
         """Into how many partitions, of at least `min_cells`, to divide `width` columns for a fit.

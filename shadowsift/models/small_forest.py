@@ -34,10 +34,10 @@ def forest_importances(
     n_rows, n_bins = len(labels), int(binned.max()) + 1
     entries_per_tree = max(n_rows, min(n_rows, 2**max_depth) * n_bins)
     batch = max(_BATCH_ENTRIES // entries_per_tree, 1)
-    centred = labels - np.median(labels)
+    normalised = (labels - np.median(labels)) / (np.ptp(labels) or 1.0)
     removed = np.concatenate(
         [
-            _grow_trees(binned, n_bins, centred, min(batch, num_trees - done), max_depth, generator)
+            _grow_trees(binned, n_bins, normalised, min(batch, num_trees - done), max_depth, generator)
             for done in range(0, num_trees, batch)
         ]
     )
@@ -48,7 +48,11 @@ def forest_importances(
 def _grow_trees(
     binned: np.ndarray, n_bins: int, labels: np.ndarray, n_trees: int, max_depth: int, generator: np.random.Generator
 ) -> np.ndarray:
-    """The sum of squares that each of `n_trees` bootstrapped trees removes with each column."""
+    """The sum of squares that each of `n_trees` bootstrapped trees removes with each column.
+
+    There is one entry per tree and drawn `row`, with its bootstrap `weight` and the `node` that it
+    has reached. Nodes are numbered across the trees of the batch, anew on each level.
+    """
     n_columns, n_rows = binned.shape
     cells = binned.ravel()
     draws = generator.integers(n_rows, size=(n_trees, n_rows)) + np.arange(n_trees)[:, None] * n_rows
@@ -67,9 +71,10 @@ def _grow_trees(
         for candidate in candidates[: math.ceil(n_columns / 3)]:
             slot = node * n_bins + cells[(candidate * n_rows)[node] + row]
             gains = _split_gains(slot, weight, weighted_label, len(nodes), n_bins)
-            best = gains.argmax(axis=1)
-            better = gains[nodes, best] > gain
-            gain[better], column[better], threshold[better] = gains[nodes, best][better], candidate[better], best[better]
+            best_bin = gains.argmax(axis=1)
+            best_gain = gains[nodes, best_bin]
+            better = best_gain > gain
+            gain[better], column[better], threshold[better] = best_gain[better], candidate[better], best_bin[better]
 
         splits = gain > least_gain
         if not splits.any():
@@ -83,7 +88,9 @@ def _grow_trees(
     return removed
 
 
-def _split_gains(slot: np.ndarray, weight: np.ndarray, weighted_label: np.ndarray, n_nodes: int, n_bins: int):
+def _split_gains(
+    slot: np.ndarray, weight: np.ndarray, weighted_label: np.ndarray, n_nodes: int, n_bins: int
+) -> np.ndarray:
     """Per node and bin, the sum of squares removed by sending that bin and all below it left."""
     count, total = (
         np.bincount(slot, part, n_nodes * n_bins).reshape(n_nodes, n_bins).cumsum(axis=1)

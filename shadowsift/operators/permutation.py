@@ -18,7 +18,8 @@ seed and the trial. A task that is retried after the loss of an executor draws t
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +28,14 @@ from pyspark.sql import functions as F
 
 from shadowsift.defaults import SEED
 from shadowsift.functions.hashing import salted_hash
-from shadowsift.functions.names import named, quoted_all
+from shadowsift.functions.names import quoted_all
 from shadowsift.operators.joins import attach
 from shadowsift.operators.reshape import unpack_array
 
 BLOCK_CELLS = 1 << 20
 
+_BLOCK = "_block"
+
 
 def add_shadows(
     df: DataFrame,
@@ -42,8 +45,6 @@ def add_shadows(
     seed: int = SEED,
     trial: int = 1,
     by: Sequence[str] = (),
-    n_rows: int | None = None,
-    partitions: int | None = None,
     block_cells: int = BLOCK_CELLS,
 ) -> DataFrame:
     """Add the array `shadows`, whose i-th element is that of `predictors` permuted across rows.
@@ -51,27 +52,19 @@ def add_shadows(
     Args:
         df: Rows with a unique `key` and the array `predictors` of exactly `width` elements.
         seed, trial: Each pair gives other permutations.
-        by: Permute within these groups. A group's result does not depend on other groups.
-        n_rows: The number of rows if known, which saves counting them.
-        partitions: Lay the result out in this many partitions, in an order fixed by the data.
+        by: Permute within these groups. Each has as many blocks as its own size calls for, so a
+            huge group is spread over tasks and no group's result depends on another.
         block_cells: About how many cells one task permutes at a time.
     """
-    block_rows = max(block_cells // width, 1)
+    block_rows, salt = max(block_cells // width, 1), f"{seed}/{trial}"
+    # `applyInArrow` cannot resolve column names with dots.
+    plain = {name: name if name == "predictors" else f"_column_{index}" for index, name in enumerate(df.columns)}
+    rows = df.toDF(*plain.values())
     if by:
-        sizes = df.groupBy(quoted_all(by)).agg(F.ceil(F.count("*") / block_rows).alias("_n_blocks"))
-        rows, passes = attach(df, sizes, by), 2
+        shadowed = _permute_groups(rows, plain[key], salt, block_rows, [plain[name] for name in by])
     else:
-        n_blocks = math.ceil((df.count() if n_rows is None else n_rows) / block_rows)
-        if partitions:
-            n_blocks = math.ceil(n_blocks / partitions) * partitions
-        rows, passes = df.withColumn("_n_blocks", F.lit(max(n_blocks, 1))), 1 if n_blocks <= 1 else 2
-
-    for pass_no, source in enumerate(["predictors", "shadows"][:passes]):
-        salt = f"permute/{seed}/{trial}/{pass_no}"
-        block_no = F.pmod(salted_hash(salt, named(key)), F.col("_n_blocks"))
-        block_seed = salted_hash(salt, block_no, *quoted_all(by))
-        rows = _permute_blocks(rows.withColumn("_seed", block_seed), key, source, by, block_no, partitions)
-    return rows.drop("_n_blocks", "_seed", "_partition")
+        shadowed = _permute_table(rows, plain[key], salt, math.ceil(rows.count() / block_rows))
+    return shadowed.select(*plain.values(), "shadows").toDF(*df.columns, "shadows")
 
 
 def permute_columns(
@@ -90,23 +83,83 @@ def permute_columns(
     return unpack_array(shadowed, "shadows", columns).select(quoted_all(df.columns))
 
 
+def shadow_pool(df: DataFrame, key: str, n_cells: int, partitions: int, *, seed: int, trial: int) -> DataFrame:
+    """`add_shadows` for a table of `n_cells`, laid out for `redraw_shadows`. Persist the result.
+
+    It has exactly `partitions` partitions, each a series of whole blocks in an order that the data
+    alone determines.
+    """
+    blocks_per_partition = max(math.ceil(n_cells / BLOCK_CELLS / partitions), 1)
+    return _permute_table(df, key, f"{seed}/{trial}", blocks_per_partition * partitions, partitions)
+
+
+def redraw_shadows(pool: DataFrame, trial: int) -> DataFrame:
+    """Fresh shadows from a `shadow_pool`, without any shuffle.
+
+    Each block of the pool holds a random sample of every column, so permuting it once more gives
+    another permutation of the whole table. Two redraws share only which values lie in which block.
+    That correlates them by one over the rows of a block, and not at all in a table of one block.
+    """
+
+    def redraw(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, pieces in groupby(_cut_at_blocks(batches), key=lambda piece: piece[_BLOCK][0].as_py()):
+            yield from _permute_block(pa.Table.from_batches(pieces), "shadows", trial).to_batches()
+
+    return pool.mapInArrow(redraw, pool.schema).drop(_BLOCK)
+
+
+def _permute_table(df: DataFrame, key: str, salt: str, n_blocks: int, partitions: int | None = None) -> DataFrame:
+    blocks = F.lit(max(n_blocks, 1))
+    mixed = _permute_blocks(df, key, "predictors", salt, blocks, partitions=partitions)
+    return _permute_blocks(mixed, key, "shadows", salt, blocks, partitions=partitions) if n_blocks > 1 else mixed
+
+
+def _permute_groups(df: DataFrame, key: str, salt: str, block_rows: int, by: Sequence[str]) -> DataFrame:
+    sizes = df.groupBy(*by).agg(F.ceil(F.count("*") / block_rows).alias("_n_blocks"))
+    mixed = _permute_blocks(attach(df, sizes, by), key, "predictors", salt, F.col("_n_blocks"), by)
+    return _permute_blocks(mixed, key, "shadows", salt, F.col("_n_blocks"), by)
+
+
 def _permute_blocks(
-    rows: DataFrame, key: str, source: str, by: Sequence[str], block_no: Column, partitions: int | None
+    df: DataFrame,
+    key: str,
+    source: str,
+    salt: str,
+    n_blocks: Column,
+    by: Sequence[str] = (),
+    partitions: int | None = None,
 ) -> DataFrame:
-    """Set `shadows` to the array `source` with each position permuted within each block."""
-
-    def permute(block: pa.Table) -> pa.Table:
-        block = block.sort_by(key)
-        arrays = block[source].combine_chunks()
-        cells = arrays.flatten()
-        generator = np.random.default_rng(block["_seed"][0].as_py() % 2**64)
-        donors = generator.permuted(np.arange(len(cells)).reshape(len(block), -1), axis=0)
-        shadows = pa.ListArray.from_arrays(arrays.offsets, cells.take(donors.ravel()), type=arrays.type)
-        return pa.table({**dict(zip(block.column_names, block.columns)), "shadows": shadows})
-
-    block_keys = ["_seed", *quoted_all(by)]
+    """One pass: set `shadows` to the array `source`, each position permuted within each block."""
+    salt = f"permute/{source}/{salt}"
+    block_no = F.pmod(salted_hash(salt, key), n_blocks)
+    block_keys = [_BLOCK, *by]
+    rows = df.withColumn(_BLOCK, salted_hash(salt, block_no, *by))
     if partitions:
         rows = rows.withColumn("_partition", (block_no % partitions).cast("int"))
         rows = rows.repartitionById(partitions, "_partition")
         block_keys.append("_partition")
-    return rows.groupBy(block_keys).applyInArrow(permute, rows.withColumn("shadows", F.col(source)).schema)
+
+    def permute(block: pa.Table) -> pa.Table:
+        return _permute_block(block.sort_by(key), source)
+
+    schema = rows.withColumn("shadows", F.col(source)).schema
+    return rows.groupBy(block_keys).applyInArrow(permute, schema).drop("_partition")
+
+
+def _permute_block(block: pa.Table, source: str, draw: int = 0) -> pa.Table:
+    arrays = block[source].combine_chunks()
+    cells = arrays.flatten()
+    generator = np.random.default_rng([block[_BLOCK][0].as_py() % 2**64, draw])
+    donors = generator.permuted(np.arange(len(cells)).reshape(len(block), -1), axis=0)
+    offsets = np.arange(len(block) + 1, dtype=np.int32) * donors.shape[1]
+    shadows = pa.ListArray.from_arrays(offsets, cells.take(donors.ravel()), type=arrays.type)
+    return pa.table({**dict(zip(block.column_names, block.columns)), "shadows": shadows})
+
+
+def _cut_at_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches that each lie within one block."""
+    for batch in filter(len, batches):
+        blocks = batch[_BLOCK].to_numpy()
+        boundaries = np.flatnonzero(blocks[1:] != blocks[:-1]) + 1
+        for start, end in pairwise([0, *boundaries, len(batch)]):
+            yield batch.slice(start, end - start)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,14 +18,18 @@ def drop_leading(df: DataFrame, n: int = 1) -> DataFrame:
 
 
 def feature_table(
-    df: DataFrame, key: str, label: str | None = None, predictors: Sequence[str] | None = None
+    df: DataFrame,
+    key: str,
+    label: str | None = None,
+    predictors: Sequence[str] | None = None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """The key, then the predictors, then the label, the latter two as doubles.
+    """The columns to `carry` and the key as they are, then the predictors and the label as doubles.
 
-    By default the label is the last column and every other column but the key is a predictor.
+    By default the label is the last of the remaining columns and the others are the predictors.
     Text that is no number becomes null, which makes its row unusable instead of failing the job.
     """
-    others = [column for column in df.columns if column != key]
+    others = [column for column in df.columns if column not in (*carry, key)]
     label = others[-1] if label is None else label
     predictors = [column for column in others if column != label] if predictors is None else predictors
     if not predictors:
@@ -33,7 +37,7 @@ def feature_table(
     if len({key, label, *predictors}) != len(predictors) + 2:
         raise ValueError("the key, the label and the predictors must be different columns")
     doubles = [f"try_cast({name} AS double) AS {name}" for name in quoted_all([*predictors, label])]
-    return df.selectExpr(quoted(key), *doubles)
+    return df.selectExpr(*quoted_all([*carry, key]), *doubles)
 
 
 def keep_features(df: DataFrame, selected: Sequence[str], keep: Sequence[str]) -> DataFrame:
@@ -45,8 +49,13 @@ def keep_features(df: DataFrame, selected: Sequence[str], keep: Sequence[str]) -
 
 
 def assemble_features(df: DataFrame, predictors: Sequence[str], output: str = "features") -> DataFrame:
-    """Add a Spark ML vector of the finite `predictors`, whose metadata names each slot."""
-    return VectorAssembler(inputCols=list(predictors), outputCol=output).transform(df)
+    """Add a dense Spark ML vector of the finite `predictors`, whose metadata names each slot.
+
+    Unlike `VectorAssembler`, this takes names with dots.
+    """
+    slots = [{"idx": index, "name": name} for index, name in enumerate(predictors)]
+    metadata = {"ml_attr": {"attrs": {"numeric": slots}, "num_attrs": len(slots)}}
+    return df.select("*", array_to_vector(F.array(quoted_all(predictors))).alias(output, metadata=metadata))
 
 
 def unpack_array(df: DataFrame, column: str, names: Sequence[str], skip: int = 0) -> DataFrame:

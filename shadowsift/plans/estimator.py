@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame
 
 from shadowsift.defaults import MAX_DEPTH, NUM_TREES, SEED
 from shadowsift.models.forest import ForestSize
+from shadowsift.models.matrix import training_rows
 from shadowsift.operators.reshape import keep_features
-from shadowsift.plans.selection import Selection, select_by_vote, select_by_zscore
+from shadowsift.plans.selection import Selection, run_selection
+from shadowsift.plans.settings import Settings
 
 
 class _TableParams(HasLabelCol, DefaultParamsReadable, DefaultParamsWritable):
@@ -38,16 +40,11 @@ class ShadowSelector(Estimator, _TableParams, HasInputCols, HasSeed):
 
     def _fit(self, dataset: DataFrame) -> ShadowSelectorModel:
         value = self.getOrDefault
-        select = select_by_vote if value("rule") == "vote" else select_by_zscore
-        selection = select(
-            dataset,
-            value("keyCol"),
-            value("labelCol"),
-            value("inputCols") or None,
-            output=value("outputPath") or None,
-            rule=value("rule"),
-            seed=value("seed"),
-            size=ForestSize(value("numTrees"), value("maxDepth")),
+        size = ForestSize(value("numTrees"), value("maxDepth"))
+        selection = run_selection(
+            training_rows(dataset, value("keyCol"), value("labelCol"), value("inputCols") or None),
+            Settings.for_rule(value("rule"), seed=value("seed"), size=size),
+            output=value("outputPath"),
         )
         model = ShadowSelectorModel(
             keyCol=value("keyCol"), labelCol=value("labelCol"), selectedCols=selection.selected_names()

@@ -226,14 +226,16 @@ def select_by_zscore(
     label: str | None = None,
     predictors: Sequence[str] | None = None,
     *,
+    statistic: str = "proportion",
     output: str | None = None,
     **settings: Any,
 ) -> Selection:
     """Find the predictors whose share of hits passes a z-test, and measure the held-out error.
 
-    `settings` change `Settings.zscore`, for example its `seed`, forest `size` or `rule`.
+    Rounds have 10 trials on one 70% of the rows. See `decide_by_zscore` for the `statistic`.
     """
-    return run_selection(training_rows(df, key, label, predictors), Settings.zscore(**settings), output=output)
+    rows = training_rows(df, key, label, predictors)
+    return run_selection(rows, Settings.for_rule(statistic, **settings), output=output)
 
 
 def with_feature(df: DataFrame, predictors: Sequence[str]) -> DataFrame:

@@ -53,19 +53,16 @@ class Settings:
             raise ValueError("; ".join(unmet))
 
     @classmethod
-    def zscore(cls, **changes: Any) -> Settings:
-        """The defaults of the z-test, 10 trials on 70% of the rows, with `changes` applied."""
-        return cls(**{"rule": "proportion", "n_trials": ZSCORE_TRIALS, "train_share": TRAIN_SHARE, **changes})
+    def for_rule(cls, rule: str, **changes: Any) -> Settings:
+        """The defaults of `rule` with `changes` applied. The z rules run 10 trials on 70% of the rows."""
+        defaults = {} if rule == "vote" else {"n_trials": ZSCORE_TRIALS, "train_share": TRAIN_SHARE}
+        return cls(rule, **{**defaults, **changes})
 
     @classmethod
     def from_dict(cls, stored: Mapping[str, Any]) -> Settings:
         """The inverse of `dataclasses.asdict`."""
         return cls(**{**stored, "size": ForestSize(**stored["size"])})
 
-    def draw_no(self, round_no: int, trial_no: int) -> int:
-        """A trial's number over all rounds, so that no randomness is used twice."""
-        return (round_no - 1) * self.n_trials + trial_no
-
     def split_seed(self, trial_no: int) -> int:
         """The seed of the split that a trial trains on."""
         return self.seed + trial_no - 1 if self.redraw == "both" else self.seed

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 import random
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shadowsift.concurrency import run_concurrently
 from shadowsift.models.matrix import ROW_KEY, TrainingMatrix
-from shadowsift.operators.permutation import BLOCK_CELLS, add_shadows
+from shadowsift.operators.permutation import BLOCK_CELLS, redraw_shadows, shadow_pool
 from shadowsift.operators.sampling import is_training_row, train_test_split
 from shadowsift.operators.statistics import regression_rmse
 from shadowsift.operators.validation import CheckedRows
@@ -29,59 +30,71 @@ TRIAL_SCHEMA = (
     "n_train bigint, n_test bigint, rmse double, attempt int"
 )
 
+_TASKS_PER_CORE = 4
+
 
 class TrialResult(NamedTuple):
     """What is kept of a trial's forest."""
 
     real: np.ndarray
     shadow: np.ndarray
-    n_test: int = 0
-    rmse: float | None = None
+    n_test: int
+    rmse: float | None
 
 
 class Round:
-    """The trials on one set of active predictors."""
+    """The trials on one set of active predictors.
+
+    The table is shuffled once per round, into a `shadow_pool`, from which each trial draws its own
+    shadows. Run trials inside `prepared()`, which keeps that pool.
+    """
 
     def __init__(self, matrix: TrainingMatrix, settings: Settings, round_no: int, active: Sequence[int]) -> None:
         self.matrix, self.settings, self.round_no, self.active = matrix, settings, round_no, active
-        self._rows = matrix.packed(active)
         self._partitions = matrix.partitions(len(active), BLOCK_CELLS)
+        n_cells = matrix.n_rows * len(active)
+        self._pool = shadow_pool(
+            matrix.packed(active), ROW_KEY, n_cells, self._partitions, seed=settings.seed, trial=round_no
+        )
 
     @property
     def concurrent_trials(self) -> int:
         """Enough trials to keep the cluster busy, and no more, since each caches its own shadows."""
-        cores = self._rows.sparkSession.sparkContext.defaultParallelism
-        return math.ceil(4 * cores / self._partitions)
+        cores = self._pool.sparkSession.sparkContext.defaultParallelism
+        return math.ceil(_TASKS_PER_CORE * cores / self._partitions)
 
-    def fit(self, trial_no: int) -> TrialResult:
-        """Run one trial. Its result depends only on the rows, the settings and its number."""
-        settings = self.settings
-        draw_no = settings.draw_no(self.round_no, trial_no)
-        regressor = settings.size.regressor(random.Random(f"{settings.seed}/{draw_no}").getrandbits(62))
-        with cached(self._examples(trial_no)) as examples:
-            if settings.train_share is None:
-                return TrialResult(*np.split(regressor.fit(examples).featureImportances.toArray(), 2))
-            train, test = train_test_split(examples, ROW_KEY, settings.train_share, settings.split_seed(trial_no))
-            model = regressor.fit(train)
-            error = regression_rmse(model.transform(test)).first()
-            return TrialResult(*np.split(model.featureImportances.toArray(), 2), error.n_rows, error.rmse)
+    @contextmanager
+    def prepared(self) -> Iterator[None]:
+        """Compute the pool, so that concurrent trials do not race to, and release it afterwards."""
+        with cached(self._pool):
+            self._pool.count()
+            yield
 
     def shadowed(self, trial_no: int) -> DataFrame:
         """The rows with the arrays `predictors` and `shadows` that a trial trains on."""
-        settings = self.settings
-        return add_shadows(
-            self._rows,
-            ROW_KEY,
-            len(self.active),
-            seed=settings.seed,
-            trial=settings.draw_no(self.round_no, 1 if settings.redraw == "none" else trial_no),
-            n_rows=self.matrix.n_rows,
-            partitions=self._partitions,
-        )
+        return redraw_shadows(self._pool, 1 if self.settings.redraw == "none" else trial_no)
 
-    def _examples(self, trial_no: int) -> DataFrame:
-        features = array_to_vector(F.concat("predictors", "shadows")).alias("features")
-        return self.shadowed(trial_no).select(ROW_KEY, features, "label")
+    def fit(self, trial_no: int) -> TrialResult:
+        """Run one trial. Its result depends only on the rows, the settings and its number."""
+        settings, n_slots = self.settings, 2 * len(self.active)
+        generator = random.Random(f"{settings.seed}/{self.round_no}/{trial_no}")
+        regressor = settings.size.regressor(generator.getrandbits(62))
+        # Spark ML gives tied splits to the first slots of the vector, which inflates their
+        # importance in deep trees. So each trial starts the vector at another column.
+        first = generator.randrange(n_slots)
+        slots = F.slice(F.concat("predictors", "shadows", "predictors", "shadows"), first + 1, n_slots)
+        examples = self.shadowed(trial_no).select(ROW_KEY, array_to_vector(slots).alias("features"), "label")
+
+        n_test, rmse = 0, None
+        with cached(examples):
+            if settings.train_share is None:
+                model = regressor.fit(examples)
+            else:
+                train, test = train_test_split(examples, ROW_KEY, settings.train_share, settings.split_seed(trial_no))
+                model = regressor.fit(train)
+                n_test, _, rmse = regression_rmse(model.transform(test)).first()
+        real, shadow = np.split(np.roll(model.featureImportances.toArray(), first), 2)
+        return TrialResult(real, shadow, n_test, rmse)
 
 
 class TrialLog:
@@ -98,7 +111,9 @@ class TrialLog:
     def run(self, round_: Round, trial_nos: Sequence[int], attempt: int = 1) -> None:
         """Fit the given trials side by side, storing each as soon as it is done."""
         jobs = [partial(self._run_trial, round_, trial_no, attempt) for trial_no in trial_nos]
-        run_concurrently(self._journal.folder.spark, jobs, round_.concurrent_trials)
+        if jobs:
+            with round_.prepared():
+                run_concurrently(self._journal.folder.spark, jobs, round_.concurrent_trials)
 
     def read(self) -> DataFrame:
         """One row per finished trial and real or shadow column (see `TRIAL_SCHEMA`)."""

@@ -76,7 +76,7 @@ class Folder:
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
     def _locate(self) -> tuple[Any, Any]:
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
 

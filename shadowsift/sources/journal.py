@@ -51,7 +51,7 @@ class Journal:
         name = f"{last + 1:08d}.{tag}.{uuid.uuid4().hex[:8]}"
         yield self.folder / name
         (self.folder / _MARKERS).write_text(name, "")
-        logger.info("committed %s", (self.folder / name).path)
+        logger.debug("committed %s", (self.folder / name).path)
 
     def read(self, name: str, schema: StructType | str) -> DataFrame:
         """The rows of table `name` in all entries. Without entries, an empty table of `schema`."""
@@ -64,7 +64,9 @@ class Journal:
 
 def output_folder(spark: SparkSession, output: str | None, job: str) -> Folder:
     """The folder `output`, or without one a new folder for `job` under `spark.checkpoint.dir`."""
-    return Folder(spark, output) if output else new_shared_folder(spark, job)
+    folder = Folder(spark, output) if output else new_shared_folder(spark, job)
+    logger.info("%s writes to %s", job, folder.path)
+    return folder
 
 
 def publish(spark: SparkSession, output: str | None, job: str) -> AbstractContextManager[Folder]:

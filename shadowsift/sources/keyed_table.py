@@ -38,7 +38,8 @@ class KeyedTable:
 
         Rows that match `delete_where` remove their key. Nothing shows until the entry commits.
         """
-        update = changes.withColumn(_DELETED, F.lit(False) if delete_where is None else delete_where)
+        deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
+        update = changes.withColumn(_DELETED, deleted)
         entries = self.journal.entries()
         if len(entries) % self.snapshot_every == 0:
             update = self._merge([*self._since_snapshot(entries), update])

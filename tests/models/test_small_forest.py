@@ -1,0 +1,36 @@
+import numpy as np
+import pytest
+
+from shadowsift import ForestSize, fit_forest
+from shadowsift.models.small_forest import bin_columns, forest_importances
+from tests.builders import from_columns, planted_columns
+
+
+def importances(columns, labels, num_trees=20, max_depth=5):
+    binned = bin_columns(np.array(columns, dtype=float), 32)
+    return forest_importances(binned, np.array(labels, dtype=float), num_trees, max_depth, np.random.default_rng(0))
+
+
+def test_bins_keep_order_and_rare_values():
+    binned = bin_columns(np.array([np.arange(320.0), [0.0] * 319 + [1.0]]), 32)
+    assert (binned[0] == np.arange(320) // 10).all()
+    assert binned[1].tolist() == [0] * 319 + [1]
+
+
+@pytest.mark.parametrize("max_depth", [2, 6])
+def test_importances_agree_with_spark_ml(spark, max_depth):
+    columns = planted_columns()
+    forest = fit_forest(from_columns(spark, columns), "id", size=ForestSize(300, max_depth))
+    own = importances([columns[name] for name in forest.predictors], columns["label"], 3000, max_depth)
+    assert own == pytest.approx(forest.model.featureImportances.toArray(), abs=0.05)
+
+
+@pytest.mark.parametrize(("column", "labels"), [([1, 2, 3], [0.1] * 3), ([5, 5, 5], [1, 2, 3]), ([1], [1])])
+def test_nothing_is_important_if_nothing_can_split(column, labels):
+    assert importances([column], labels).tolist() == [0.0]
+
+
+@pytest.mark.parametrize("scale", [1e-170, 1, 1e160])
+def test_trees_stop_at_pure_nodes_whatever_the_unit_and_depth(scale):
+    step = np.arange(100) // 50
+    assert importances([step, np.zeros(100)], scale * (0.1 + step), max_depth=30).tolist() == [1.0, 0.0]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import math
 import os
+import re
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
@@ -52,11 +53,11 @@ def session_settings(spark: SparkSession, settings: dict[str, object]) -> Iterat
 
 
 def final_plan(df: DataFrame) -> str:
-    """The physical plan that Spark ended up running for `df`."""
+    """The physical plan that Spark ended up running for `df`, without the ids of its columns."""
     df.collect()
     with redirect_stdout(io.StringIO()) as text:
         df.explain()
-    return text.getvalue().split("\n+- == Initial Plan ==")[0]
+    return re.sub(r"#\d+L?", "", text.getvalue().split("\n+- == Initial Plan ==")[0])
 
 
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
