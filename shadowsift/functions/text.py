@@ -1,4 +1,7 @@
-"""The text format: comma-separated fields without quoting, padded with spaces and tabs."""
+"""The text format: comma-separated fields without quoting, padded with spaces and tabs.
+
+A number is ASCII digits with optional sign, point and exponent, or one of `NOT_FINITE_WORDS`.
+"""
 
 from __future__ import annotations
 
@@ -7,14 +10,17 @@ from pyspark.sql import functions as F
 
 from shadowsift.functions.numeric import is_finite
 
-# What a field may hold. Spark's cast alone would also take `1d`, `0x1p3` and `inf`.
-_NUMBER = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|NaN|-?Infinity"
-_NON_NUMERIC_FIELD = rf"(?:\A|,)(?![ \t]*+(?:{_NUMBER})?[ \t]*+(?:,|\z))"
+NOT_FINITE_WORDS = ("NaN", "Infinity", "-Infinity")
+
+
+def trim(text: Column) -> Column:
+    """`text` without the spaces and tabs at its ends. Other white space stays."""
+    return F.btrim(text, F.lit(" \t"))
 
 
 def is_blank(text: Column) -> Column:
     """True if `text` holds only spaces and tabs, or nothing."""
-    return ~text.rlike(r"[^ \t]")
+    return trim(text) == ""
 
 
 def split_fields(line: Column) -> Column:
@@ -22,22 +28,26 @@ def split_fields(line: Column) -> Column:
     return F.split(line, ",")
 
 
-def has_non_numeric_field(line: Column) -> Column:
-    """True if some field of `line` is neither a number nor empty."""
-    return line.rlike(_NON_NUMERIC_FIELD)
+def is_plain(text: Column) -> Column:
+    """True if `text` has only the characters of decimal numbers, commas and padding.
+
+    On such text Spark's cast accepts exactly the numbers. Elsewhere it also takes `1d` or `0x1p3`.
+    """
+    return ~text.rlike(r"[^-+0-9.eE, \t]")
 
 
 def field_fault(field: Column) -> Column:
     """Why `field` is not a finite number: 'empty', 'not_numeric' or 'not_finite'; else null."""
+    value = field.try_cast("double")
     return (
         F.when(is_blank(field), "empty")
-        .when(has_non_numeric_field(field), "not_numeric")
-        .when(~is_finite(field.try_cast("double")), "not_finite")
+        .when(trim(field).isin(*NOT_FINITE_WORDS), "not_finite")
+        .when(~is_plain(field) | value.isNull(), "not_numeric")
+        .when(~is_finite(value), "not_finite")
     )
 
 
 def header_fields(header_text: Column) -> Column:
     """The trimmed names on the last non-blank line of a header file; null without such a line."""
     lines = F.filter(F.split(header_text, r"\r?\n"), lambda line: ~is_blank(line))
-    fields = split_fields(F.try_element_at(lines, F.lit(-1)))
-    return F.transform(fields, lambda field: F.btrim(field, F.lit(" \t")))
+    return F.transform(split_fields(F.try_element_at(lines, F.lit(-1))), trim)

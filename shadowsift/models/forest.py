@@ -56,6 +56,17 @@ class Forest:
     predictors: Sequence[str]
     labels: LabelRange
 
+    @classmethod
+    def fit(cls, matrix: TrainingMatrix, col_nos: Sequence[int], size: ForestSize, seed: int) -> Forest:
+        """Fit on the predictors at `col_nos` of a matrix that has rows."""
+        examples = (
+            matrix.packed(col_nos)
+            .repartition(matrix.partitions(len(col_nos), _MIN_PARTITION_CELLS), ROW_KEY)
+            .sortWithinPartitions(ROW_KEY)
+            .select(array_to_vector("predictors").alias("features"), "label")
+        )
+        return cls(size.regressor(seed).fit(examples), [matrix.names[col_no - 1] for col_no in col_nos], matrix.labels)
+
     def save(self, folder: Folder) -> None:
         """Write the forest into the new `folder`."""
         self.model.save((folder / "trees").path)
@@ -84,15 +95,7 @@ def fit_forest(
     """
     with cached(training_rows(df, key, label, predictors).usable) as usable:
         matrix = TrainingMatrix.of(usable)
-        if not matrix.n_rows:
-            return None
-        examples = (
-            matrix.packed(matrix.col_nos)
-            .repartition(matrix.partitions(len(matrix.names), _MIN_PARTITION_CELLS), ROW_KEY)
-            .sortWithinPartitions(ROW_KEY)
-            .select(array_to_vector("predictors").alias("features"), "label")
-        )
-        return Forest(size.regressor(seed).fit(examples), matrix.names, matrix.labels)
+        return Forest.fit(matrix, matrix.col_nos, size, seed) if matrix.n_rows else None
 
 
 def predict(forest: Forest | None, df: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shadowsift.functions.hashing import salted_hash
-from shadowsift.functions.names import named, quoted
+from shadowsift.functions.names import named, quoted, quoted_all
 from shadowsift.operators.reshape import feature_table, unpack_array
 from shadowsift.operators.validation import CheckedRows, check_arrays, check_rows
 
@@ -28,8 +28,11 @@ def training_rows(
     carry: Sequence[str] = (),
 ) -> CheckedRows:
     """The distinct rows of `feature_table`, apart from those with a value that is not finite."""
-    table = feature_table(df, key, label, predictors, carry).distinct()
-    return check_rows(table, table.columns[len(carry) + 1 :])
+    table = feature_table(df, key, label, predictors, carry)
+    # Rows that share a key but differ must both remain, for `TrainingMatrix.of` to object to.
+    hashed = table.withColumn("_content", F.xxhash64(*quoted_all(table.columns)))
+    checked = check_rows(hashed, table.columns[len(carry) + 1 :], once_per=[key, "_content"])
+    return CheckedRows(*(side.drop("_content") for side in checked))
 
 
 def training_rows_from_arrays(df: DataFrame, key: str, column: str, n_predictors: int) -> CheckedRows:
@@ -54,17 +57,17 @@ class LabelRange:
     highest: float
 
     @property
-    def _unit(self) -> float:
-        """The power of two above the range, by which dividing is exact."""
+    def unit(self) -> float:
+        """The label difference that a forest sees as 1: a power of two, so that scaling is exact."""
         return math.ldexp(1, math.frexp(self.highest - self.lowest)[1])
 
     def normalise(self, label: Column) -> Column:
         """`label` as a forest sees it."""
-        return (label - self.typical) / self._unit
+        return (label - self.typical) / self.unit
 
     def restore(self, prediction: Column) -> Column:
         """A forest's output on the label's scale, kept from being rounded out of range."""
-        restored = prediction * self._unit + self.typical
+        restored = prediction * self.unit + self.typical
         return F.least(F.greatest(restored, F.lit(self.lowest)), F.lit(self.highest))
 
 

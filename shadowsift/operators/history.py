@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shadowsift.functions.numeric import stddev
-from shadowsift.operators.decisions import IMPORTANT, decide, passes_vote, passes_zscore
+from shadowsift.operators.decisions import IMPORTANT, decide, passes_vote, passes_zscore, surviving_features
 from shadowsift.operators.hits import ROUND_KEYS, clean_log, finite_rows, hit_counts
 from shadowsift.operators.joins import attach
 from shadowsift.operators.statistics import regression_rmse
+from shadowsift.sources.folders import materialize
 
 _QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
@@ -35,6 +36,32 @@ def selected_columns(log: DataFrame, runs: DataFrame) -> DataFrame:
     return mark_selected(decide_logged_runs(log, runs), log).where("selected").drop("selected")
 
 
+def audit_active_sets(log: DataFrame, runs: DataFrame) -> DataFrame:
+    """Check that each round after the first works on exactly the survivors of the round before.
+
+    One row per such round with real columns: `n_active` (its real columns), `n_expected` (the
+    survivors), `n_missing` (survivors that it lacks) and `n_unexpected` (columns that had dropped out).
+    """
+    decisions = decide_logged_runs(log, runs)
+    expected = surviving_features(decisions).select("run_id", (F.col("round_no") + 1).alias("round_no"), "col_no")
+    active = finite_rows(log).where(~F.col("is_shadow") & (F.col("round_no") > 1)).select(expected.columns).distinct()
+    columns = (
+        active.join(runs, "run_id", "left_semi")
+        .withColumn("active", F.lit(True))
+        .join(expected.withColumn("expected", F.lit(True)), expected.columns, "full")
+    )
+    return (
+        columns.groupBy(*ROUND_KEYS)
+        .agg(
+            F.count("active").alias("n_active"),
+            F.count("expected").alias("n_expected"),
+            F.count_if(F.isnull("active")).alias("n_missing"),
+            F.count_if(F.isnull("expected")).alias("n_unexpected"),
+        )
+        .where(F.col("n_active") > 0)
+    )
+
+
 def selection_frequency(log: DataFrame, runs: DataFrame) -> DataFrame:
     """Per `dataset` and `col_no`: how many runs offered the column, selected it, and the `share`."""
     return (
@@ -82,7 +109,8 @@ def keep_surviving_cells(cells: DataFrame, log: DataFrame, runs: DataFrame, labe
     latest = latest_run_per_unit(runs)
     selected = selected_columns(log.join(latest, "run_id", "left_semi"), latest)
     kept = selected.select("unit_id", "col_no").union(latest.select("unit_id", F.lit(label_col_no)))
-    return cells.join(kept, ["unit_id", "col_no"], "left_semi").select(cells.columns).distinct()
+    # Where the stored `kept` is small, Spark filters by it first. Otherwise copies go before the join.
+    return cells.distinct().join(materialize(kept), ["unit_id", "col_no"], "left_semi").select(cells.columns)
 
 
 def holdout_rmse(scores: DataFrame) -> DataFrame:

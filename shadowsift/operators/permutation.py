@@ -31,6 +31,7 @@ from shadowsift.functions.hashing import salted_hash
 from shadowsift.functions.names import quoted_all
 from shadowsift.operators.joins import attach
 from shadowsift.operators.reshape import unpack_array
+from shadowsift.sources.folders import materialize
 
 BLOCK_CELLS = 1 << 20
 
@@ -115,7 +116,8 @@ def _permute_table(df: DataFrame, key: str, salt: str, n_blocks: int, partitions
 
 
 def _permute_groups(df: DataFrame, key: str, salt: str, block_rows: int, by: Sequence[str]) -> DataFrame:
-    sizes = df.groupBy(*by).agg(F.ceil(F.count("*") / block_rows).alias("_n_blocks"))
+    # Once the sizes are stored, Spark sees how small they are and can spare the rows a shuffle.
+    sizes = materialize(df.groupBy(*by).agg(F.ceil(F.count("*") / block_rows).alias("_n_blocks")))
     mixed = _permute_blocks(attach(df, sizes, by), key, "predictors", salt, F.col("_n_blocks"), by)
     return _permute_blocks(mixed, key, "shadows", salt, F.col("_n_blocks"), by)
 

@@ -32,10 +32,14 @@ def faulty_columns(columns: Sequence[str]) -> Column:
     return F.array_compact(F.zip_with(F.lit(list(columns)), values, lambda name, x: F.when(~is_finite(x), name)))
 
 
-def check_rows(df: DataFrame, columns: Sequence[str]) -> CheckedRows:
-    """Set aside the rows in which one of `columns` is not finite, adding `faulty_columns`."""
-    usable = is_usable(columns)
-    return CheckedRows(df.where(usable), df.where(~usable).withColumn("faulty_columns", faulty_columns(columns)))
+def check_rows(df: DataFrame, columns: Sequence[str], once_per: Sequence[str] = ()) -> CheckedRows:
+    """Set aside the rows in which one of `columns` is not finite, adding `faulty_columns`.
+
+    Rows that are equal in `once_per` are taken for copies and kept once.
+    """
+    sides = [df.where(is_usable(columns)), df.where(~is_usable(columns))]
+    usable, faulty = (side.dropDuplicates(list(once_per)) if once_per else side for side in sides)
+    return CheckedRows(usable, faulty.withColumn("faulty_columns", faulty_columns(columns)))
 
 
 def check_arrays(df: DataFrame, column: str, width: int) -> CheckedRows:

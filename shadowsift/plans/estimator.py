@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from typing import Any
-
+from pyspark import keyword_only
 from pyspark.ml import Estimator, Model
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.param.shared import HasInputCols, HasLabelCol, HasSeed
@@ -23,20 +22,29 @@ class _TableParams(HasLabelCol, DefaultParamsReadable, DefaultParamsWritable):
 
 
 class ShadowSelector(Estimator, _TableParams, HasInputCols, HasSeed):
-    """Finds the relevant ones among `inputCols`, by default all columns but the key and the label.
-
-    Parameters are given by keyword, as in `ShadowSelector(keyCol="id", numTrees=20, maxDepth=5)`.
-    """
+    """Finds the relevant ones among `inputCols`, by default all columns but the key and the label."""
 
     rule = Param(Params._dummy(), "rule", "'vote', 'proportion' or 'extreme'", TypeConverters.toString)
     numTrees = Param(Params._dummy(), "numTrees", "trees in the forest of a trial", TypeConverters.toInt)
     maxDepth = Param(Params._dummy(), "maxDepth", "greatest depth of a tree", TypeConverters.toInt)
     outputPath = Param(Params._dummy(), "outputPath", "folder for the tables of the run", TypeConverters.toString)
 
-    def __init__(self, **params: Any) -> None:
+    @keyword_only
+    def __init__(
+        self,
+        *,
+        keyCol: str | None = None,
+        labelCol: str = "label",
+        inputCols: list[str] | None = None,
+        rule: str = "vote",
+        numTrees: int = NUM_TREES,
+        maxDepth: int = MAX_DEPTH,
+        seed: int = SEED,
+        outputPath: str | None = None,
+    ) -> None:
         super().__init__()
         self._setDefault(rule="vote", numTrees=NUM_TREES, maxDepth=MAX_DEPTH, seed=SEED, inputCols=[], outputPath="")
-        self._set(**params)
+        self._set(**self._input_kwargs)
 
     def _fit(self, dataset: DataFrame) -> ShadowSelectorModel:
         value = self.getOrDefault
@@ -62,9 +70,12 @@ class ShadowSelectorModel(Model, _TableParams):
 
     selectedCols = Param(Params._dummy(), "selectedCols", "the selected predictors", TypeConverters.toListString)
 
-    def __init__(self, **params: Any) -> None:
+    @keyword_only
+    def __init__(
+        self, *, keyCol: str | None = None, labelCol: str = "label", selectedCols: list[str] | None = None
+    ) -> None:
         super().__init__()
-        self._set(**params)
+        self._set(**self._input_kwargs)
         self.selection: Selection | None = None
 
     def getSelectedCols(self) -> list[str]:

@@ -22,11 +22,9 @@ def validate_table(df: DataFrame, key: str, columns: Sequence[str], output: str
 
     Returns `profile_columns` with `n_repeats`, the number of input rows that repeated a key.
     """
-    checked = check_rows(df, columns)
+    checked = check_rows(df, columns, once_per=[key])
     with publish(df.sparkSession, output, "validation") as folder:
-        usable, quarantined = folder.write_all(
-            {"usable": checked.usable.dropDuplicates([key]), "quarantine": checked.quarantined.dropDuplicates([key])}
-        )
+        usable, quarantined = folder.write_all({"usable": checked.usable, "quarantine": checked.quarantined})
     profile = profile_columns(usable.unionByName(quarantined.drop("faulty_columns")), columns)
     return profile.withColumn("n_repeats", df.select(F.count("*")).scalar() - F.col("n_rows"))
 

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shadowsift.operators.decisions import IMPORTANT, decide_by_vote, round_summary
-from shadowsift.operators.hits import ROUND_KEYS, finite_rows, logged_rounds, shadow_hits
+from shadowsift.operators.decisions import passes_vote
+from shadowsift.operators.hits import finite_rows, logged_rounds, shadow_hits
 from shadowsift.operators.joins import attach
 from shadowsift.sources.folders import read_across
 from shadowsift.sources.journal import publish
@@ -20,13 +20,13 @@ def replay_selection(log: DataFrame, ratio: float, output: str | None = None) ->
     """Per run and real column of its round 1: `status`, the `last_round` judged, and `hits` there.
 
     A column that the replay drops takes its shadow with it, which lowers the bar in later rounds,
-    so each round depends on the one before. All runs advance together, one job per round. A column
+    so each round depends on the one before. All runs advance together, one query per round. A column
     ends up 'dropped', 'selected', or 'open' if the replay needs a round that was never logged.
     """
     log = finite_rows(log)
-    active = log.where((F.col("round_no") == 1) & ~F.col("is_shadow")).select(_COLUMN).distinct()
+    offered = log.where((F.col("round_no") == 1) & ~F.col("is_shadow")).select(_COLUMN).distinct()
     with publish(log.sparkSession, output, "replay") as folder:
-        rounds, active = folder.write_all({"rounds": logged_rounds(log), "columns": active})
+        rounds, active = folder.write_all({"rounds": logged_rounds(log), "offered": offered})
         steps = []
         for round_no in count(1):
             steps.append(folder / f"round-{round_no}")
@@ -34,6 +34,9 @@ def replay_selection(log: DataFrame, ratio: float, output: str | None = None) ->
             active = judged.where(F.col("status").isNull()).select(_COLUMN)
             if active.isEmpty():
                 break
+            if round_no == 1:
+                # Most of the log is settled by now, and later rounds need not scan it again.
+                log = folder.write("rest", log.where(F.col("round_no") > 1).join(active, _COLUMN, "left_semi"))
     return read_across(steps, "judged").where(F.col("status").isNotNull())
 
 
@@ -45,16 +48,12 @@ def _replay_round(log: DataFrame, rounds: DataFrame, active: DataFrame, round_no
     this_round = (
         rounds.where(F.col("round_no").between(round_no, round_no + 1))
         .groupBy("run_id")
-        .agg(F.min_by("n_trials", "round_no").alias("n_trials"), (F.count("*") == 2).alias("has_next"))
-        .withColumn("round_no", F.lit(round_no))
+        .agg(F.min_by("n_trials", "round_no").alias("n_trials"), (F.max("round_no") > round_no).alias("has_next"))
     )
-    decisions = decide_by_vote(attach(counts, this_round, ["run_id"]), ratio)
-    converged = round_summary(decisions).select(*ROUND_KEYS, "converged")
-    status = (
-        F.when(F.col("decision") != IMPORTANT, "dropped")
-        .when(F.col("converged"), "selected")
-        .when(~F.col("has_next"), "open")
-    )
-    return attach(decisions, converged, ROUND_KEYS).select(
-        *_COLUMN, status.alias("status"), F.col("round_no").alias("last_round"), "hits"
+    stays = passes_vote(ratio)
+    # This window holds one row per predictor of a run, however long its log is.
+    converged = F.bool_and(stays | (F.col("hits") == 0)).over(Window.partitionBy("run_id"))
+    status = F.when(~stays, "dropped").when(converged, "selected").when(~F.col("has_next"), "open")
+    return attach(counts, this_round, ["run_id"]).select(
+        *_COLUMN, status.alias("status"), F.lit(round_no).alias("last_round"), "hits"
     )

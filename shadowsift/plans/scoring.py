@@ -12,11 +12,12 @@ from shadowsift.defaults import SEED, TRAIN_SHARE
 from shadowsift.functions.names import named, quoted
 from shadowsift.functions.numeric import is_finite
 from shadowsift.models.forest import FULL_FOREST, Forest, ForestSize, fit_forest, predict
-from shadowsift.models.matrix import training_rows
+from shadowsift.models.matrix import TrainingMatrix, training_rows
 from shadowsift.operators.reshape import feature_table
 from shadowsift.operators.sampling import split_side, train_test_split
 from shadowsift.operators.statistics import regression_rmse
 from shadowsift.sources.journal import publish
+from shadowsift.sources.local import cached
 
 logger = logging.getLogger(__name__)
 
@@ -37,11 +38,13 @@ def predict_holdout(
     Writes and returns `predictions`: the key, the label, `side`, and a `prediction` that is null
     for training rows. The held-out RMSE is written as the table `error`.
     """
-    train, test = train_test_split(training_rows(df, key, label, predictors).usable, key, train_share, seed)
-    forest = fit_forest(train, key, label, predictors, size=size, seed=seed)
-    scored = predict(forest, test).unionByName(train, allowMissingColumns=True)
+    usable = training_rows(df, key, label, predictors).usable
     side = split_side(key, train_share, seed).alias("side")
-    with publish(df.sparkSession, output, "holdout") as folder:
+    with publish(df.sparkSession, output, "holdout") as folder, cached(usable):
+        train, test = train_test_split(usable, key, train_share, seed)
+        matrix = TrainingMatrix.of(train)
+        forest = Forest.fit(matrix, matrix.col_nos, size, seed) if matrix.n_rows else None
+        scored = predict(forest, test).unionByName(train, allowMissingColumns=True)
         predictions = folder.write("predictions", scored.select(quoted(key), quoted(label), side, "prediction"))
         error = folder.write("error", regression_rmse(predictions.where(F.col("side") == "test"), label)).first()
     logger.info("held-out RMSE over %d rows: %s", error.n_rows, error.rmse)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shadowsift.operators.hits import ROUND_KEYS, clean_log, hit_counts
+from shadowsift.operators.hits import ROUND_KEYS, finite_rows, hit_counts
 from shadowsift.operators.joins import attach
 from shadowsift.sources.folders import Folder, read_across
 from shadowsift.sources.journal import Journal, output_folder
@@ -46,7 +46,7 @@ class HitTally:
 
 def store_and_gather(batch: DataFrame, batch_no: int, entry: Folder, journal: Journal) -> DataFrame:
     """Store `batch` in the open `entry` and return all rows, old and new, of the rounds it touches."""
-    new = entry.write("log", clean_log(batch).withColumn("batch_no", F.lit(batch_no)))
+    new = entry.write("log", finite_rows(batch).withColumn("batch_no", F.lit(batch_no)))
     earlier = journal.entries()
     if not earlier:
         return new

@@ -23,7 +23,7 @@ from shadowsift.operators.validation import CheckedRows
 from shadowsift.plans.settings import Settings
 from shadowsift.sources.folders import Folder, read_across
 from shadowsift.sources.journal import Journal, publish
-from shadowsift.sources.local import cached, local_table
+from shadowsift.sources.local import cached, empty_table, local_table
 
 TRIAL_SCHEMA = (
     "round_no int, trial_no int, col_no int, feature string, is_shadow boolean, importance double, "
@@ -92,7 +92,8 @@ class Round:
             else:
                 train, test = train_test_split(examples, ROW_KEY, settings.train_share, settings.split_seed(trial_no))
                 model = regressor.fit(train)
-                n_test, _, rmse = regression_rmse(model.transform(test)).first()
+                error = regression_rmse(model.transform(test)).first()
+                n_test, rmse = error.n_rows, error.rmse * self.matrix.labels.unit
         real, shadow = np.split(np.roll(model.featureImportances.toArray(), first), 2)
         return TrialResult(real, shadow, n_test, rmse)
 
@@ -101,7 +102,7 @@ class TrialLog:
     """The stored importances of finished trials. A trial is either there in full or not at all."""
 
     def __init__(self, folder: Folder) -> None:
-        self._journal = Journal(folder)
+        self._spark, self._journal = folder.spark, Journal(folder)
 
     def missing(self, round_: Round) -> list[int]:
         """The trials of a round that have not finished yet."""
@@ -113,11 +114,13 @@ class TrialLog:
         jobs = [partial(self._run_trial, round_, trial_no, attempt) for trial_no in trial_nos]
         if jobs:
             with round_.prepared():
-                run_concurrently(self._journal.folder.spark, jobs, round_.concurrent_trials)
+                run_concurrently(self._spark, jobs, round_.concurrent_trials)
 
     def read(self) -> DataFrame:
         """One row per finished trial and real or shadow column (see `TRIAL_SCHEMA`)."""
-        return self._journal.read("importances", TRIAL_SCHEMA)
+        # Trials finish in any order. Reading them in a fixed one keeps sums the same to the last bit.
+        entries = [entry for _, entry in sorted(self._journal.by_tag().items())]
+        return read_across(entries, "importances") if entries else empty_table(self._spark, TRIAL_SCHEMA)
 
     def read_round(self, round_: Round) -> DataFrame:
         """`read` for one finished round."""

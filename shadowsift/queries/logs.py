@@ -116,6 +116,11 @@ def audit_trial_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     return audit.audit_trials(_log(spark, sf_dir))
 
 
+def audit_active_sets(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per later round: whether it went on with exactly the predictors that the one before kept."""
+    return history.audit_active_sets(_log(spark, sf_dir), _runs(spark, sf_dir))
+
+
 def plan_run_restarts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The unfinished rounds and the trial at which each must restart."""
     return audit.plan_restarts(_log(spark, sf_dir), _runs(spark, sf_dir))

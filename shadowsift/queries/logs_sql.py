@@ -113,6 +113,19 @@ TRIAL_AUDIT = f"""
               AND earlier.trial_no < trials.trial_no AND earlier.content = trials.content) AS same_as
     FROM trials"""
 
+ACTIVE_SET_AUDIT = f"""{_WITH_DECISIONS}, sets AS (
+        SELECT run_id, round_no, list(col_no) AS active, list(col_no) FILTER (important) AS survivors
+        FROM decided GROUP BY run_id, round_no
+    ), steps AS (
+        SELECT later.*, coalesce(earlier.survivors, []) AS expected
+        FROM sets later
+        LEFT JOIN sets earlier ON earlier.run_id = later.run_id AND earlier.round_no = later.round_no - 1
+    )
+    SELECT run_id, round_no, len(active) AS n_active, len(expected) AS n_expected,
+           n_expected - len(list_intersect(active, expected)) AS n_missing,
+           n_active - len(list_intersect(active, expected)) AS n_unexpected
+    FROM steps WHERE round_no > 1"""
+
 RESTART_POINTS = f"""{WITH_HIT_COUNTS}, widths AS (
         SELECT run_id, round_no, count(DISTINCT col_no) AS n_columns FROM log GROUP BY ALL
     ), planned AS (

@@ -9,7 +9,7 @@ from shadowsift.operators import permutation
 from shadowsift.operators.validation import check_arrays
 from shadowsift.plans import studies
 from shadowsift.plans.preparation import write_split
-from shadowsift.queries.forests import QUICK_VOTE, observation_rows
+from shadowsift.queries.common import QUICK_VOTE, observation_rows
 from shadowsift.sources.plant_tables import MEASURES, PREDICTORS, SPECTRUM_PREDICTORS, distinct_observations, read_table
 
 

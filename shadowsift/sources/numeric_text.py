@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shadowsift.functions.names import unique_names
 from shadowsift.functions.numeric import all_finite
-from shadowsift.functions.text import field_fault, has_non_numeric_field, is_blank, split_fields
+from shadowsift.functions.text import field_fault, is_blank, is_plain, split_fields
 from shadowsift.operators.reshape import unpack_array
 from shadowsift.sources.journal import publish
 
@@ -33,10 +33,10 @@ class ExportedMatrix(NamedTuple):
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """`file_path` and `line` for each line, ended by LF or CRLF, of the text files at `path`."""
-    return spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias(FILE_PATH),
-        F.regexp_replace("value", r"\r\z", "").alias("line"),
-    )
+    text = F.col("value")
+    line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    files = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    return files.select(F.col("_metadata.file_path").alias(FILE_PATH), line.alias("line"))
 
 
 def parse_lines(lines: DataFrame, width: int, finite_only: bool = True) -> ParsedLines:
@@ -48,27 +48,15 @@ def parse_lines(lines: DataFrame, width: int, finite_only: bool = True) -> Parse
 
     Unless `finite_only`, empty fields load as null, and NaN and infinities as they are.
     """
-    line = F.col("line")
-    fields = split_fields(line)
-    # A generator keeps the filters below from inlining the cast and parsing each line again.
-    parsed = lines.where(~is_blank(line)).withColumn("vals", F.explode(F.array(fields.try_cast("array<double>"))))
+    parsed, sound = _with_numbers(lines), _is_sound(width, finite_only)
     n_fields = F.size("vals")
-    sound = (n_fields == width) & ~has_non_numeric_field(line)
-    if finite_only:
-        sound &= all_finite(F.col("vals"))
-
-    def is_bad(field: Column) -> Column:
-        return field_fault(field).isNotNull() if finite_only else has_non_numeric_field(field)
-
-    first_bad = F.when(n_fields == width, F.array_position(F.transform(fields, is_bad), True).cast("int"))
-    reason = F.when(n_fields == width, field_fault(F.try_element_at(fields, "field_no"))).otherwise("width")
+    bad_field = F.element_at(split_fields(F.col("line")), F.col("field_no"))
     rejected = (
         parsed.where(~sound)
-        .withColumns({"n_fields": n_fields, "field_no": first_bad})
-        .withColumn("reason", reason)
-        .drop("vals")
+        .withColumns({"n_fields": n_fields, "field_no": F.when(n_fields == width, _first_bad_field(finite_only))})
+        .withColumn("reason", F.when(n_fields == width, field_fault(bad_field)).otherwise("width"))
     )
-    return ParsedLines(parsed.where(sound).drop("line"), rejected)
+    return ParsedLines(parsed.where(sound).drop("line"), rejected.drop("vals"))
 
 
 def load_numeric_files(
@@ -97,18 +85,15 @@ def read_numeric_csv(spark: SparkSession, path: str, names: Sequence[str], key:
     Unlike the CSV source's FAILFAST mode, this checks whole lines whichever columns are used.
     Every column is a double, except that `key` is a bigint so that 64-bit ids stay exact.
     """
-    line = F.col("line")
-    fields = split_fields(line)
-    sound = (F.size(fields) == len(names)) & ~has_non_numeric_field(line)
-    failure = F.raise_error(F.concat(F.lit(f"expected {len(names)} numbers in "), FILE_PATH, F.lit(": "), line))
-    checked = read_lines(spark, path).where(F.when(is_blank(line), False).when(sound, True).otherwise(failure))
+    failure = F.raise_error(F.format_string(f"expected {len(names)} numbers in %s: %s", FILE_PATH, "line"))
+    sound = F.when(_is_sound(len(names), finite_only=False), True).otherwise(failure)
 
     def typed(index: int, name: str) -> Column:
-        field = F.col("fields")[index]
-        return (field.cast("bigint") if name == key else field.try_cast("double")).alias(name)
+        value = split_fields(F.col("line"))[index].cast("bigint") if name == key else F.col("vals")[index]
+        return value.alias(name)
 
     columns = [typed(index, name) for index, name in enumerate(unique_names(names))]
-    return checked.select(fields.alias("fields")).select(columns)
+    return _with_numbers(read_lines(spark, path)).where(sound).select(columns)
 
 
 def export_matrix(df: DataFrame, output: str | None = None) -> ExportedMatrix:
@@ -123,3 +108,25 @@ def export_matrix(df: DataFrame, output: str | None = None) -> ExportedMatrix:
         df.write.csv((folder / "data").path)
         folder.write_text("header", ",".join(df.columns) + "\n")
         return ExportedMatrix((folder / "data").path, (folder / "header").path)
+
+
+def _with_numbers(lines: DataFrame) -> DataFrame:
+    """The non-blank lines with `vals`: each field as a double, or null if it cannot be cast."""
+    numbers = split_fields(F.col("line")).try_cast("array<double>")
+    # Exploding a single element keeps later filters from inlining the cast and parsing a line again.
+    return lines.where(~is_blank(F.col("line"))).withColumn("vals", F.explode(F.array(numbers)))
+
+
+def _is_sound(width: int, finite_only: bool) -> Column:
+    """Whether a line loads. Only unusual lines are looked at field by field."""
+    ordinary = is_plain(F.col("line")) & all_finite(F.col("vals"))
+    return (F.size("vals") == width) & (ordinary if finite_only else ordinary | (_first_bad_field(finite_only) == 0))
+
+
+def _first_bad_field(finite_only: bool) -> Column:
+    """The place, from 1, of the first field that keeps a line from loading; 0 if none does."""
+
+    def is_bad(field: Column) -> Column:
+        return field_fault(field).isNotNull() if finite_only else field_fault(field) == "not_numeric"
+
+    return F.array_position(F.transform(split_fields(F.col("line")), is_bad), True).cast("int")

@@ -50,6 +50,7 @@ STATEMENTS = {
     logs.holdout_rmse: logs_sql.TRIAL_ERRORS,
     logs.rmse_by_round: logs_sql.ROUND_ERRORS,
     logs.audit_trial_log: logs_sql.TRIAL_AUDIT,
+    logs.audit_active_sets: logs_sql.ACTIVE_SET_AUDIT,
     logs.plan_run_restarts: logs_sql.RESTART_POINTS,
     logs.write_selection_report: logs_sql.REPORT_COUNTS,
     streams.stream_ingest_lines: streams_sql.LINE_COUNTS,

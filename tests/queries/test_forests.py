@@ -59,7 +59,7 @@ def test_a_round_of_held_out_trials(spark, plant_folder, usable):
     trials = forests.run_holdout_trials(spark, plant_folder).toPandas()
     assert sorted(trials.trial_no) == list(range(1, 11))
     assert (set(trials.n_rows), trials.n_train.nunique(), trials.rmse.nunique()) == ({len(usable)}, 1, 10)
-    assert trials.rmse.max() < 0.9 * usable.label.std()
+    assert (trials.rmse / usable.label.std()).between(0.3, 0.9).all()
     assert trials.n_hits.min() >= 1
 
 

@@ -79,7 +79,8 @@ def run_with_crashes(deliver, monkeypatch):
 def test_line_ingestion(spark, odd_folder, output, run_with_crashes):
     job = run_with_crashes(lambda: LineIngestion(spark, TIMED_LINE_FIELDS, skip=1, output=output), "timed_lines")
     assert_matches_sql(job.result(), streams_sql.LINE_COUNTS, odd_folder)
-    assert_rows(job.result().groupBy().sum("n_loaded", "n_rejected"), [(job.matrix().count(), job.quarantine().count())])
+    totals = job.result().groupBy().sum("n_loaded", "n_rejected")
+    assert_rows(totals, [(job.matrix().count(), job.quarantine().count())])
     assert job.matrix().columns == ["file_name", "line_no", *CELL_COLUMNS]
 
 
@@ -90,7 +91,8 @@ def test_row_assembly(spark, odd_folder, output, run_with_crashes):
 
 def test_a_correction_removes_a_row_and_only_a_newer_one_brings_it_back(spark, deliver):
     job, schema = RowAssembly(spark, ["x"]), "row_id bigint, col_no int, reading double, received_at int"
-    for reading, received_at, expected in [(1.0, 1, [(7, 1.0, 1)]), (NAN, 3, []), (2.0, 2, []), (4.0, 4, [(7, 4.0, 4)])]:
+    steps = [(1.0, 1, [(7, 1.0, 1)]), (NAN, 3, []), (2.0, 2, []), (4.0, 4, [(7, 4.0, 4)])]
+    for reading, received_at, expected in steps:
         assert_rows(job.catch_up(deliver([(7, 1, reading, received_at)], schema)), expected)
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
