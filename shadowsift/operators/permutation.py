@@ -33,9 +33,9 @@ from shadowsift.operators.joins import attach
 from shadowsift.operators.reshape import unpack_array
 from shadowsift.sources.folders import materialize
 
-BLOCK_CELLS = 1 << 20
-
 _BLOCK = "_block"
+_BLOCK_CELLS = 1 << 18
+_MIN_BLOCK_ROWS = 2048
 
 
 def add_shadows(
@@ -46,7 +46,7 @@ def add_shadows(
     seed: int = SEED,
     trial: int = 1,
     by: Sequence[str] = (),
-    block_cells: int = BLOCK_CELLS,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """Add the array `shadows`, whose i-th element is that of `predictors` permuted across rows.
 
@@ -55,9 +55,9 @@ def add_shadows(
         seed, trial: Each pair gives other permutations.
         by: Permute within these groups. Each has as many blocks as its own size calls for, so a
             huge group is spread over tasks and no group's result depends on another.
-        block_cells: About how many cells one task permutes at a time.
+        block_rows: About how many rows a task permutes at a time. By default, a few megabytes.
     """
-    block_rows, salt = max(block_cells // width, 1), f"{seed}/{trial}"
+    block_rows, salt = block_rows or _block_rows(width), f"{seed}/{trial}"
     # `applyInArrow` cannot resolve column names with dots.
     plain = {name: name if name == "predictors" else f"_column_{index}" for index, name in enumerate(df.columns)}
     rows = df.toDF(*plain.values())
@@ -76,21 +76,23 @@ def permute_columns(
     seed: int = SEED,
     trial: int = 1,
     by: Sequence[str] = (),
-    block_cells: int = BLOCK_CELLS,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """`df` with each of `columns` replaced by its shadow. Nulls and NaN move like other values."""
     packed = df.withColumn("predictors", F.array(quoted_all(columns))).drop(*columns)
-    shadowed = add_shadows(packed, key, len(columns), seed=seed, trial=trial, by=by, block_cells=block_cells)
+    shadowed = add_shadows(packed, key, len(columns), seed=seed, trial=trial, by=by, block_rows=block_rows)
     return unpack_array(shadowed, "shadows", columns).select(quoted_all(df.columns))
 
 
-def shadow_pool(df: DataFrame, key: str, n_cells: int, partitions: int, *, seed: int, trial: int) -> DataFrame:
-    """`add_shadows` for a table of `n_cells`, laid out for `redraw_shadows`. Persist the result.
+def shadow_pool(
+    df: DataFrame, key: str, width: int, n_rows: int, partitions: int, *, seed: int, trial: int
+) -> DataFrame:
+    """`add_shadows` for a table of `n_rows`, laid out for `redraw_shadows`. Persist the result.
 
     It has exactly `partitions` partitions, each a series of whole blocks in an order that the data
     alone determines.
     """
-    blocks_per_partition = max(math.ceil(n_cells / BLOCK_CELLS / partitions), 1)
+    blocks_per_partition = max(math.ceil(n_rows / _block_rows(width) / partitions), 1)
     return _permute_table(df, key, f"{seed}/{trial}", blocks_per_partition * partitions, partitions)
 
 
@@ -109,6 +111,10 @@ def redraw_shadows(pool: DataFrame, trial: int) -> DataFrame:
     return pool.mapInArrow(redraw, pool.schema).drop(_BLOCK)
 
 
+def _block_rows(width: int) -> int:
+    return max(_BLOCK_CELLS // width, _MIN_BLOCK_ROWS)
+
+
 def _permute_table(df: DataFrame, key: str, salt: str, n_blocks: int, partitions: int | None = None) -> DataFrame:
     blocks = F.lit(max(n_blocks, 1))
     mixed = _permute_blocks(df, key, "predictors", salt, blocks, partitions=partitions)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shadowsift.concurrency import run_concurrently
 from shadowsift.models.matrix import ROW_KEY, TrainingMatrix
-from shadowsift.operators.permutation import BLOCK_CELLS, redraw_shadows, shadow_pool
+from shadowsift.operators.permutation import redraw_shadows, shadow_pool
 from shadowsift.operators.sampling import is_training_row, train_test_split
 from shadowsift.operators.statistics import regression_rmse
 from shadowsift.operators.validation import CheckedRows
@@ -29,6 +29,8 @@ TRIAL_SCHEMA = (
     "round_no int, trial_no int, col_no int, feature string, is_shadow boolean, importance double, "
     "n_train bigint, n_test bigint, rmse double, attempt int"
 )
+# Every partition adds a histogram of each node to a fit, and concurrent trials fill the cores anyway.
+MIN_PARTITION_CELLS = 1 << 20
 
 _TASKS_PER_CORE = 4
 
@@ -51,10 +53,10 @@ class Round:
 
     def __init__(self, matrix: TrainingMatrix, settings: Settings, round_no: int, active: Sequence[int]) -> None:
         self.matrix, self.settings, self.round_no, self.active = matrix, settings, round_no, active
-        self._partitions = matrix.partitions(len(active), BLOCK_CELLS)
-        n_cells = matrix.n_rows * len(active)
+        self._partitions = matrix.partitions(len(active), MIN_PARTITION_CELLS)
+        rows = matrix.packed(active)
         self._pool = shadow_pool(
-            matrix.packed(active), ROW_KEY, n_cells, self._partitions, seed=settings.seed, trial=round_no
+            rows, ROW_KEY, len(active), matrix.n_rows, self._partitions, seed=settings.seed, trial=round_no
         )
 
     @property

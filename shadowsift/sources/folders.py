@@ -75,9 +75,14 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
+    def size(self) -> int:
+        """The bytes in this folder and below it."""
+        file_system, path = self._locate()
+        return file_system.getContentSummary(path).getLength()
+
     def _locate(self) -> tuple[Any, Any]:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+        return path.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
 def read_across(folders: Sequence[Folder], name: str) -> DataFrame:

@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from shadowsift.functions.names import named, quoted_all
-from shadowsift.sources.folders import Folder
+from shadowsift.sources.folders import Folder, read_across
 from shadowsift.sources.journal import Journal
 from shadowsift.sources.local import empty_table
 
@@ -23,49 +21,45 @@ _VERSION = "_version"
 class KeyedTable:
     """A table with one row per key, of which every entry of `journal` holds one update.
 
-    An update stores only the rows that changed, and reading keeps the newest row of each key.
-    Every `snapshot_every`-th entry stores the whole table instead, which bounds what a read merges.
+    An update stores only the rows that changed, and reading keeps the newest row of each key. Once
+    at least `min_updates` of them outweigh the last full copy, the next one is a full copy again.
+    So neither reading nor writing costs more than a fixed multiple of the data.
     """
 
     journal: Journal
     name: str
     keys: Sequence[str]
-    schema: StructType | str
-    snapshot_every: int = 32
+    schema: str
+    min_updates: int = 16
 
     def upsert(self, entry: Folder, changes: DataFrame, delete_where: Column | None = None) -> None:
         """Write `changes`, one row per key, into the open journal `entry`.
 
         Rows that match `delete_where` remove their key. Nothing shows until the entry commits.
         """
+        parts, sizes = self._parts()
         deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
-        update = changes.withColumn(_DELETED, deleted)
-        entries = self.journal.entries()
-        if len(entries) % self.snapshot_every == 0:
-            update = self._merge([*self._since_snapshot(entries), update])
+        update = changes.withColumns({_DELETED: deleted, _VERSION: F.lit(len(parts))})
+        if len(parts) > self.min_updates and sum(sizes[1:]) >= sizes[0]:
+            update = self._newest(read_across(parts, self.name).unionByName(update))
+            update, sizes = update.where(~F.col(_DELETED)).withColumn(_VERSION, F.lit(0)), []
         entry.write(self.name, update)
+        entry.write_json(f"{self.name}.sizes.json", [*sizes, (entry / self.name).size()])
 
     def read(self) -> DataFrame:
         """The table as of the last committed entry."""
-        updates = self._since_snapshot(self.journal.entries())
-        if not updates:
+        parts, _ = self._parts()
+        if not parts:
             return empty_table(self.journal.folder.spark, self.schema)
-        return self._merge(updates).drop(_DELETED)
+        rows = read_across(parts, self.name)
+        return (self._newest(rows) if len(parts) > 1 else rows).where(~F.col(_DELETED)).drop(_DELETED, _VERSION)
 
-    def _since_snapshot(self, entries: Sequence[Folder]) -> list[DataFrame]:
-        snapshot = max(len(entries) - 1, 0) // self.snapshot_every * self.snapshot_every
-        return [entry.read(self.name) for entry in entries[snapshot:]]
+    def _parts(self) -> tuple[list[Folder], list[int]]:
+        """The entries from the last full copy on, and the bytes that this table has in each."""
+        entries = self.journal.entries()
+        sizes = entries[-1].read_json(f"{self.name}.sizes.json") if entries else []
+        return entries[len(entries) - len(sizes) :], sizes
 
-    def _merge(self, updates: Sequence[DataFrame]) -> DataFrame:
-        merged = updates[0]
-        if len(updates) > 1:
-            columns = merged.columns
-            newest = [F.max_by(named(c), _VERSION).alias(c) for c in columns if c not in self.keys]
-            versions = [update.withColumn(_VERSION, F.lit(i)) for i, update in enumerate(updates)]
-            merged = (
-                reduce(DataFrame.unionByName, versions)
-                .groupBy(quoted_all(self.keys))
-                .agg(*newest)
-                .select(quoted_all(columns))
-            )
-        return merged.where(~F.col(_DELETED))
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        values = [F.max_by(named(column), _VERSION).alias(column) for column in rows.columns if column not in self.keys]
+        return rows.groupBy(quoted_all(self.keys)).agg(*values).select(quoted_all(rows.columns))

@@ -17,8 +17,7 @@ from shadowsift.operators.statistics import column_moments, merge_moments, norma
 from shadowsift.operators.validation import check_rows
 from shadowsift.sources.folders import Folder
 from shadowsift.sources.journal import Journal
-from shadowsift.sources.keyed_table import KeyedTable
-from shadowsift.sources.local import cached
+from shadowsift.sources.local import cached, empty_table
 from shadowsift.streaming.job import StreamJob, first_arrivals
 
 PREDICTIONS_SCHEMA = "obs_id bigint, label double, prediction double"
@@ -35,20 +34,19 @@ class DailyMoments(StreamJob):
     def __init__(self, spark: SparkSession, columns: Sequence[str], output: str | None = None) -> None:
         super().__init__(spark, output)
         self._columns = columns
-        self._moments = KeyedTable(self.journal, "moments", ["obs_date", "feature"], _MOMENTS_SCHEMA)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         dated = stream.select("obs_id", F.to_date("ts").alias("obs_date"), *quoted_all(self._columns))
         return first_arrivals(dated.where(F.col("obs_date").isNotNull()), ["obs_id"])
 
     def store(self, batch: DataFrame, batch_no: int, entry: Folder) -> None:
-        added = entry.write("added", column_moments(batch, self._columns, ["obs_date"]).where(F.col("n") > 0))
-        affected = self._moments.read().join(added, list(self._moments.keys), "left_semi")
-        self._moments.upsert(entry, merge_moments(affected, added, ["obs_date"]))
+        added = column_moments(batch, self._columns, ["obs_date"]).where(F.col("n") > 0)
+        entry.write("moments", merge_moments(self.result(), added, ["obs_date"]))
 
     def result(self) -> DataFrame:
         """One row per `obs_date` and `feature` with a finite value."""
-        return self._moments.read()
+        entries = self.journal.entries()
+        return entries[-1].read("moments") if entries else empty_table(self.folder.spark, _MOMENTS_SCHEMA)
 
 
 class ZScoreAlerts(StreamJob):

@@ -3,13 +3,14 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from shadowsift.operators import permutation
 from shadowsift.operators.permutation import add_shadows, permute_columns, redraw_shadows, shadow_pool
 from shadowsift.sources.local import cached, local_table
 from tests.support import INF, NAN, assert_rows, final_plan, session_settings
 
 COLUMNS = ["a", "b", "c"]
 N_ROWS = 3000
-ONE_BLOCK, MANY_BLOCKS = 10**6, 600
+ONE_BLOCK, MANY_BLOCKS = 10**6, 200
 
 
 def numbered(spark, n_rows=N_ROWS):
@@ -32,17 +33,17 @@ def assert_independent_permutations(*columns):
     assert np.abs(correlations).max() < 4.5 / np.sqrt(len(columns[0]))
 
 
-@pytest.mark.parametrize("block_cells", [ONE_BLOCK, MANY_BLOCKS])
-def test_columns_seeds_and_trials_are_permuted_independently(spark, block_cells):
+@pytest.mark.parametrize("block_rows", [ONE_BLOCK, MANY_BLOCKS])
+def test_columns_seeds_and_trials_are_permuted_independently(spark, block_rows):
     draws = [
-        by_id(permute_columns(numbered(spark), "id", COLUMNS, seed=seed, trial=trial, block_cells=block_cells))
+        by_id(permute_columns(numbered(spark), "id", COLUMNS, seed=seed, trial=trial, block_rows=block_rows))
         for seed, trial in [(1, 1), (1, 2), (2, 1)]
     ]
     assert_independent_permutations(draws[0]["id"], *(draw[name] for draw in draws for name in COLUMNS))
 
 
 def test_values_are_not_confined_to_blocks(spark):
-    permuted = by_id(permute_columns(numbered(spark), "id", COLUMNS, block_cells=MANY_BLOCKS))
+    permuted = by_id(permute_columns(numbered(spark), "id", COLUMNS, block_rows=MANY_BLOCKS))
     donors, reached = permuted[COLUMNS].to_numpy(), np.array([0])
     for _ in range(15):
         reached = np.union1d(reached, donors[reached])
@@ -52,16 +53,16 @@ def test_values_are_not_confined_to_blocks(spark):
 
 @pytest.mark.parametrize("by", [(), ("unit",)])
 def test_row_order_and_partitioning_do_not_matter(spark, by):
-    expected = by_id(permute_columns(numbered(spark), "id", COLUMNS, by=by, block_cells=MANY_BLOCKS))
+    expected = by_id(permute_columns(numbered(spark), "id", COLUMNS, by=by, block_rows=MANY_BLOCKS))
     reordered = numbered(spark).repartition(5).sortWithinPartitions(F.desc("id"))
     with session_settings(spark, {"spark.sql.shuffle.partitions": 3}):
-        actual = by_id(permute_columns(reordered, "id", COLUMNS, by=by, block_cells=MANY_BLOCKS))
+        actual = by_id(permute_columns(reordered, "id", COLUMNS, by=by, block_rows=MANY_BLOCKS))
     pd.testing.assert_frame_equal(actual, expected)
 
 
 def test_groups_keep_their_values_and_ignore_each_other(spark):
     def permute(df):
-        return by_id(permute_columns(df, "id", COLUMNS, by=["unit"], block_cells=MANY_BLOCKS))
+        return by_id(permute_columns(df, "id", COLUMNS, by=["unit"], block_rows=MANY_BLOCKS))
 
     permuted = permute(numbered(spark))
     for group in (permuted[:2000], permuted[2000:2990]):
@@ -73,7 +74,7 @@ def test_groups_keep_their_values_and_ignore_each_other(spark):
 def test_nulls_and_nan_stay_apart_and_other_columns_stay_put(spark):
     values = [None, None, NAN, INF, -INF, 1.5, 1.5]
     df = local_table(spark, [(f"k{i}", x, x) for i, x in enumerate(values)], "`the.key` string, `x.1` double, y double")
-    permuted = permute_columns(df, "the.key", ["x.1"], block_cells=3)
+    permuted = permute_columns(df, "the.key", ["x.1"], block_rows=3)
     assert permuted.columns == df.columns
     assert_rows(permuted.select("`x.1`"), df.select("`x.1`"))
     assert_rows(permuted.drop("x.1"), df.drop("x.1"))
@@ -85,11 +86,13 @@ def test_shadows_leave_the_predictors_in_place(spark, n_rows):
     assert_rows(shadowed.select("id", "predictors", F.size("shadows")), [(i, [i] * 3, 3) for i in range(n_rows)])
 
 
-def test_redraws_are_fresh_repeatable_and_need_no_shuffle(spark):
+def test_redraws_are_fresh_repeatable_and_need_no_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(permutation, "_block_rows", lambda width: 300)
+
     def shadows(df):
         return np.stack(by_id(df)["shadows"]).T
 
-    with cached(shadow_pool(packed(spark), "id", 10 << 20, partitions=2, seed=1, trial=1)) as pool:
+    with cached(shadow_pool(packed(spark), "id", width=3, n_rows=N_ROWS, partitions=2, seed=1, trial=1)) as pool:
         first, second = shadows(redraw_shadows(pool, 1)), shadows(redraw_shadows(pool, 2))
         assert_independent_permutations(np.arange(N_ROWS), *first, *second)
         with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 77}):

@@ -32,7 +32,7 @@ def test_a_later_round_reads_only_its_predictors_and_the_label(matrix):
 
 
 def test_a_trial_over_many_partitions_is_the_same_when_its_pool_is_recomputed(matrix, monkeypatch):
-    monkeypatch.setattr(trials, "BLOCK_CELLS", 400)
+    monkeypatch.setattr(trials, "MIN_PARTITION_CELLS", 400)
     round_ = Round(matrix, SHORT_VOTE, 1, matrix.col_nos)
     with round_.prepared():
         assert round_.shadowed(1).select(F.spark_partition_id()).distinct().count() == 4

@@ -41,9 +41,9 @@ def test_a_failed_rerun_leaves_the_last_result_and_other_files_alone(spark, outp
     assert Path(output, "notes.txt").read_text() == "mine"
 
 
-def test_a_keyed_table_follows_upserts_and_deletes_across_snapshots(spark, output):
+def test_a_keyed_table_follows_upserts_and_deletes_across_full_copies(spark, output):
     journal, schema = Journal(Folder(spark, output)), "k int, v int"
-    table, expected = KeyedTable(journal, "t", ["k"], schema, snapshot_every=3), {}
+    table, expected = KeyedTable(journal, "t", ["k"], schema, min_updates=2), {}
     assert_rows(table.read(), [])
     for step, changes in enumerate([{1: 1, 2: 2, 9: -1}, {2: None, 3: 3}, {1: -1}, {3: -1}, {}, {1: 7}, {4: 4}]):
         with journal.append(f"step-{step}") as entry:
@@ -51,3 +51,13 @@ def test_a_keyed_table_follows_upserts_and_deletes_across_snapshots(spark, outpu
         expected = {key: value for key, value in {**expected, **changes}.items() if value != -1}
         assert_rows(table.read(), expected.items())
     assert all("step-6" in file for file in table.read().inputFiles())
+
+
+def test_small_updates_do_not_rewrite_a_large_table(spark, output):
+    journal = Journal(Folder(spark, output))
+    table = KeyedTable(journal, "t", ["id"], "id bigint, v bigint", min_updates=1)
+    for step, n_rows in enumerate([10_000, 1, 1, 1]):
+        with journal.append(f"step-{step}") as entry:
+            table.upsert(entry, spark.range(n_rows, numPartitions=1).withColumn("v", F.xxhash64("id", F.lit(step))))
+    assert [entry.read("t").count() for entry in journal.entries()] == [10_000, 1, 1, 1]
+    assert table.read().count() == 10_000

@@ -17,16 +17,12 @@ from shadowsift.sources.plant_tables import SCHEMAS
 
 NAN, INF = math.nan, math.inf
 
-# Thousands of tiny jobs never repay the JVM's optimising compiler.
-_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 def start_session(shared_folder: Path) -> SparkSession:
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", _JVM_OPTIONS)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.ui.enabled", "false")
