@@ -16,8 +16,8 @@ from shadowsift.defaults import MAX_BINS, MAX_DEPTH, NUM_TREES, SEED
 from shadowsift.functions.names import quoted_all
 from shadowsift.functions.numeric import all_finite
 from shadowsift.models.matrix import ROW_KEY, LabelRange, TrainingMatrix, training_rows
-from shadowsift.sources.folders import Folder
-from shadowsift.sources.local import cached, local_table
+from shadowsift.sources.folders import Folder, materialize
+from shadowsift.sources.local import local_table
 
 IMPORTANCES_SCHEMA = "feature string, importance double, rank_no int"
 NODES_SCHEMA = "tree_no int, node_no bigint, feature string, threshold double, prediction double"
@@ -93,9 +93,8 @@ def fit_forest(
 
     The same rows give the same forest however they are ordered or partitioned.
     """
-    with cached(training_rows(df, key, label, predictors).usable) as usable:
-        matrix = TrainingMatrix.of(usable)
-        return Forest.fit(matrix, matrix.col_nos, size, seed) if matrix.n_rows else None
+    matrix = TrainingMatrix.of(materialize(training_rows(df, key, label, predictors).usable))
+    return Forest.fit(matrix, matrix.col_nos, size, seed) if matrix.n_rows else None
 
 
 def predict(forest: Forest | None, df: DataFrame) -> DataFrame:

@@ -17,7 +17,6 @@ from shadowsift.operators.reshape import feature_table
 from shadowsift.operators.sampling import split_side, train_test_split
 from shadowsift.operators.statistics import regression_rmse
 from shadowsift.sources.journal import publish
-from shadowsift.sources.local import cached
 
 logger = logging.getLogger(__name__)
 
@@ -40,8 +39,8 @@ def predict_holdout(
     """
     usable = training_rows(df, key, label, predictors).usable
     side = split_side(key, train_share, seed).alias("side")
-    with publish(df.sparkSession, output, "holdout") as folder, cached(usable):
-        train, test = train_test_split(usable, key, train_share, seed)
+    with publish(df.sparkSession, output, "holdout") as folder:
+        train, test = train_test_split(folder.write("matrix", usable), key, train_share, seed)
         matrix = TrainingMatrix.of(train)
         forest = Forest.fit(matrix, matrix.col_nos, size, seed) if matrix.n_rows else None
         scored = predict(forest, test).unionByName(train, allowMissingColumns=True)

@@ -23,7 +23,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shadowsift.concurrency import run_concurrently
 from shadowsift.functions.names import quoted_all
 from shadowsift.models.matrix import TrainingMatrix, training_rows
 from shadowsift.operators.decisions import IMPORTANT, round_summary, surviving_features
@@ -31,6 +30,7 @@ from shadowsift.operators.hits import hit_counts, shadow_hits
 from shadowsift.operators.validation import CheckedRows
 from shadowsift.plans.settings import Settings
 from shadowsift.plans.trials import Round, TrialLog, can_run_trials, store_matrix
+from shadowsift.session import run_concurrently
 from shadowsift.sources.folders import Folder
 from shadowsift.sources.journal import Journal, current_result, publish
 from shadowsift.sources.local import local_table

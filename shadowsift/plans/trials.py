@@ -14,16 +14,16 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shadowsift.concurrency import run_concurrently
 from shadowsift.models.matrix import ROW_KEY, TrainingMatrix
 from shadowsift.operators.permutation import redraw_shadows, shadow_pool
 from shadowsift.operators.sampling import is_training_row, train_test_split
 from shadowsift.operators.statistics import regression_rmse
 from shadowsift.operators.validation import CheckedRows
 from shadowsift.plans.settings import Settings
+from shadowsift.session import cached, run_concurrently
 from shadowsift.sources.folders import Folder, read_across
 from shadowsift.sources.journal import Journal, publish
-from shadowsift.sources.local import cached, empty_table, local_table
+from shadowsift.sources.local import empty_table, local_table
 
 TRIAL_SCHEMA = (
     "round_no int, trial_no int, col_no int, feature string, is_shadow boolean, importance double, "

@@ -15,28 +15,32 @@ from shadowsift.sources.plant_tables import (
     TIMED_LINE_FIELDS,
     read_table,
     stream_table,
+    table_bytes,
 )
 from shadowsift.streaming.ingest import LineIngestion, RowAssembly
+from shadowsift.streaming.job import StreamJob
 from shadowsift.streaming.monitoring import PREDICTIONS_SCHEMA, DailyMoments, ObservationScoring, ZScoreAlerts
 from shadowsift.streaming.votes import VoteDecisions
 
 ALERTS_START = "2025-02-01"
-SCORING_STARTS = "2025-03-01"
+SCORING_START = "2025-03-01"
+
+_BYTES_PER_STATE_PARTITION = 8 << 30
 
 
 def stream_ingest_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load timestamped lines into a typed table and a quarantine, with counts per file."""
-    return LineIngestion(spark, TIMED_LINE_FIELDS, skip=1).catch_up(stream_table(spark, sf_dir, "timed_lines"))
+    return _catch_up(LineIngestion(spark, TIMED_LINE_FIELDS, skip=1), sf_dir, "timed_lines")
 
 
 def stream_cells_to_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The complete, finite training rows after all cells and corrections have streamed in."""
-    return RowAssembly(spark, CELL_COLUMNS).catch_up(stream_table(spark, sf_dir, "cells"))
+    return _catch_up(RowAssembly(spark, CELL_COLUMNS), sf_dir, "cells")
 
 
 def stream_column_moments(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The daily mean and spread of every column, unaffected by late and repeated observations."""
-    moments = DailyMoments(spark, MEASURES).catch_up(stream_table(spark, sf_dir, "observations"))
+    moments = _catch_up(DailyMoments(spark, MEASURES), sf_dir, "observations")
     return moments.select("obs_date", "feature", "n", "mean", "stddev")
 
 
@@ -44,25 +48,31 @@ def stream_zscore_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Readings from February on that are improbable given their unit's earlier history."""
     job = ZScoreAlerts(spark, PREDICTORS)
     job.fix_baseline(read_table(spark, sf_dir, "observations").where(_before(ALERTS_START)))
-    return job.catch_up(stream_table(spark, sf_dir, "observations").where(~_before(ALERTS_START)))
+    return _catch_up(job, sf_dir, "observations", ~_before(ALERTS_START))
 
 
 def stream_vote_decisions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The decisions of every vote round that has logged its planned trials."""
-    job = VoteDecisions(read_table(spark, sf_dir, "selection_runs"))
-    return job.catch_up(stream_table(spark, sf_dir, "trial_scores").drop("logged_at"))
+    return _catch_up(VoteDecisions(read_table(spark, sf_dir, "selection_runs")), sf_dir, "trial_scores")
 
 
 def stream_score_observations(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Observations from March on, scored by a forest that was fitted on the earlier ones."""
-    history = read_table(spark, sf_dir, "observations").where(_before(SCORING_STARTS))
+    history = read_table(spark, sf_dir, "observations").where(_before(SCORING_START))
     forest = fit_forest(history, "obs_id", "label", PREDICTORS, size=QUICK_FOREST)
     if forest is None:
         return empty_table(spark, PREDICTIONS_SCHEMA)
     with publish(spark, None, "forest") as folder:
         forest.save(folder)
-    arrivals = stream_table(spark, sf_dir, "observations").where(~_before(SCORING_STARTS))
-    return ObservationScoring(spark, folder.path).catch_up(arrivals)
+    return _catch_up(ObservationScoring(spark, folder.path), sf_dir, "observations", ~_before(SCORING_START))
+
+
+def _catch_up(job: StreamJob, sf_dir: str, table: str, condition: Column | str = "true") -> DataFrame:
+    """Run `job` over a table, with a state partition per core or more if the table calls for it."""
+    spark = job.folder.spark
+    by_size = table_bytes(spark, sf_dir, table) // _BYTES_PER_STATE_PARTITION
+    stream = stream_table(spark, sf_dir, table).where(condition)
+    return job.catch_up(stream, max(spark.sparkContext.defaultParallelism, by_size))
 
 
 def _before(date: str) -> Column:

@@ -14,7 +14,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from shadowsift.concurrency import run_concurrently
+from shadowsift.session import run_concurrently
 
 _DESCRIPTION = "_table.json"
 _FORMAT_OPTIONS = {"csv": {"header": "true"}}

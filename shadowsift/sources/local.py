@@ -1,9 +1,8 @@
-"""Tables that live in the session rather than in a folder."""
+"""Small tables that are built from Python values."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,13 +20,3 @@ def local_table(spark: SparkSession, rows: Sequence[tuple], schema: StructType |
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A table of `schema` without rows."""
     return local_table(spark, [], schema)
-
-
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Persist `df` for the length of a block. Lost partitions are recomputed from its lineage."""
-    df.persist()
-    try:
-        yield df
-    finally:
-        df.unpersist()

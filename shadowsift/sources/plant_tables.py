@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shadowsift.sources.folders import Folder
 from shadowsift.sources.headers import header_names
 
 PREDICTORS = [f"x{col_no}" for col_no in range(1, 13)]
@@ -50,6 +51,11 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(f"{folder}/{{{name}.parquet}}")
 
 
+def table_bytes(spark: SparkSession, folder: str, name: str) -> int:
+    """The size of a table's files."""
+    return Folder(spark, f"{folder}/{name}.parquet").size()
+
+
 def distinct_observations(spark: SparkSession, folder: str) -> DataFrame:
     """The observations without the copies that arrived again under the same `obs_id`."""
     return read_table(spark, folder, "observations").dropDuplicates(["obs_id"])

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,10 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shadowsift.functions.names import named, quoted_all
+from shadowsift.session import session_settings
 from shadowsift.sources.folders import Folder
 from shadowsift.sources.journal import Journal, output_folder
 
 # No row is ever too late for these jobs, so they set no watermark and their state belongs on disk.
+# These settings apply wherever the session has made no choice of its own.
 _STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -36,20 +37,28 @@ class StreamJob(ABC):
         self.folder = output_folder(spark, output, type(self).__name__)
         self.journal = Journal(self.folder / "batches")
 
-    def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
-        """Start processing `stream`. `trigger` is as for Spark, such as `processingTime="1 hour"`."""
+    def start(self, stream: DataFrame, state_partitions: int | None = None, **trigger: Any) -> StreamingQuery:
+        """Start processing `stream`. `trigger` is as for Spark, such as `processingTime="1 hour"`.
+
+        The first start fixes the number of `state_partitions` for good. By default it is the
+        session's number of shuffle partitions.
+        """
+        spark = self.folder.spark
+        settings = {key: value for key, value in _STATE_STORE.items() if spark.conf.get(key, None) is None}
+        if state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         writer = (
             self.transform(stream)
             .writeStream.outputMode("update")
             .option("checkpointLocation", (self.folder / "checkpoint").path)
             .foreachBatch(self._commit)
         )
-        with _state_on_disk(self.folder.spark):
+        with session_settings(spark, settings):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self, stream: DataFrame) -> DataFrame:
+    def catch_up(self, stream: DataFrame, state_partitions: int | None = None) -> DataFrame:
         """Process all that has arrived since the last stop, stop again, and return the `result`."""
-        self.start(stream, availableNow=True).awaitTermination()
+        self.start(stream, state_partitions, availableNow=True).awaitTermination()
         return self.result()
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -88,16 +97,3 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
         .where("_new")
         .select(quoted_all(stream.columns))
     )
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply `_STATE_STORE` while a query starts, wherever the session has made no choice."""
-    unset = [key for key in _STATE_STORE if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _STATE_STORE[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -15,9 +15,10 @@ from shadowsift.operators.joins import join_stream
 from shadowsift.operators.reshape import to_long
 from shadowsift.operators.statistics import column_moments, merge_moments, normal_p_value
 from shadowsift.operators.validation import check_rows
+from shadowsift.session import cached
 from shadowsift.sources.folders import Folder
 from shadowsift.sources.journal import Journal
-from shadowsift.sources.local import cached, empty_table
+from shadowsift.sources.local import empty_table
 from shadowsift.streaming.job import StreamJob, first_arrivals
 
 PREDICTIONS_SCHEMA = "obs_id bigint, label double, prediction double"

@@ -4,9 +4,10 @@ from pyspark.sql import functions as F
 
 from shadowsift import FULL_FOREST, Forest, ForestSize, fit_forest, predict
 from shadowsift.models.forest import feature_importances, forest_nodes
+from shadowsift.session import session_settings
 from shadowsift.sources.folders import Folder
 from tests.builders import TINY_FOREST, planted_table
-from tests.support import INF, NAN, assert_rows, session_settings
+from tests.support import INF, NAN, assert_rows
 
 
 @pytest.fixture(scope="module")

@@ -2,8 +2,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from shadowsift.operators.joins import attach, join_stream
+from shadowsift.session import session_settings
 from shadowsift.sources.local import local_table
-from tests.support import assert_rows, final_plan, session_settings
+from tests.support import assert_rows, final_plan
 
 SMALL_SKEW_LIMITS = {
     "spark.sql.autoBroadcastJoinThreshold": -1,

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from shadowsift.operators import permutation
 from shadowsift.operators.permutation import add_shadows, permute_columns, redraw_shadows, shadow_pool
-from shadowsift.sources.local import cached, local_table
-from tests.support import INF, NAN, assert_rows, final_plan, session_settings
+from shadowsift.session import cached, session_settings
+from shadowsift.sources.local import local_table
+from tests.support import INF, NAN, assert_rows, final_plan
 
 COLUMNS = ["a", "b", "c"]
 N_ROWS = 3000

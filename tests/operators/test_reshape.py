@@ -11,8 +11,9 @@ from shadowsift.operators.reshape import (
     to_wide,
     transpose,
 )
+from shadowsift.session import session_settings
 from shadowsift.sources.local import local_table
-from tests.support import INF, NAN, assert_rows, session_settings
+from tests.support import INF, NAN, assert_rows
 
 
 @pytest.fixture

@@ -4,11 +4,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from shadowsift.session import session_settings
 from shadowsift.sources.folders import Folder, materialize, new_shared_folder
 from shadowsift.sources.journal import Journal, current_result, publish
 from shadowsift.sources.keyed_table import KeyedTable
 from shadowsift.sources.local import local_table
-from tests.support import assert_rows, session_settings
+from tests.support import assert_rows
 
 
 def test_intermediate_tables_go_to_the_shared_folder_of_the_session(spark, tmp_path):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shadowsift import fit_forest, predict
 from shadowsift.operators.validation import check_rows
 from shadowsift.queries import streams_sql
+from shadowsift.session import session_settings
 from shadowsift.sources.folders import Folder
 from shadowsift.sources.local import local_table
 from shadowsift.sources.plant_tables import (
@@ -25,7 +26,7 @@ from shadowsift.streaming.monitoring import DailyMoments, ObservationScoring, ZS
 from shadowsift.streaming.votes import VoteDecisions
 from tests.builders import TINY_FOREST
 from tests.odd_tables import odd_tables
-from tests.support import NAN, assert_matches_sql, assert_rows, session_settings
+from tests.support import NAN, assert_matches_sql, assert_rows
 
 EARLY = "ts < TIMESTAMP_NTZ '2025-02-01'"
 
