@@ -1,8 +1,9 @@
-"""The command line: run or resume a selection on numeric text files and print the selected names."""
+"""The command line: run or resume a selection on text files, or run a ready-made query."""
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from collections.abc import Sequence
 
@@ -12,56 +13,70 @@ from shadowsift.defaults import MAX_DEPTH, NUM_TREES, SEED
 from shadowsift.models.forest import ForestSize
 from shadowsift.operators.decisions import RULES
 from shadowsift.plans.from_files import HeaderError, select_from_files
+from shadowsift.plans.reports import write_report
 from shadowsift.plans.selection import Selection, resume_selection
 from shadowsift.plans.settings import Settings
+from shadowsift.queries import forests, logs, matrices, selections, shadows, statistics, streams
 
 logger = logging.getLogger(__name__)
 
 UNFINISHED = 3
 
+_QUERY_MODULES = (selections, forests, shadows, matrices, statistics, logs, streams)
+
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run a command. Returns 0 once the selection has ended and `UNFINISHED` if it was paused."""
+    """Run a command. Returns 0, or `UNFINISHED` for a selection that was paused."""
     parser = _parser()
     arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("shadowsift").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName("shadowsift").getOrCreate()
     try:
-        selection = arguments.run(spark, arguments)
+        return arguments.run(SparkSession.builder.appName("shadowsift").getOrCreate(), arguments)
     except (HeaderError, FileNotFoundError) as error:
         parser.error(str(error))
-    if not selection.finished:
-        logger.info("paused; continue with: shadowsift resume --output %s", arguments.output)
-        return UNFINISHED
-    logger.info("the tables of this run are in %s", selection.folder.path)
-    for name in selection.selected_names():
-        print(name)
-    return 0
 
 
-def _select(spark: SparkSession, arguments: argparse.Namespace) -> Selection:
-    settings = Settings.for_rule(arguments.rule, seed=arguments.seed, size=ForestSize(arguments.trees, arguments.depth))
-    return select_from_files(
+def _select(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    selection = select_from_files(
         spark,
         arguments.data,
         arguments.header,
-        settings,
+        Settings.for_rule(arguments.rule, seed=arguments.seed, size=ForestSize(arguments.trees, arguments.depth)),
         skip=int(arguments.timestamped),
         output=arguments.output,
         max_trials=arguments.max_trials,
     )
+    return _print_names(selection)
 
 
-def _resume(spark: SparkSession, arguments: argparse.Namespace) -> Selection:
-    return resume_selection(spark, arguments.output, arguments.max_trials)
+def _resume(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    return _print_names(resume_selection(spark, arguments.output, arguments.max_trials))
+
+
+def _print_names(selection: Selection) -> int:
+    logger.info("the tables of this run are in %s", selection.folder.path)
+    if not selection.finished:
+        logger.info("paused; the resume command continues it")
+        return UNFINISHED
+    for name in selection.selected_names():
+        print(name)
+    return 0
+
+
+def _query(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    writes_tables = "output" in inspect.signature(arguments.query).parameters
+    options = {"output": f"{arguments.output}/details"} if writes_tables else {}
+    result = arguments.query(spark, arguments.tables, **options)
+    write_report({"result": result}, arguments.output)["result"].show()
+    return 0
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shadowsift", description="Find the columns that predict a label.")
     commands = parser.add_subparsers(required=True)
 
-    select = commands.add_parser("select", help="start a selection")
+    select = commands.add_parser("select", help="start a selection on text files and print the selected names")
     select.set_defaults(run=_select)
     select.add_argument("--data", required=True, help="headerless comma-separated files, label last")
     select.add_argument("--header", required=True, help="file whose last line names the columns")
@@ -77,4 +92,18 @@ def _parser() -> argparse.ArgumentParser:
     for command in (select, resume):
         command.add_argument("--output", required=True, help="folder for the tables and state of runs")
         command.add_argument("--max-trials", type=int, help="pause after fitting this many trials")
+
+    _add_queries(commands.add_parser("query", help="run a ready-made job on the plant tables"))
     return parser
+
+
+def _add_queries(parser: argparse.ArgumentParser) -> None:
+    """A subcommand for each public function of the query modules, described by its docstring."""
+    commands = parser.add_subparsers(required=True, metavar="NAME")
+    for module in _QUERY_MODULES:
+        for name, query in inspect.getmembers(module, inspect.isfunction):
+            if query.__module__ == module.__name__ and not name.startswith("_"):
+                command = commands.add_parser(name, help=query.__doc__.replace("%", "%%"), description=query.__doc__)
+                command.set_defaults(run=_query, query=query)
+                command.add_argument("--tables", required=True, help="folder that holds the plant tables")
+                command.add_argument("--output", required=True, help="folder for the result and the job's own tables")

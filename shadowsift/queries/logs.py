@@ -126,15 +126,17 @@ def plan_run_restarts(spark: SparkSession, sf_dir: str) -> DataFrame:
     return audit.plan_restarts(_log(spark, sf_dir), _runs(spark, sf_dir))
 
 
-def replay_selection(spark: SparkSession, sf_dir: str) -> DataFrame:
+def replay_selection(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """What each logged run would have selected under the stricter vote ratio 0.9."""
-    return replay.replay_selection(_log(spark, sf_dir), STRICT_RATIO)
+    return replay.replay_selection(_log(spark, sf_dir), STRICT_RATIO, output)
 
 
-def write_selection_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+def write_selection_report(
+    spark: SparkSession, sf_dir: str, output: str | None = None, file_format: str = "parquet"
+) -> DataFrame:
     """Write the report tables of all known runs and count what they hold per run."""
     runs = _runs(spark, sf_dir)
-    return reports.count_report(reports.write_selection_report(_log(spark, sf_dir), runs), runs)
+    return reports.count_report(reports.write_selection_report(_log(spark, sf_dir), runs, output, file_format), runs)
 
 
 def _log(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ def read_header_names(spark: SparkSession, sf_dir: str) -> DataFrame:
     return dataset_names(spark, sf_dir)
 
 
-def quarantine_matrix_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+def quarantine_matrix_lines(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the lines that a selection cannot use, and list each with its place and fault."""
 
     def rejected(dataset: str, width: int) -> DataFrame:
@@ -43,22 +43,22 @@ def quarantine_matrix_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
         return parse_lines(lines, width).rejected.withColumn("dataset", F.lit(dataset))
 
     faulty = rejected("train", len(TRAIN_LINE_FIELDS)).unionByName(rejected("timed", len(TIMED_LINE_FIELDS)))
-    quarantine = write_report({"quarantine": faulty})["quarantine"]
+    quarantine = write_report({"quarantine": faulty}, output)["quarantine"]
     return quarantine.select("dataset", "file_name", "line_no", "n_fields", "reason", "field_no")
 
 
-def validate_observations(spark: SparkSession, sf_dir: str) -> DataFrame:
+def validate_observations(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Sort observations into usable and quarantined ones, and count each column's faults."""
-    profile = validate_table(read_table(spark, sf_dir, "observations"), "obs_id", MEASURES)
+    profile = validate_table(read_table(spark, sf_dir, "observations"), "obs_id", MEASURES, output)
     return profile.select(
         "feature", "n_null", "n_nan", "n_infinite", "n_only_fault", "is_constant", "n_rows", "n_repeats", "n_usable"
     )
 
 
-def export_selected_matrix(spark: SparkSession, sf_dir: str) -> DataFrame:
+def export_selected_matrix(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Export three predictors with key and label as text files and a header, and read them back."""
     table = keep_features(read_table(spark, sf_dir, "observations"), EXPORTED_PREDICTORS, keep=["obs_id", "label"])
-    export = export_matrix(table.where(is_usable([*EXPORTED_PREDICTORS, "label"])).dropDuplicates(["obs_id"]))
+    export = export_matrix(table.where(is_usable([*EXPORTED_PREDICTORS, "label"])).dropDuplicates(["obs_id"]), output)
     return read_numeric_csv(spark, export.data_path, read_header_list(spark, export.header_path), key="obs_id")
 
 
@@ -90,7 +90,7 @@ def column_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
     return catalog.column_catalog(read_table(spark, sf_dir, "spectra"), "vals", header)
 
 
-def assemble_features(spark: SparkSession, sf_dir: str) -> DataFrame:
+def assemble_features(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Write the usable observations with a feature vector, and show that vector as an array."""
-    training = write_training_table(read_table(spark, sf_dir, "observations"), "obs_id", "label", PREDICTORS)
+    training = write_training_table(read_table(spark, sf_dir, "observations"), "obs_id", "label", PREDICTORS, output)
     return training.withColumn("features", vector_to_array("features"))

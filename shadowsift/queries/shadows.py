@@ -42,8 +42,8 @@ def check_shadows(spark: SparkSession, sf_dir: str) -> DataFrame:
     return studies.check_shadows(observation_rows(spark, sf_dir), QUICK_VOTE)
 
 
-def train_test_split(spark: SparkSession, sf_dir: str) -> DataFrame:
+def train_test_split(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Write about 70% of the observations for training and the rest for testing; list the sides."""
-    train, test = write_split(read_table(spark, sf_dir, "observations"), "obs_id")
+    train, test = write_split(read_table(spark, sf_dir, "observations"), "obs_id", output=output)
     sides = train.withColumn("side", F.lit("train")).unionByName(test.withColumn("side", F.lit("test")))
     return sides.select("obs_id", "unit_id", "side")

@@ -1,13 +1,14 @@
-"""The streaming jobs, each run over all that its plant table holds so far."""
+"""The streaming jobs, each run over all that its plant table holds so far.
+
+Called again with the same `output`, a job takes up where it stopped and reads only new files.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shadowsift.models.forest import QUICK_FOREST, fit_forest
-from shadowsift.sources.journal import publish
-from shadowsift.sources.local import empty_table
+from shadowsift.models.forest import QUICK_FOREST
 from shadowsift.sources.plant_tables import (
     CELL_COLUMNS,
     MEASURES,
@@ -19,7 +20,7 @@ from shadowsift.sources.plant_tables import (
 )
 from shadowsift.streaming.ingest import LineIngestion, RowAssembly
 from shadowsift.streaming.job import StreamJob
-from shadowsift.streaming.monitoring import PREDICTIONS_SCHEMA, DailyMoments, ObservationScoring, ZScoreAlerts
+from shadowsift.streaming.monitoring import DailyMoments, ObservationScoring, ZScoreAlerts
 from shadowsift.streaming.votes import VoteDecisions
 
 ALERTS_START = "2025-02-01"
@@ -28,43 +29,41 @@ SCORING_START = "2025-03-01"
 _BYTES_PER_STATE_PARTITION = 8 << 30
 
 
-def stream_ingest_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_ingest_lines(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Load timestamped lines into a typed table and a quarantine, with counts per file."""
-    return _catch_up(LineIngestion(spark, TIMED_LINE_FIELDS, skip=1), sf_dir, "timed_lines")
+    return _catch_up(LineIngestion(spark, TIMED_LINE_FIELDS, skip=1, output=output), sf_dir, "timed_lines")
 
 
-def stream_cells_to_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_cells_to_rows(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The complete, finite training rows after all cells and corrections have streamed in."""
-    return _catch_up(RowAssembly(spark, CELL_COLUMNS), sf_dir, "cells")
+    return _catch_up(RowAssembly(spark, CELL_COLUMNS, output), sf_dir, "cells")
 
 
-def stream_column_moments(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_column_moments(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The daily mean and spread of every column, unaffected by late and repeated observations."""
-    moments = _catch_up(DailyMoments(spark, MEASURES), sf_dir, "observations")
+    moments = _catch_up(DailyMoments(spark, MEASURES, output), sf_dir, "observations")
     return moments.select("obs_date", "feature", "n", "mean", "stddev")
 
 
-def stream_zscore_alerts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_zscore_alerts(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Readings from February on that are improbable given their unit's earlier history."""
-    job = ZScoreAlerts(spark, PREDICTORS)
+    job = ZScoreAlerts(spark, PREDICTORS, output=output)
     job.fix_baseline(read_table(spark, sf_dir, "observations").where(_before(ALERTS_START)))
     return _catch_up(job, sf_dir, "observations", ~_before(ALERTS_START))
 
 
-def stream_vote_decisions(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_vote_decisions(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The decisions of every vote round that has logged its planned trials."""
-    return _catch_up(VoteDecisions(read_table(spark, sf_dir, "selection_runs")), sf_dir, "trial_scores")
+    return _catch_up(VoteDecisions(read_table(spark, sf_dir, "selection_runs"), output=output), sf_dir, "trial_scores")
 
 
-def stream_score_observations(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_score_observations(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Observations from March on, scored by a forest that was fitted on the earlier ones."""
     history = read_table(spark, sf_dir, "observations").where(_before(SCORING_START))
-    forest = fit_forest(history, "obs_id", "label", PREDICTORS, size=QUICK_FOREST)
-    if forest is None:
-        return empty_table(spark, PREDICTIONS_SCHEMA)
-    with publish(spark, None, "forest") as folder:
-        forest.save(folder)
-    return _catch_up(ObservationScoring(spark, folder.path), sf_dir, "observations", ~_before(SCORING_START))
+    job = ObservationScoring(spark, PREDICTORS, output)
+    if not job.fix_forest(history, QUICK_FOREST):
+        return job.result()
+    return _catch_up(job, sf_dir, "observations", ~_before(SCORING_START))
 
 
 def _catch_up(job: StreamJob, sf_dir: str, table: str, condition: Column | str = "true") -> DataFrame:

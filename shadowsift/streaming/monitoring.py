@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shadowsift.defaults import ALPHA
+from shadowsift.defaults import ALPHA, SEED
 from shadowsift.functions.names import double_fields, quoted_all
 from shadowsift.functions.numeric import critical_z, finite_or_null, standard_score
-from shadowsift.models.forest import Forest, predict
+from shadowsift.models.forest import FULL_FOREST, Forest, ForestSize, fit_forest, predict
 from shadowsift.operators.joins import join_stream
 from shadowsift.operators.reshape import to_long
 from shadowsift.operators.statistics import column_moments, merge_moments, normal_p_value
@@ -21,7 +22,7 @@ from shadowsift.sources.journal import Journal
 from shadowsift.sources.local import empty_table
 from shadowsift.streaming.job import StreamJob, first_arrivals
 
-PREDICTIONS_SCHEMA = "obs_id bigint, label double, prediction double"
+_PREDICTIONS_SCHEMA = "obs_id bigint, label double, prediction double"
 _MOMENTS_SCHEMA = (
     "obs_date date, feature string, n bigint, mean double, variance double, stddev double, "
     "lowest double, highest double"
@@ -95,24 +96,46 @@ class ZScoreAlerts(StreamJob):
 class ObservationScoring(StreamJob):
     """Appends the prediction of a saved forest for each observation, or quarantines it."""
 
-    def __init__(self, spark: SparkSession, forest_path: str, output: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, predictors: Sequence[str], output: str | None = None) -> None:
         super().__init__(spark, output)
-        self._forest = Forest.load(Folder(spark, forest_path))
+        self._predictors = predictors
+        self._forests = Journal(self.folder / "forest")
+
+    def fix_forest(self, history: DataFrame, size: ForestSize = FULL_FOREST, seed: int = SEED) -> bool:
+        """Fit and save a forest on `history`, unless this job has its forest already.
+
+        Returns whether it has one now, which takes at least one usable row.
+        """
+        if self._forests.entries():
+            return True
+        forest = fit_forest(history, "obs_id", "label", self._predictors, size=size, seed=seed)
+        if forest:
+            with self._forests.append("forest") as entry:
+                forest.save(entry)
+        return forest is not None
+
+    @cached_property
+    def forest(self) -> Forest:
+        """The saved forest, loaded once for all batches."""
+        saved = self._forests.entries()
+        if not saved:
+            raise RuntimeError("call fix_forest before starting the stream")
+        return Forest.load(saved[0])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return first_arrivals(stream.select("obs_id", *quoted_all(self._forest.predictors), "label"), ["obs_id"])
+        return first_arrivals(stream.select("obs_id", *quoted_all(self.forest.predictors), "label"), ["obs_id"])
 
     def store(self, batch: DataFrame, batch_no: int, entry: Folder) -> None:
         with cached(batch):
-            usable, quarantined = check_rows(batch, self._forest.predictors)
-            entry.write("predictions", predict(self._forest, usable).select("obs_id", "label", "prediction"))
+            usable, quarantined = check_rows(batch, self.forest.predictors)
+            entry.write("predictions", predict(self.forest, usable).select("obs_id", "label", "prediction"))
             entry.write("quarantine", quarantined)
 
     def quarantine(self) -> DataFrame:
         """The observations with a predictor that is not finite, and their `faulty_columns`."""
-        schema = f"obs_id bigint, {double_fields([*self._forest.predictors, 'label'])}, faulty_columns array<string>"
+        schema = f"obs_id bigint, {double_fields(self._predictors)}, label double, faulty_columns array<string>"
         return self.journal.read("quarantine", schema)
 
     def result(self) -> DataFrame:
         """`obs_id`, `label` and `prediction`."""
-        return self.journal.read("predictions", PREDICTIONS_SCHEMA)
+        return self.journal.read("predictions", _PREDICTIONS_SCHEMA)

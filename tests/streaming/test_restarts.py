@@ -120,11 +120,15 @@ def test_vote_decisions(spark, odd_folder, output, run_with_crashes):
     assert_matches_sql(job.result(), streams_sql.DUE_VOTE_DECISIONS, odd_folder)
 
 
-def test_scoring(spark, odd_folder, tmp_path, output, run_with_crashes):
-    observations, saved = distinct_observations(spark, odd_folder), Folder(spark, str(tmp_path / "forest"))
+def test_scoring(spark, odd_folder, output, run_with_crashes):
+    def new_job():
+        return ObservationScoring(spark, PREDICTORS, output)
+
+    observations = distinct_observations(spark, odd_folder)
+    assert new_job().fix_forest(observations, TINY_FOREST)
+    assert new_job().fix_forest(observations, TINY_FOREST, seed=1)
+    job = run_with_crashes(new_job, "observations")
     forest = fit_forest(observations, "obs_id", "label", PREDICTORS, size=TINY_FOREST)
-    forest.save(saved)
-    job = run_with_crashes(lambda: ObservationScoring(spark, saved.path, output), "observations")
     usable, quarantined = check_rows(observations.select("obs_id", *MEASURES), PREDICTORS)
     assert_rows(job.result(), predict(forest, usable).select("obs_id", "label", "prediction"))
     assert_rows(job.quarantine(), quarantined)
