@@ -84,16 +84,14 @@ def permute_columns(
     return unpack_array(shadowed, "shadows", columns).select(quoted_all(df.columns))
 
 
-def shadow_pool(
-    df: DataFrame, key: str, width: int, n_rows: int, partitions: int, *, seed: int, trial: int
-) -> DataFrame:
+def shadow_pool(df: DataFrame, key: str, width: int, n_rows: int, partitions: int, salt: str) -> DataFrame:
     """`add_shadows` for a table of `n_rows`, laid out for `redraw_shadows`. Persist the result.
 
-    It has exactly `partitions` partitions, each a series of whole blocks in an order that the data
-    alone determines.
+    It has exactly `partitions` partitions, each a series of whole blocks in an order that only the
+    data and the `salt` determine.
     """
     blocks_per_partition = max(math.ceil(n_rows / _block_rows(width) / partitions), 1)
-    return _permute_table(df, key, f"{seed}/{trial}", blocks_per_partition * partitions, partitions)
+    return _permute_table(df, key, salt, blocks_per_partition * partitions, partitions)
 
 
 def redraw_shadows(pool: DataFrame, trial: int) -> DataFrame:
@@ -116,9 +114,10 @@ def _block_rows(width: int) -> int:
 
 
 def _permute_table(df: DataFrame, key: str, salt: str, n_blocks: int, partitions: int | None = None) -> DataFrame:
-    blocks = F.lit(max(n_blocks, 1))
-    mixed = _permute_blocks(df, key, "predictors", salt, blocks, partitions=partitions)
-    return _permute_blocks(mixed, key, "shadows", salt, blocks, partitions=partitions) if n_blocks > 1 else mixed
+    if n_blocks <= 1:
+        return _permute_blocks(df, key, "predictors", salt, F.lit(1), partitions=partitions)
+    mixed = _permute_blocks(df, key, "predictors", salt, F.lit(n_blocks))
+    return _permute_blocks(mixed, key, "shadows", salt, F.lit(n_blocks), partitions=partitions)
 
 
 def _permute_groups(df: DataFrame, key: str, salt: str, block_rows: int, by: Sequence[str]) -> DataFrame:

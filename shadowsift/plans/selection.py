@@ -152,12 +152,13 @@ class Selection:
 
     def _decide(self, round_: Round) -> tuple[list[int], bool]:
         """Judge and store a round. Returns the predictors that stay and whether it converged."""
-        log = self._trials.read_round(round_)
+        # A round's log has two rows per trial and predictor, so one partition spares all shuffles.
+        log = self._trials.read_round(round_).coalesce(1)
         hits = shadow_hits(log, _ROUND).to(StructType.fromDDL(_HITS_SCHEMA))
         decisions = with_feature(self.settings.decide(hit_counts(log, _ROUND)), self.predictors)
         with self._rounds.append(f"round-{round_.round_no}") as entry:
             _, decisions = entry.write_all({"hits": hits, "decisions": decisions})
-            summary = round_summary(decisions, _ROUND)
+            summary = round_summary(decisions.coalesce(1), _ROUND)
             survivors, totals, _ = run_concurrently(
                 entry.spark,
                 [surviving_features(decisions).collect, summary.first, partial(entry.write, "summary", summary)],

@@ -54,10 +54,8 @@ class Round:
     def __init__(self, matrix: TrainingMatrix, settings: Settings, round_no: int, active: Sequence[int]) -> None:
         self.matrix, self.settings, self.round_no, self.active = matrix, settings, round_no, active
         self._partitions = matrix.partitions(len(active), MIN_PARTITION_CELLS)
-        rows = matrix.packed(active)
-        self._pool = shadow_pool(
-            rows, ROW_KEY, len(active), matrix.n_rows, self._partitions, seed=settings.seed, trial=round_no
-        )
+        rows, salt = matrix.packed(active), f"{settings.seed}/{round_no}"
+        self._pool = shadow_pool(rows, ROW_KEY, len(active), matrix.n_rows, self._partitions, salt)
 
     @property
     def concurrent_trials(self) -> int:
@@ -78,27 +76,31 @@ class Round:
 
     def fit(self, trial_no: int) -> TrialResult:
         """Run one trial. Its result depends only on the rows, the settings and its number."""
-        settings, n_slots = self.settings, 2 * len(self.active)
-        generator = random.Random(f"{settings.seed}/{self.round_no}/{trial_no}")
-        regressor = settings.size.regressor(generator.getrandbits(62))
+        generator = random.Random(f"{self.settings.seed}/{self.round_no}/{trial_no}")
+        regressor = self.settings.size.regressor(seed=generator.getrandbits(62))
         # Spark ML gives tied splits to the first slots of the vector, which inflates their
-        # importance in deep trees. So each trial starts the vector at another column.
-        first = generator.randrange(n_slots)
-        slots = F.slice(F.concat("predictors", "shadows", "predictors", "shadows"), first + 1, n_slots)
+        # importance in deep trees. So each trial rotates the columns by another amount.
+        n_slots = 2 * len(self.active)
+        rotation = generator.randrange(n_slots)
+        slots = F.slice(F.concat("predictors", "shadows", "predictors", "shadows"), rotation + 1, n_slots)
         examples = self.shadowed(trial_no).select(ROW_KEY, array_to_vector(slots).alias("features"), "label")
-
-        n_test, rmse = 0, None
         with cached(examples):
-            if settings.train_share is None:
-                model = regressor.fit(examples)
-            else:
-                train, test = train_test_split(examples, ROW_KEY, settings.train_share, settings.split_seed(trial_no))
-                model = regressor.fit(train)
-                error = regression_rmse(model.transform(test)).first()
-                n_test, rmse = error.n_rows, error.rmse * self.matrix.labels.unit
-        real, shadow = np.split(np.roll(model.featureImportances.toArray(), first), 2)
+            train, test = self._split(examples, trial_no)
+            model = regressor.fit(train)
+            n_test, rmse = (0, None) if test is None else self._error(model.transform(test))
+        real, shadow = np.split(np.roll(model.featureImportances.toArray(), rotation), 2)
         return TrialResult(real, shadow, n_test, rmse)
 
+    def _split(self, examples: DataFrame, trial_no: int) -> tuple[DataFrame, DataFrame | None]:
+        if self.settings.train_share is None:
+            return examples, None
+        return train_test_split(examples, ROW_KEY, self.settings.train_share, self.settings.split_seed(trial_no))
+
+    def _error(self, scored: DataFrame) -> tuple[int, float]:
+        """The number of held-out rows and their RMSE on the label's own scale."""
+        error = regression_rmse(scored).first()
+        return error.n_rows, error.rmse * self.matrix.labels.unit
+
 
 class TrialLog:
     """The stored importances of finished trials. A trial is either there in full or not at all."""

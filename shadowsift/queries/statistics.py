@@ -18,7 +18,7 @@ def column_moments(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def column_moments_by_unit(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The same moments within each unit. Observations without a unit form one group."""
+    """The moments of each column within each unit. Observations without a unit form one group."""
     moments = statistics.column_moments(distinct_observations(spark, sf_dir), MEASURES, by=["unit_id"])
     return moments.drop("lowest", "highest")
 

@@ -93,7 +93,7 @@ def test_redraws_are_fresh_repeatable_and_need_no_shuffle(spark, monkeypatch):
     def shadows(df):
         return np.stack(by_id(df)["shadows"]).T
 
-    with cached(shadow_pool(packed(spark), "id", width=3, n_rows=N_ROWS, partitions=2, seed=1, trial=1)) as pool:
+    with cached(shadow_pool(packed(spark), "id", width=3, n_rows=N_ROWS, partitions=2, salt="s")) as pool:
         first, second = shadows(redraw_shadows(pool, 1)), shadows(redraw_shadows(pool, 2))
         assert_independent_permutations(np.arange(N_ROWS), *first, *second)
         with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 77}):
