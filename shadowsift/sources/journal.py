@@ -59,7 +59,7 @@ class Journal:
         return read_across(entries, name) if entries else empty_table(self.folder.spark, schema)
 
     def _committed(self) -> list[str]:
-        return (self.folder / _MARKERS).names()
+        return [name for name in (self.folder / _MARKERS).names() if not name.startswith(".")]
 
 
 def output_folder(spark: SparkSession, output: str | None, job: str) -> Folder:

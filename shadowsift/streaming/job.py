@@ -31,6 +31,7 @@ class StreamJob(ABC):
 
     Spark repeats a batch that was under way at a stop. If its entry was committed it is skipped,
     and otherwise written anew, so starting a job on the same `output` loses and doubles nothing.
+    Batch numbers tie the checkpoint to the entries: to start afresh, use a new `output`.
     """
 
     def __init__(self, spark: SparkSession, output: str | None = None) -> None:

@@ -18,7 +18,7 @@ def write_files(folder, parts, header=HEADER):
 
 
 def test_the_command_line_pauses_resumes_and_prints_the_selected_names(spark, tmp_path, output, capsys):
-    # The last two lines are corrupted on purpose.
+    # The last two lines are corrupt ones, made up for the test.
     data, header = write_files(tmp_path, [LINES[:100], [*LINES[100:], "noon,1,2,3,4,5", "1,2"]])
     options = ["--timestamped", "--rule", "proportion", "--trees", "8", "--depth", "4", "--max-trials", "1"]
     assert main(["select", "--data", data, "--header", header, "--output", output, *options]) == UNFINISHED

@@ -5,7 +5,9 @@ import pytest
 
 from shadowsift.queries import forests, streams
 from shadowsift.sources.plant_tables import PREDICTORS
+from tests.odd_tables import odd_tables
 from tests.relevance import STRONG_SHARE, assert_sound_selection, explained_shares
+from tests.support import assert_rows
 
 
 def relative_rmse(rows):
@@ -77,3 +79,11 @@ def test_a_round_of_held_out_trials(spark, plant_folder, usable):
 )
 def test_empty_tables_give_no_rows(spark, empty_folder, query):
     assert query(spark, empty_folder).collect() == []
+
+
+def test_odd_rows_are_either_predicted_once_or_left_out(spark, odd_folder):
+    finite = {row[0]: np.isfinite(np.array(row[4:], dtype=float)) for row in odd_tables()["observations"]}
+    held_out = forests.predict_holdout(spark, odd_folder)
+    assert_rows(held_out.select("obs_id"), [(obs_id,) for obs_id, flags in finite.items() if flags.all()])
+    scored = forests.score_unlabelled_rows(spark, odd_folder).selectExpr("obs_id", "prediction IS NOT NULL")
+    assert_rows(scored, [(obs_id, all(flags[:-1])) for obs_id, flags in finite.items() if not flags[-1]])

@@ -32,6 +32,7 @@ def test_a_failed_rerun_leaves_the_last_result_and_other_files_alone(spark, outp
     with publish(spark, output, "job") as folder:
         folder.write("rows", spark.range(1))
     Path(output, "notes.txt").write_text("mine")
+    Path(output, "_committed", ".hidden").touch()
     with pytest.raises(InterruptedError), publish(spark, output, "job") as folder:
         folder.write("rows", spark.range(2))
         raise InterruptedError

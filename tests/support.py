@@ -44,7 +44,8 @@ def final_plan(df: DataFrame) -> str:
     df.collect()
     with redirect_stdout(io.StringIO()) as text:
         df.explain()
-    return re.sub(r"#\d+L?", "", text.getvalue().split("\n+- == Initial Plan ==")[0])
+    initial_plans = r"\n( *)\+- == Initial Plan ==(\n\1 .*)*"
+    return re.sub(r"#\d+L?", "", re.sub(initial_plans, "", text.getvalue()))
 
 
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
