@@ -98,6 +98,20 @@ def test_a_correction_removes_a_row_and_only_a_newer_one_brings_it_back(spark, d
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_the_result_can_be_read_while_the_stream_runs(spark, deliver):
+    job, schema = DailyMoments(spark, ["x"]), "obs_id bigint, ts string, x double"
+    query = job.start(deliver([(1, "2025-01-01", 1.0)], schema), state_partitions=1, processingTime="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert_rows(job.result().select("n", "mean"), [(1, 1.0)])
+        deliver([(1, "2025-01-01", 1.0), (2, "2025-01-01", 3.0)], schema)
+        query.processAllAvailable()
+        assert_rows(job.result().select("n", "mean"), [(2, 2.0)])
+    finally:
+        query.stop()
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "2"
+
+
 def test_daily_moments(spark, odd_folder, output, run_with_crashes):
     job = run_with_crashes(lambda: DailyMoments(spark, MEASURES, output), "observations")
     assert_matches_sql(job.result().drop("variance", "lowest", "highest"), streams_sql.DAILY_MOMENTS, odd_folder)
