@@ -133,7 +133,7 @@ def _window_anchors(data: np.ndarray, window: int, gram: int) -> np.ndarray:
     for start in range(0, len(data) - window + 1, _CACHED_BYTES):
         hashes = mix(eight_grams(data[start : start + _CACHED_BYTES + window - 1])[:-7])
         hashes = _slide(hashes, 8, gram, lambda left, right: (left * _GRAM_FACTOR) ^ right)
-        smallest = _slide(hashes, gram, window, np.minimum)
+        smallest = _slide(hashes, 1, window - gram + 1, np.minimum)
         anchors[start : start + len(smallest)] = smallest
     return anchors.view(np.int64)
 
