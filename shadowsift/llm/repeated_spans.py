@@ -47,6 +47,7 @@ _RUN_BASE = 256
 _MAX_RUN = _RUN_BASE - 1
 _CACHED_BYTES = 1 << 16
 _GRAM_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_ANCHORS = "anchor long, uses long, doc_id long, run long"
 _SEGMENTS = "anchor long, segment binary, doc_id long, start long"
 
 
@@ -67,8 +68,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, max_segments: int = 51
     gram, *longer_grams = sorted({max(8, min_bytes // 3), max(8, 4 * min_bytes // 5), min_bytes})
     texts = texts_of(docs).where("doc_id IS NOT NULL")
 
-    anchors = map_slabs(texts, partial(_anchor_runs, window=min_bytes, gram=gram), "anchor long, doc_id long, run long")
-    uses = anchors.groupBy("anchor").agg(F.count("*").alias("uses"), F.min("doc_id").alias("doc_id"), F.min("run").alias("run"))
+    anchors = map_slabs(texts, partial(_anchor_runs, window=min_bytes, gram=gram), _ANCHORS).groupBy("anchor")
+    uses = anchors.agg(F.sum("uses").alias("uses"), F.min("doc_id").alias("doc_id"), F.min("run").alias("run"))
     unique = store(_runs_by_document(uses.where("uses = 1"), "unique"))
 
     with_unique = texts.join(unique, "doc_id", "left")
@@ -112,12 +113,16 @@ def bucket_pointers(data: np.ndarray, depth: int) -> np.ndarray:
 
 
 class _Runs(NamedTuple):
-    """Runs of consecutive windows: their row, first place in the flat bytes, length and anchor."""
+    """Runs of consecutive windows: their row, first place in the flat bytes, length and anchor.
+
+    `uses` exceeds 1 where the anchor comes again within the run, as in periodic text, which repeats itself.
+    """
 
     rows: np.ndarray
     places: np.ndarray
     lengths: np.ndarray
     anchors: np.ndarray
+    uses: np.ndarray
 
 
 def _slide(values: np.ndarray, covered: int, width: int, combine: Callable[..., np.ndarray]) -> np.ndarray:
@@ -128,14 +133,16 @@ def _slide(values: np.ndarray, covered: int, width: int, combine: Callable[...,
     return values
 
 
-def _window_anchors(data: np.ndarray, window: int, gram: int) -> np.ndarray:
-    anchors = np.zeros(len(data), np.uint64)
+def _window_anchors(data: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, np.ndarray]:
+    """The anchor of the window at each place, and whether the window's last q-gram is that anchor."""
+    anchors, comes_last = np.zeros(len(data), np.uint64), np.zeros(len(data), dtype=bool)
     for start in range(0, len(data) - window + 1, _CACHED_BYTES):
         hashes = mix(eight_grams(data[start : start + _CACHED_BYTES + window - 1])[:-7])
         hashes = _slide(hashes, 8, gram, lambda left, right: (left * _GRAM_FACTOR) ^ right)
         smallest = _slide(hashes, 1, window - gram + 1, np.minimum)
         anchors[start : start + len(smallest)] = smallest
-    return anchors.view(np.int64)
+        comes_last[start : start + len(smallest)] = hashes[window - gram :] == smallest
+    return anchors.view(np.int64), comes_last
 
 
 def _window_counts(offsets: np.ndarray, window: int) -> np.ndarray:
@@ -144,7 +151,7 @@ def _window_counts(offsets: np.ndarray, window: int) -> np.ndarray:
 
 def _find_runs(data: np.ndarray, offsets: np.ndarray, window: int, gram: int) -> _Runs:
     """Cut the windows of each row into runs of one anchor and bounded length."""
-    anchors = _window_anchors(data, window, gram)
+    anchors, comes_last = _window_anchors(data, window, gram)
     opens = np.append(starts_run(anchors), True)
     opens[offsets] = True
     bounds = np.flatnonzero(opens)
@@ -152,8 +159,9 @@ def _find_runs(data: np.ndarray, offsets: np.ndarray, window: int, gram: int) ->
     lengths = (np.minimum(bounds[1:], offsets[rows + 1] - window + 1) - bounds[:-1]).clip(min=0)
     n_pieces = -(-lengths // _MAX_RUN)
     run, skipped = row_numbers(offsets_of(n_pieces)), _MAX_RUN * ranges(np.zeros_like(n_pieces), n_pieces)
-    places = bounds[run] + skipped
-    return _Runs(rows[run], places, np.minimum(lengths[run] - skipped, _MAX_RUN), anchors[places])
+    places, lengths = bounds[run] + skipped, np.minimum(lengths[run] - skipped, _MAX_RUN)
+    before, after = np.searchsorted(np.flatnonzero(comes_last), [places + 1, places + lengths])
+    return _Runs(rows[run], places, lengths, anchors[places], 1 + after - before)
 
 
 def _segment_bytes(data: np.ndarray, runs: _Runs, window: int) -> pa.Array:
@@ -189,7 +197,8 @@ def _merge_copies(segments: DataFrame) -> DataFrame:
 def _anchor_runs(docs: pa.RecordBatch, window: int, gram: int) -> Columns:
     data, offsets = bytes_of(docs["text"])
     runs = _find_runs(data, offsets, window, gram)
-    return runs.anchors, docs["doc_id"].take(runs.rows), (runs.places - offsets[runs.rows]) * _RUN_BASE + runs.lengths
+    packed = (runs.places - offsets[runs.rows]) * _RUN_BASE + runs.lengths
+    return runs.anchors, runs.uses, docs["doc_id"].take(runs.rows), packed
 
 
 def _shared_segments(docs: pa.RecordBatch, window: int, gram: int) -> Columns:

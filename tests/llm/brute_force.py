@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import html
 import math
 import re
 from collections import Counter
@@ -10,7 +11,7 @@ from itertools import combinations
 
 import numpy as np
 
-ASSIGNMENT = re.compile(r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
+ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 SECRET_KINDS = [("assign", ASSIGNMENT, 2, 8), ("access", r"AKIA[A-Z0-9]+", 0, 16), ("hex", r"[0-9a-f]+", 0, 32)]
 
 
@@ -39,14 +40,16 @@ def vector_groups(rows: list[tuple], min_cosine: float) -> list[tuple]:
         if units[one][0] == units[other][0] and units[one][1] @ units[other][1] >= min_cosine
     ]
     degrees = Counter(node for link in links for node in link)
-    return [(node, degrees[node], root, node == root) for node, root in components((row[0] for row in rows), links).items()]
+    roots = components((row[0] for row in rows), links)
+    return [(node, degrees[node], root, node == root) for node, root in roots.items()]
 
 
 def document_groups(texts: Mapping[int, str | None], shingle_words: int) -> list[tuple]:
     sets = {}
     for doc_id, text in texts.items():
         words = words_of(text)
-        sets[doc_id] = {tuple(words[at : at + shingle_words]) for at in range(max(len(words) - shingle_words + 1, bool(words)))}
+        n_shingles = max(len(words) - shingle_words + 1, bool(words))
+        sets[doc_id] = {tuple(words[at : at + shingle_words]) for at in range(n_shingles)}
 
     def similar(one: set, other: set) -> bool:
         shared = len(one & other)
@@ -76,7 +79,8 @@ def unigram_scores(training: Iterable[str | None], rows: Iterable[tuple]) -> lis
     scored = []
     for doc_id, text in rows:
         seen = [counts[token] for token in [*words_of(text), None]]
-        scored.append((doc_id, len(seen), sum(map(bool, seen)), sum(math.log10((count + 0.5) / total) for count in seen)))
+        score = sum(math.log10((count + 0.5) / total) for count in seen)
+        scored.append((doc_id, len(seen), sum(map(bool, seen)), score))
     return scored
 
 
@@ -98,3 +102,10 @@ def alignment_score(pattern: list, window: list) -> int:
             row.append(max(0, above[column] + (2 if word == other else -1), above[column + 1] - 1, row[-1] - 1))
         best, above = max(best, *row), row
     return best
+
+
+def article_text(markup: str) -> str:
+    """The text of a page whose main text is exactly its one article element."""
+    blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", markup, re.DOTALL)[1])
+    texts = [" ".join(html.unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks]
+    return "\n".join(filter(None, texts))
