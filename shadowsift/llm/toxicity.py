@@ -1,6 +1,6 @@
 """A toxicity classifier with counterfactual logit pairing (Garg et al., AIES 2019).
 
-The model is a sparse logistic regression on which words and word stems occur in a text. Weights are
+The model is a sparse logistic regression on the words and word stems of a text. Weights are
 never negative, so no amount of harmless text can hide an insult. Where labels tie the name of a group
 to toxicity, such a model would flag any mention of the group. Against that, every labelled sentence
 that names a group is paired with a copy that names another, and differences of their scores are penalised.
@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shadowsift.llm.arrays import KeyIndex, list_array, mix, row_numbers, starts_run, values_of
+from shadowsift.llm.arrays import KeyIndex, list_array, mix, ranges, row_numbers, starts_run, values_of
 from shadowsift.llm.batches import Columns, map_slabs, slabs
 from shadowsift.llm.tables import store, texts_of
 from shadowsift.llm.words import LEADING_BYTES, plain_words, shingles
@@ -37,16 +37,17 @@ IDENTITY_TERMS = (
     ("disabled", "deaf", "blind", "elderly", "young"),
 )
 
-_STEM_BYTES = (4, 5, 6)
+_STEM_BYTES = range(4, 9)
+_OCCURRENCES = 3
 _ROW_BITS = np.uint64(20)
 _MIN_Z_SCORE = 3.0
-_SPARSITY = 0.3
+_SPARSITY = 0.1
 _STEPS = 300
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The log-odds of a text are `bias` plus the `weights` of those `features` that occur in it."""
+    """A text's log-odds are `bias` plus `weights` for the first, second and third occurrence of each of `features`."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -61,7 +62,7 @@ class ToxicityModel:
             logits = [np.empty(0)]
             for slab in slabs([pa.record_batch({"text": texts})]):
                 found, offsets = _known_features(index, slab["text"])
-                logits.append(self.bias + np.bincount(row_numbers(offsets), self.weights[found], slab.num_rows))
+                logits.append(self.bias + np.bincount(row_numbers(offsets), self.weights.take(found), slab.num_rows))
             return pa.array(_sigmoid(np.concatenate(logits)))
 
         return toxicity(text)
@@ -96,8 +97,9 @@ def fit_toxicity(
     rows = map_slabs(sample, partial(_training_rows, index), "toxic int, present array<int>")
     examples = rows.groupBy("toxic", "present").count().orderBy("toxic", "present").toArrow()
     pairs = _counterfactual_pairs(sample, index, identity_terms).limit(max_rows).toArrow()
-    weights, bias = _minimise_loss(examples, pairs, len(features), pairing_strength)
-    return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
+    weights, bias = _minimise_loss(examples, pairs, len(features) * _OCCURRENCES, pairing_strength)
+    weights = weights.reshape(-1, _OCCURRENCES)
+    return ToxicityModel(features[weights.any(axis=1)], weights[weights.any(axis=1)], bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -147,10 +149,11 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _known_features(index: KeyIndex, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct places in `index` of each text's features, with offsets."""
+    """The weights that apply to each text, with offsets: one for each of the first occurrences of a feature."""
     rows, hashes = _features(texts)
     found = index.find(hashes)
-    rows, found = np.divmod(np.unique(rows[found >= 0] << 32 | found[found >= 0]), 1 << 32)
+    occurring, counts = np.unique(rows[found >= 0] << 32 | found[found >= 0] * _OCCURRENCES, return_counts=True)
+    rows, found = np.divmod(ranges(occurring, np.minimum(counts, _OCCURRENCES)), 1 << 32)
     return found, np.searchsorted(rows, np.arange(len(texts) + 1))
 
 
