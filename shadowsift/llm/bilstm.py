@@ -38,7 +38,9 @@ class BiLstm:
         """The gradient of the summed log loss for each of `parameters`."""
         return _Pass(self.parameters, inputs, offsets).backward(labels)
 
-    def fit(self, inputs: np.ndarray, offsets: np.ndarray, labels: np.ndarray, steps: int, rng: np.random.Generator) -> None:
+    def fit(
+        self, inputs: np.ndarray, offsets: np.ndarray, labels: np.ndarray, steps: int, rng: np.random.Generator
+    ) -> None:
         """Take `steps` AdamW steps on random batches of sequences, at a rate that falls to zero."""
         means = {name: np.zeros_like(value) for name, value in self.parameters.items()}
         squares = {name: np.zeros_like(value) for name, value in self.parameters.items()}

@@ -25,7 +25,8 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _TEXT_HOLDERS = _HEADINGS | frozenset("p ul ol li dl dt dd blockquote pre figure figcaption".split())
 # The open elements that a start tag ends. Any tag that is not inline also ends a paragraph.
-_ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
+_TERMS, _CELLS = ("dt", "dd"), ("td", "th")
+_ENDS = {"li": ("li",), "dt": _TERMS, "dd": _TERMS, "td": _CELLS, "th": _CELLS, "tr": (*_CELLS, "tr")}
 
 # Words in tag names, classes, ids and ARIA roles that say what an element is for.
 ROLE_WORDS = {
@@ -39,7 +40,6 @@ ROLE_WORDS = {
     "form": "form button fieldset search login signup subscribe newsletter",
     "comments": "comment comments commentlist reply replies respond responses discussion feedback",
     "tools": "share sharing social tags byline meta",
-    "hidden": "hidden",
 }
 _TAGS = "article main section div table td th ul ol li dl blockquote pre figure p h1 h2 h3 h4 a".split()
 BITS = {name: 1 << place for place, name in enumerate([*ROLE_WORDS, *_TAGS])}
@@ -73,6 +73,7 @@ class Element:
     block: Element | None = None
     container: Element | None = None
     in_link: bool = False
+    hidden: bool = False
     path: int = 0
     size: int = 0
     prose: int = 0
@@ -98,7 +99,7 @@ class Page:
         self._elements, self._open, self._pieces = [], Counter(), []
         self.blocks: list[Block] = []
         for text, closes, tag, attributes in _tokens(markup or ""):
-            if text:
+            if text and not self._current.hidden:
                 self._pieces.append((html.unescape(text), self._current))
             if tag == "br":
                 self._pieces.append((" ", self._current))
@@ -112,7 +113,8 @@ class Page:
     def vectors(self) -> Iterator[tuple[tuple[int, int], tuple[float, ...]]]:
         """Per block: the flags of its path and of its own block element, and measures of its text and place."""
         all_prose = self._root.prose + sum(element.prose for element in self._elements) + 1
-        marks_content = any(block.element.path & (CLUTTER | BITS["content"]) == BITS["content"] for block in self.blocks)
+        roles = {block.element.path & (CLUTTER | BITS["content"]) for block in self.blocks}
+        marks_content = BITS["content"] in roles
         before = self._root
         for block in self.blocks:
             element, container = block.element, block.element.container
@@ -141,7 +143,8 @@ class Page:
         if tag in _VOID or tag in ("html", "head", "body"):
             return
         parent = self._current
-        element = Element(tag, _own_bits(tag, attributes), parent, in_link=parent.in_link or tag == "a")
+        bits, hidden = _describe(tag, attributes)
+        element = Element(tag, bits, parent, in_link=parent.in_link or tag == "a", hidden=parent.hidden or hidden)
         element.block = parent.block if tag in _INLINE else element
         element.container = parent.container if tag in _INLINE or tag in _TEXT_HOLDERS else element
         self._elements.append(element)
@@ -212,13 +215,14 @@ def _tokens(markup: str) -> Iterator[tuple[str, bool, str, str]]:
     yield markup[place:], False, "", ""
 
 
-def _own_bits(tag: str, attributes: str) -> int:
-    bits = _BITS_OF_TAG.get(tag, 0) | _ROLE_OF_WORD.get(tag, 0)
+def _describe(tag: str, attributes: str) -> tuple[int, bool]:
+    """The flags of an element's tag and roles, and whether a browser would hide it."""
+    bits, hidden = _BITS_OF_TAG.get(tag, 0) | _ROLE_OF_WORD.get(tag, 0), False
     for name, value in _ATTRIBUTE.findall(attributes):
         name = name.lower()
         if name in ("class", "id", "role") and not (name == "id" and tag in _HEADINGS):
             for word in _NAME_WORD.findall(value):
                 bits |= _ROLE_OF_WORD.get(word.lower(), 0)
         elif name == "hidden" or (name == "style" and _HIDING_STYLE.search(value)):
-            bits |= BITS["hidden"]
-    return bits
+            hidden = True
+    return bits, hidden

@@ -23,12 +23,12 @@ _PHRASES = {
     "form": ("Subscribe to our newsletter", "Your email address", "Search"),
     "comments": ("3 comments", "Leave a reply", "Reply", "Posted 2 days ago"),
     "tools": ("Share this", "Print", "Filed under"),
-    "hidden": ("Loading",),
 }
 _SEMANTIC_TAGS = {"content": "article", "header": "header", "menu": "nav", "footer": "footer", "sidebar": "aside"}
+_LINK_LISTS = [("<ul>{}</ul>", "<li>{}</li>")] * 2 + [("{}", "<div>{}</div>"), ("<p>{}</p>", "{} | "), ("{}", "{} ")]
 _FALLBACK_PASSAGE = "This passage stands in for the text of a crawl that has none, so that layouts can still be made."
 # A private-use character, which marks the blocks of the main text until the page has been read.
-_MARK = ""
+_MARK = "\ue000"
 
 
 class LayoutMaker:
@@ -55,10 +55,10 @@ class LayoutMaker:
             story = f"<main>{story}</main>" if self._chance(self._tagged) else self._box("content", story)
         columns = [self._some(sidebar=0.2), story, self._some(sidebar=0.5, advert=0.2, form=0.2)]
         if self._chance(0.15):
-            middle = "<table><tr>" + "".join(f"<td>{column}</td>" for column in columns) + "</tr></table>"
-        else:
-            middle = self._maybe_wrapped("".join(columns))
-        return self._maybe_wrapped(top + middle + self._some(form=0.15, menu=0.15, footer=0.9, notice=0.2, hidden=0.1))
+            top, bottom = top + self._furniture("menu"), self._furniture("footer")
+            return f"<table><tr><td>{top}<tr><td>{'<td>'.join(columns)}<tr><td>{bottom}</table>"
+        bottom = self._some(form=0.15, menu=0.15, footer=0.9, notice=0.2)
+        return self._maybe_wrapped(top + self._maybe_wrapped("".join(columns)) + bottom)
 
     def _story(self) -> str:
         paragraph = self._random.choice(["<p>{}</p>"] * 6 + ["<p>{}", "<div>{}</div>", "<div><p>{}</p></div>"])
@@ -73,11 +73,13 @@ class LayoutMaker:
         if self._chance(0.1):
             return f"<div>{headline}{self._box('content', ''.join(parts))}</div>"
         story = headline + self._maybe_wrapped("".join(parts))
-        return story if self._chance(0.05) else self._box("content", story + self._some(tools=0.15, comments=0.1, footer=0.05))
+        if self._chance(0.05):
+            return story
+        return self._box("content", story + self._some(tools=0.15, comments=0.1, footer=0.05))
 
     def _story_part(self, paragraph: str) -> str:
         def several(template: str, most_words: int) -> str:
-            return "".join(template.format(_MARK + self._text(1, most_words)) for _ in range(self._random.randint(2, 4)))
+            return "".join(template.format(_MARK + self._text(1, most_words)) for _ in self._a_few(2, 4))
 
         match self._random.randrange(24):
             case 0 | 1:
@@ -93,14 +95,17 @@ class LayoutMaker:
             case 6 if self._chance(0.3):
                 return f"<dl>{several('<dd>{}</dd>', 12)}</dl>"
             case 7 | 8 if self._named:
-                role = self._random.choice(["advert", "advert", "sidebar", "form", "tools", "notice", "hidden"])
+                role = self._random.choice(["advert", "advert", "sidebar", "form", "tools", "notice"])
+                if self._chance(0.3):
+                    return f'<p class="{self._class_name(role)}">{self._phrase(role, 40)}</p>'
                 return self._box(role, self._furniture(role), named=True)
             case 9 if self._chance(0.5):
                 return self._box("sidebar", self._links("sidebar", 8))
         return paragraph.format(_MARK + self._prose())
 
     def _some(self, **chances: float) -> str:
-        return "".join(self._box(role, self._furniture(role)) for role, chance in chances.items() if self._chance(chance))
+        present = [role for role, chance in chances.items() if self._chance(chance)]
+        return "".join(self._box(role, self._furniture(role)) for role in present)
 
     def _furniture(self, role: str) -> str:
         heading = "<{0}>{1}</{0}>".format(self._random.choice(["h2", "h3", "h4", "div"]), self._phrase(role, 4))
@@ -116,7 +121,8 @@ class LayoutMaker:
                 return self._links(role, 3) * self._chance(0.5) + remark
             case "sidebar":
                 teaser = self._box("content", f"<h3><a>{self._text(3, 8)}</a></h3><p>{self._text(8, 40)}</p>")
-                return heading + self._random.choice([self._links(role, 9)] * 3 + [teaser, remark + self._links(role, 5)])
+                links = self._links(role, 9)
+                return heading + self._random.choice([links, links, links, teaser, remark + links])
             case "form":
                 return f"<form>{heading}{remark}<label>{self._phrase(role, 3)}</label><input><button>OK</button></form>"
             case "comments":
@@ -125,20 +131,24 @@ class LayoutMaker:
 
     def _comments(self) -> str:
         author = self._random.choice(["<div><a>{}</a></div>", "<b>{}</b> ", "<h4>{}</h4>", "<p>{}</p>", ""])
-        body = self._random.choice(["<p>{}</p>", "<p>{}</p>", "<div>{}</div>", "{}"] + ['<div class="content">{}</div>'] * (self._named == 1))
+        misleading = ['<div class="content">{}</div>'] * (self._named == 1)
+        body = self._random.choice(["<p>{}</p>", "<p>{}</p>", "<div>{}</div>", "{}", *misleading])
         tag = self._random.choice(["div", "div", "li"] + ["article"] * bool(self._tagged))
-        comments = [author.format(self._text(1, 4)) + body.format(self._prose()) for _ in range(self._random.randint(1, 6))]
+        comments = [author.format(self._text(1, 4)) + body.format(self._prose()) for _ in self._a_few(1, 6)]
         return "".join(f"<{tag}>{comment}</{tag}>" for comment in comments)
 
     def _links(self, role: str, most_words: int) -> str:
-        links = [f"<a>{self._phrase(role, most_words)}</a>" for _ in range(self._random.randint(1, 6))]
-        whole, each = self._random.choice([("<ul>{}</ul>", "<li>{}</li>")] * 2 + [("{}", "<div>{}</div>"), ("<p>{}</p>", "{} | "), ("{}", "{} ")])
+        links = [f"<a>{self._phrase(role, most_words)}</a>" for _ in self._a_few(1, 6)]
+        whole, each = self._random.choice(_LINK_LISTS)
         return whole.format("".join(map(each.format, links)))
 
     def _box(self, role: str, inside: str, named: bool = False) -> str:
         tag = _SEMANTIC_TAGS.get(role, self._random.choice(["div", "section"])) if self._chance(self._tagged) else "div"
-        named = named or role == "hidden" or self._chance(self._named)
-        return f'<{tag} class="{self._random.choice(ROLE_WORDS[role].split()) * named}">{inside}</{tag}>'
+        named = named or self._chance(self._named)
+        return f'<{tag} class="{self._class_name(role) * named}">{inside}</{tag}>'
+
+    def _class_name(self, role: str) -> str:
+        return self._random.choice(ROLE_WORDS[role].split())
 
     def _maybe_wrapped(self, inside: str) -> str:
         return f"<div>{inside}</div>" if self._chance(0.4) else inside
@@ -156,5 +166,8 @@ class LayoutMaker:
         start = self._random.randrange(len(self._words))
         return " ".join(self._words[start : start + self._random.randint(fewest, most)])
 
+    def _a_few(self, fewest: int, most: int) -> range:
+        return range(self._random.randint(fewest, most))
+
     def _chance(self, probability: float) -> bool:
         return self._random.random() < probability

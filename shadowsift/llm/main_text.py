@@ -25,7 +25,9 @@ _MAX_SAMPLED_BYTES = 256 << 10
 _HIDDEN_UNITS = 16
 
 
-def fit_block_labeller(pages: DataFrame, max_pages: int = 100, layouts: int = 1200, steps: int = 400, seed: int = 0) -> BiLstm:
+def fit_block_labeller(
+    pages: DataFrame, max_pages: int = 100, layouts: int = 1200, steps: int = 400, seed: int = 0
+) -> BiLstm:
     """Train a labeller for a crawl (`html`) that has no labels.
 
     The sample is at most `max_pages` pages of up to 256 KiB, chosen by a hash. Their passages are set in
@@ -57,7 +59,8 @@ def extract_main_text(pages: DataFrame, labeller: BiLstm, column: str = "text")
     @F.arrow_udf("string")
     def main_text(markup: pa.Array) -> pa.Array:
         batches = slabs([pa.record_batch({"html": markup})], "html")
-        return pa.array([text for batch in batches for text in main_texts(batch["html"].to_pylist(), labeller)], pa.string())
+        texts = [text for batch in batches for text in main_texts(batch["html"].to_pylist(), labeller)]
+        return pa.array(texts, pa.string())
 
     return pages.withColumn(column, main_text(F.make_valid_utf8("html")))
 
