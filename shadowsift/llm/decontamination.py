@@ -132,7 +132,8 @@ def _word_rates(texts: DataFrame, words: np.ndarray) -> np.ndarray:
             counts += np.bincount(index.find(plain_words(slab["text"]).hashes()) + 1, minlength=n_slots)
         yield np.flatnonzero(counts), counts[counts > 0]
 
-    sums = map_partitions(texts.select("text"), count, "slot int, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    per_task = map_partitions(texts.select("text"), count, "slot int, n long")
+    sums = per_task.groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     counts = np.bincount(sums["slot"].to_numpy(), sums["n"].to_numpy(), n_slots)
     return counts[numbers + 1] / (counts.sum() + _PRIOR_WORDS)
 
@@ -185,7 +186,8 @@ class _SeedIndex:
         length = self._passages.lengths[passage]
         slack = length // 2 + 4
         expected = offsets[doc] + (hits - gram_offsets[doc] - self._place[seeds]) // slack * slack
-        start, end = np.maximum(expected - slack, offsets[doc]), np.minimum(expected + length + 2 * slack, offsets[doc + 1])
+        start = np.maximum(expected - slack, offsets[doc])
+        end = np.minimum(expected + length + 2 * slack, offsets[doc + 1])
         return np.unique(np.column_stack([length, passage, doc, start, end]), axis=0)
 
 

@@ -100,7 +100,8 @@ class MinMaxScheme:
             others = np.flatnonzero((components[:one] != components[one]) & (sides[:one] != sides[one]))
             others = others[self._similar(sets, one, others, np.minimum(sets.sizes[one], sets.sizes[others]))]
             others = others[buckets.overlaps(one, others) > 0]
-            for component in np.unique(components[others[self._similar(sets, one, others, sets.overlaps(one, others))]]):
+            others = others[self._similar(sets, one, others, sets.overlaps(one, others))]
+            for component in np.unique(components[others]):
                 components[components == component] = components[one]
         return components
 
@@ -180,13 +181,12 @@ def _bucket_mates(sketches: DataFrame) -> DataFrame:
 
     The leader is the first bucket mate of its first bucket mate, which most of a group has in common.
     """
-    distinct = sketches.groupBy("digest", "buckets").agg(F.min("doc_id").alias("doc_id"), F.max("weight").alias("weight"))
+    weight = F.max("weight").alias("weight")
+    distinct = sketches.groupBy("digest", "buckets").agg(F.min("doc_id").alias("doc_id"), weight)
     members = distinct.select("doc_id", "weight", F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("mate"), F.count("*").alias("size"))
     shared = attach(members, buckets.where("size > 1").drop("size"), ["bucket"], "inner").groupBy("doc_id")
-    mates = store(
-        shared.agg(F.collect_set("bucket").alias("buckets"), F.max("weight").alias("weight"), F.min("mate").alias("mate"))
-    )
+    mates = store(shared.agg(F.collect_set("bucket").alias("buckets"), weight, F.min("mate").alias("mate")))
     return attach(mates, mates.selectExpr("doc_id AS mate", "mate AS leader"), ["mate"]).drop("mate")
 
 
@@ -225,8 +225,9 @@ def _remaining_tiles(members: DataFrame, block_bytes: int) -> DataFrame:
     """Tiles in which every stray meets the rest of its buckets. Strays get blocks of their own to make these few."""
     docs = members.groupBy("doc_id", "weight", "leader").agg(F.max("stray").alias("stray"))
     by = ["leader", "stray"]
-    placed = store(members.join(_count_blocks(docs, by, block_bytes).select("doc_id", _block(by).alias("block")), "doc_id"))
-    present = placed.groupBy("bucket", "block").agg(F.max("stray").alias("has_stray")).withColumnRenamed("block", "other")
+    blocks = _count_blocks(docs, by, block_bytes).select("doc_id", _block(by).alias("block"))
+    placed = store(members.join(blocks, "doc_id"))
+    present = placed.groupBy("bucket", F.col("block").alias("other")).agg(F.max("stray").alias("has_stray"))
     columns = ["doc_id", "component", "block", F.xxhash64(F.sort_array(F.array("block", "other"))).alias("tile")]
     of_strays = attach(placed.where("stray"), present, ["bucket"], "inner")
     of_the_rest = attach(placed.where("NOT stray"), present.where("has_stray"), ["bucket"], "inner")

@@ -42,8 +42,8 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode each document and decode it again: its number of tokens, and digests of the ids and of the text."""
-    encoded = encode_texts(read_spread(spark, sf_dir, "documents"), tokenizer_path(TOKENIZER, tokenizer_dir), round_trip=True)
-    return encoded.select(
+    docs = read_spread(spark, sf_dir, "documents")
+    return encode_texts(docs, tokenizer_path(TOKENIZER, tokenizer_dir), round_trip=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -74,7 +74,8 @@ class SecretLedger:
         blobs = rows.select(_blob().alias("blob"), "text").dropDuplicates(["blob"])
         seen = self.records().groupBy("blob").agg(F.flatten(F.collect_list("versions")).alias("seen"))
         needed = F.coalesce(F.array_except(self._versions, "seen"), self._versions)
-        return blobs.join(seen, "blob", "left").select("blob", "text", needed.alias("versions")).where(F.size("versions") > 0)
+        due = blobs.join(seen, "blob", "left").select("blob", "text", needed.alias("versions"))
+        return due.where(F.size("versions") > 0)
 
     def scan(self, rows: DataFrame, column: str = "findings") -> DataFrame:
         """Bring the ledger up to date with the `text` of `rows`, and add the findings to each row.
@@ -87,8 +88,8 @@ class SecretLedger:
         with self._journal.append("scan") as entry:
             entry.write("records", self._run_rules(self.unseen(rows)))
 
-        found = self.records().select("blob", F.inline("found"))
-        found = found.withColumn("rule", F.array_position(self._versions, F.col("version")).cast("int")).where("rule > 0")
+        rule_no = F.array_position(self._versions, F.col("version")).cast("int")
+        found = self.records().select("blob", F.inline("found")).withColumn("rule", rule_no).where("rule > 0")
         kinds = F.lit([rule.kind for rule in self._rules])
         findings = F.transform(
             F.sort_array(F.collect_list(F.struct("start", "rule", "end"))),
@@ -112,7 +113,8 @@ class SecretLedger:
         so_far = Window.partitionBy("blob", "match.version").orderBy("number").rowsBetween(Window.unboundedPreceding, 0)
         rows = rows.withColumn("end", F.sum(F.col("match.gap") + F.col("match.length")).over(so_far))
         finding = F.struct("match.version", (F.col("end") - F.col("match.length")).alias("start"), "end")
-        return rows.groupBy("blob", "versions").agg(F.collect_list(F.when(F.col("match.valid"), finding)).alias("found"))
+        found = F.collect_list(F.when(F.col("match.valid"), finding))
+        return rows.groupBy("blob", "versions").agg(found.alias("found"))
 
 
 def _blob() -> Column:
@@ -148,8 +150,8 @@ def _masked(text: Column, findings: Column, marker: str) -> Column:
     clean = F.filter(gaps, lambda gap, number: (gap.start < gap.end) | (number == 0) | (number == F.size(findings)))
 
     def join_gaps(characters: Column) -> Column:
-        pieces = F.transform(clean, lambda gap: F.array_join(F.slice(characters, gap.start + 1, gap.end - gap.start), ""))
-        return F.array_join(pieces, marker)
+        pieces = F.transform(clean, lambda gap: F.slice(characters, gap.start + 1, gap.end - gap.start))
+        return F.array_join(F.transform(pieces, lambda piece: F.array_join(piece, "")), marker)
 
     # Passing the characters as a lambda's argument splits the text once rather than once per gap.
     return F.transform(F.array(F.split(text, "")), join_gaps)[0]
