@@ -15,3 +15,5 @@ VOTE_RATIO = 0.8
 ZSCORE_TRIALS = 10
 TRAIN_SHARE = 0.7
 ALPHA = 0.01
+# Logged runs were judged against the z-score of that level as tables print it.
+LOGGED_CRITICAL_Z = 2.575829

@@ -7,6 +7,8 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_RESCALING_BITS = 512
+
 
 def wins_vote(hits: Column, n_trials: Column, ratio: float) -> Column:
     """`hits > ratio * (n_trials - 1)`, in decimal arithmetic so that the boundary is exact."""
@@ -26,3 +28,20 @@ def extreme_z(hits: Column, n_trials: Column) -> Column:
     misses = n_trials - hits
     size = F.sqrt(F.try_divide(F.greatest(hits, misses), F.least(hits, misses)))
     return F.when(hits >= misses, -size).otherwise(size)
+
+
+def binomial_p_value(hits: Column, n_trials: Column) -> Column:
+    """Twice the exact probability of no more heads in `n_trials` fair tosses than the rarer outcome; at most 1.
+
+    The binomial coefficients are added up one by one. Their divisor, 2 to the power `n_trials`, is
+    applied in parts along the way, so nothing overflows however many trials there are.
+    """
+
+    def add_next(so_far: Column, heads: Column) -> Column:
+        halvings = F.when(so_far.total > 2.0**_RESCALING_BITS, _RESCALING_BITS).otherwise(0)
+        term, total = (value * F.pow(0.5, halvings) for value in (so_far.term, so_far.total))
+        return F.struct(term * (n_trials - heads) / (heads + 1), total + term, so_far.owed - halvings)
+
+    start = F.struct(F.lit(1.0).alias("term"), F.lit(0.0).alias("total"), (n_trials - 1).alias("owed"))
+    heads = F.sequence(F.lit(0), F.least(hits, n_trials - hits))
+    return F.aggregate(heads, start, add_next, lambda end: F.least(end.total * F.pow(0.5, end.owed), F.lit(1.0)))

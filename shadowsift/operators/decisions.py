@@ -1,4 +1,4 @@
-"""From hit counts (`hits`, `n_trials`) to decisions ('important' or 'unimportant')."""
+"""From hit counts (`hits`, `n_trials`) to decisions, such as 'important' or 'unimportant'."""
 
 from __future__ import annotations
 
@@ -7,14 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shadowsift.defaults import ALPHA, VOTE_RATIO
+from shadowsift.defaults import ALPHA, LOGGED_CRITICAL_Z, VOTE_RATIO
 from shadowsift.functions.numeric import critical_z
-from shadowsift.functions.rules import extreme_z, proportion_z, wins_vote
+from shadowsift.functions.rules import binomial_p_value, extreme_z, proportion_z, wins_vote
 from shadowsift.operators.hits import ROUND_KEYS
 from shadowsift.operators.statistics import normal_p_value
 
 IMPORTANT = "important"
 UNIMPORTANT = "unimportant"
+TENTATIVE = "tentative"
 
 _STATISTICS = {"proportion": proportion_z, "extreme": extreme_z}
 RULES = ("vote", *_STATISTICS)
@@ -25,11 +26,11 @@ def passes_vote(ratio: float = VOTE_RATIO) -> Column:
     return wins_vote(F.col("hits"), F.col("n_trials"), ratio)
 
 
-def passes_zscore(statistic: str = "proportion", alpha: float = ALPHA) -> Column:
-    """Whether a row of hit counts is important under `decide_by_zscore`."""
+def passes_zscore(statistic: str, threshold: float) -> Column:
+    """Whether a row of hit counts has a statistic of `decide_by_zscore` beyond `threshold`."""
     z = _statistic(statistic)
     evidence = z if statistic == "proportion" else F.abs(z)
-    return F.coalesce(evidence > critical_z(alpha), F.lit(False))
+    return F.coalesce(evidence > threshold, F.lit(False))
 
 
 def decide(counts: DataFrame, passes: Column) -> DataFrame:
@@ -52,7 +53,19 @@ def decide_by_zscore(counts: DataFrame, statistic: str = "proportion", alpha: fl
     alone decides. That measures imbalance rather than success: in 10 trials it accepts 1 or 9 hits
     and rejects 10. Use it only to reproduce selections that were made with it.
     """
-    return decide(normal_p_value(counts.withColumn("z", _statistic(statistic))), passes_zscore(statistic, alpha))
+    tested = normal_p_value(counts.withColumn("z", _statistic(statistic)))
+    return decide(tested, passes_zscore(statistic, critical_z(alpha)))
+
+
+def decide_by_binomial(counts: DataFrame, alpha: float = ALPHA) -> DataFrame:
+    """Add the exact two-sided `p_value` of the hits under a fair coin, and a `decision` with three values.
+
+    Where p < `alpha`, a column is important or unimportant by the side it falls on. Otherwise it is
+    'tentative': more trials are needed. Of 10 trials, only 10 hits or none decide.
+    """
+    side = F.when(2 * F.col("hits") > F.col("n_trials"), IMPORTANT).otherwise(UNIMPORTANT)
+    tested = counts.withColumn("p_value", binomial_p_value(F.col("hits"), F.col("n_trials")))
+    return tested.withColumn("decision", F.when(F.col("p_value") < alpha, side).otherwise(TENTATIVE))
 
 
 def surviving_features(decisions: DataFrame) -> DataFrame:
@@ -60,35 +73,26 @@ def surviving_features(decisions: DataFrame) -> DataFrame:
     return decisions.where(F.col("decision") == IMPORTANT)
 
 
-def round_summary(
-    decisions: DataFrame, round_keys: Sequence[str] = ROUND_KEYS, rounds: DataFrame | None = None
-) -> DataFrame:
+def round_summary(decisions: DataFrame, round_keys: Sequence[str] = ROUND_KEYS) -> DataFrame:
     """Per round: `n_features`, `n_hit`, `n_important`, `n_unimportant` and `converged`.
 
     A round has converged when every column with a hit is important. Columns without a hit drop out
-    but neither count as unimportant nor call for another round. Pass `rounds` to also list the
-    rounds that have no decisions.
+    but neither count as unimportant nor call for another round. Decide `round_tallies` to also list
+    the rounds without real columns.
     """
     n_hit = F.count_if(F.col("hits") > 0)
     n_important = F.count_if(F.col("decision") == IMPORTANT)
-    return (
-        _with_rounds(decisions, rounds, round_keys)
-        .groupBy(*round_keys)
-        .agg(
-            F.count("col_no").alias("n_features"),
-            n_hit.alias("n_hit"),
-            n_important.alias("n_important"),
-            (n_hit - n_important).alias("n_unimportant"),
-            (n_hit == n_important).alias("converged"),
-        )
+    return decisions.groupBy(*round_keys).agg(
+        F.count("col_no").alias("n_features"),
+        n_hit.alias("n_hit"),
+        n_important.alias("n_important"),
+        (n_hit - n_important).alias("n_unimportant"),
+        (n_hit == n_important).alias("converged"),
     )
 
 
 def vote_ratio_sweep(
-    counts: DataFrame,
-    percentages: Sequence[int],
-    round_keys: Sequence[str] = ROUND_KEYS,
-    rounds: DataFrame | None = None,
+    counts: DataFrame, percentages: Sequence[int], round_keys: Sequence[str] = ROUND_KEYS
 ) -> DataFrame:
     """Per round and `ratio_pct`: the `n_important` and `converged` of a vote with that ratio."""
     n_hit = F.count_if(F.col("hits") > 0)
@@ -102,8 +106,7 @@ def vote_ratio_sweep(
         )
 
     return (
-        _with_rounds(counts, rounds, round_keys)
-        .groupBy(*round_keys)
+        counts.groupBy(*round_keys)
         .agg(F.array([outcome(percentage) for percentage in percentages]).alias("outcomes"))
         .select(*round_keys, F.inline("outcomes"))
     )
@@ -114,8 +117,8 @@ def rule_agreement(counts: DataFrame) -> DataFrame:
     return counts.groupBy(
         "n_trials",
         passes_vote().alias("by_vote"),
-        passes_zscore("proportion").alias("by_proportion"),
-        passes_zscore("extreme").alias("by_extreme"),
+        passes_zscore("proportion", LOGGED_CRITICAL_Z).alias("by_proportion"),
+        passes_zscore("extreme", LOGGED_CRITICAL_Z).alias("by_extreme"),
     ).agg(F.count("*").alias("n_cases"), F.count_distinct("run_id").alias("n_runs"))
 
 
@@ -123,8 +126,3 @@ def _statistic(name: str) -> Column:
     if name not in _STATISTICS:
         raise ValueError(f"the statistic must be one of {list(_STATISTICS)}, not {name!r}")
     return _STATISTICS[name](F.col("hits"), F.col("n_trials"))
-
-
-def _with_rounds(df: DataFrame, rounds: DataFrame | None, round_keys: Sequence[str]) -> DataFrame:
-    """`df` and a row of nulls for each of `rounds`, which no count takes notice of."""
-    return df if rounds is None else df.unionByName(rounds.select(*round_keys), allowMissingColumns=True)

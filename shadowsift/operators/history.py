@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shadowsift.defaults import LOGGED_CRITICAL_Z
 from shadowsift.functions.numeric import stddev
-from shadowsift.operators.decisions import IMPORTANT, decide, passes_vote, passes_zscore, surviving_features
-from shadowsift.operators.hits import ROUND_KEYS, clean_log, finite_rows, hit_counts
+from shadowsift.operators.decisions import IMPORTANT, decide, passes_vote, passes_zscore
+from shadowsift.operators.hits import ROUND_KEYS, clean_log, round_tallies
 from shadowsift.operators.joins import attach
 from shadowsift.operators.statistics import regression_rmse
 from shadowsift.sources.folders import materialize
@@ -16,56 +17,63 @@ _QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
 
 def decide_logged_runs(log: DataFrame, runs: DataFrame) -> DataFrame:
-    """The hit counts of `runs`, with the run's columns and the `decision` under its own rule.
+    """The `round_tallies` of `runs`, with the run's columns, the `decision` under its own rule, and `selected`.
 
-    That is the vote if `rule_name` is 'vote' and the z-test on the share of hits otherwise.
+    The rule is the vote if `rule_name` is 'vote' and the z-test on the share of hits otherwise. A column
+    is selected if it is important in the highest round that its run logged.
     """
-    counts = hit_counts(log).join(runs.drop("n_trials"), "run_id")
-    return decide(counts, F.when(F.col("rule_name") == "vote", passes_vote()).otherwise(passes_zscore()))
-
-
-def mark_selected(decisions: DataFrame, log: DataFrame) -> DataFrame:
-    """Add `selected`: the column is important and this is the highest round that its run logged."""
-    last_rounds = finite_rows(log).groupBy("run_id").agg(F.max("round_no").alias("_last_round"))
-    selected = (F.col("decision") == IMPORTANT) & (F.col("round_no") == F.col("_last_round"))
-    return attach(decisions, last_rounds, ["run_id"]).withColumn("selected", selected).drop("_last_round")
+    by_zscore = passes_zscore("proportion", LOGGED_CRITICAL_Z)
+    passes = F.when(F.col("rule_name") == "vote", passes_vote()).otherwise(by_zscore)
+    # This window holds one row per round and column of a run, however long its log is.
+    is_last = F.col("round_no") == F.max("round_no").over(Window.partitionBy("run_id"))
+    tallies = round_tallies(log).join(runs.drop("n_trials"), "run_id")
+    return decide(tallies, passes).withColumn("selected", passes & is_last)
 
 
 def selected_columns(log: DataFrame, runs: DataFrame) -> DataFrame:
     """The decisions for the columns that each of `runs` ended up with, finished or not."""
-    return mark_selected(decide_logged_runs(log, runs), log).where("selected").drop("selected")
+    return decide_logged_runs(log, runs).where("selected").drop("selected")
 
 
 def audit_active_sets(log: DataFrame, runs: DataFrame) -> DataFrame:
     """Check that each round after the first works on exactly the survivors of the round before.
 
-    One row per such round with real columns: `n_active` (its real columns), `n_expected` (the
-    survivors), `n_missing` (survivors that it lacks) and `n_unexpected` (columns that had dropped out).
+    One row per such logged round, even if only its shadows were logged: `n_active` (its real columns),
+    `n_expected` (the survivors), `n_missing` (survivors that it lacks) and `n_unexpected` (columns that
+    had dropped out). The last three are null if the round before it was never logged.
     """
-    decisions = decide_logged_runs(log, runs)
-    expected = surviving_features(decisions).select("run_id", (F.col("round_no") + 1).alias("round_no"), "col_no")
-    active = finite_rows(log).where(~F.col("is_shadow") & (F.col("round_no") > 1)).select(expected.columns).distinct()
-    columns = (
-        active.join(runs, "run_id", "left_semi")
-        .withColumn("active", F.lit(True))
-        .join(expected.withColumn("expected", F.lit(True)), expected.columns, "full")
-    )
+    col_no, round_no = F.col("col_no"), F.col("round_no")
+    survivor = F.when(F.col("decision") == IMPORTANT, col_no)
+    itself = F.struct(round_no, col_no, F.lit(True).alias("own"))
+    handed_on = F.struct((round_no + 1).alias("round_no"), survivor.alias("col_no"), F.lit(False).alias("own"))
+    active, expected = F.col("active"), F.col("expected")
+
+    def count_if_known(condition: Column) -> Column:
+        return F.when(F.bool_or(expected), F.count(F.when(condition, col_no)))
+
     return (
-        columns.groupBy(*ROUND_KEYS)
+        decide_logged_runs(log, runs)
+        .select("run_id", F.inline(F.array(itself, handed_on)))
+        .groupBy(*ROUND_KEYS, "col_no")
+        .agg(F.bool_or("own").alias("active"), F.bool_or(~F.col("own")).alias("expected"))
+        .groupBy(*ROUND_KEYS)
         .agg(
-            F.count("active").alias("n_active"),
-            F.count("expected").alias("n_expected"),
-            F.count_if(F.isnull("active")).alias("n_missing"),
-            F.count_if(F.isnull("expected")).alias("n_unexpected"),
+            F.bool_or(active).alias("_logged"),
+            F.count(F.when(active, col_no)).alias("n_active"),
+            count_if_known(expected).alias("n_expected"),
+            count_if_known(~active).alias("n_missing"),
+            count_if_known(~expected).alias("n_unexpected"),
         )
-        .where(F.col("n_active") > 0)
+        .where(F.col("_logged") & (round_no > 1))
+        .drop("_logged")
     )
 
 
 def selection_frequency(log: DataFrame, runs: DataFrame) -> DataFrame:
     """Per `dataset` and `col_no`: how many runs offered the column, selected it, and the `share`."""
     return (
-        mark_selected(decide_logged_runs(log, runs), log)
+        decide_logged_runs(log, runs)
+        .where(F.col("col_no").isNotNull())
         .groupBy("dataset", "col_no")
         .agg(F.count_distinct("run_id").alias("n_offered"), F.count_if("selected").alias("n_selected"))
         .withColumn("share", F.col("n_selected") / F.col("n_offered"))

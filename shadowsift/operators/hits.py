@@ -10,10 +10,9 @@ without a finite importance are ignored.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shadowsift.functions.numeric import is_finite, standard_score, stddev
@@ -47,16 +46,17 @@ def max_shadow(log: DataFrame, round_keys: Sequence[str] = ROUND_KEYS) -> DataFr
 
 def logged_rounds(log: DataFrame, round_keys: Sequence[str] = ROUND_KEYS) -> DataFrame:
     """Each round with `n_trials`, the number of distinct trials logged in it."""
-    # Counting `_bar`, which is never null, lets Spark reuse the shuffle behind `mark_hits`.
-    return _trial_bars(log, round_keys).groupBy(*round_keys).agg(F.count("_bar").alias("n_trials"))
+    return finite_rows(log).groupBy(*round_keys).agg(F.count_distinct("trial_no").alias("n_trials"))
 
 
 def mark_hits(log: DataFrame, round_keys: Sequence[str] = ROUND_KEYS) -> DataFrame:
-    """The clean log with its trial's `max_shadow` and the flag `hit`, which no shadow has."""
-    bar = F.when(F.col("_bar") > -math.inf, F.col("_bar"))
-    hit = F.coalesce(F.col("importance") > bar, F.lit(False))
-    rows = attach(clean_log(log, round_keys), _trial_bars(log, round_keys), [*round_keys, "trial_no"])
-    return rows.withColumns({"max_shadow": bar, "hit": hit}).drop("_bar")
+    """The clean log with its trial's `max_shadow` and the flag `hit`, which no shadow has.
+
+    Copies are merged before the window, which leaves a trial at most two rows per column.
+    """
+    best_shadow = F.max(F.when(F.col("is_shadow"), F.col("importance")))
+    rows = clean_log(log, round_keys).withColumn("max_shadow", best_shadow.over(_trial_window(round_keys)))
+    return rows.withColumn("hit", F.coalesce(F.col("importance") > F.col("max_shadow"), F.lit(False)))
 
 
 def shadow_hits(log: DataFrame, round_keys: Sequence[str] = ROUND_KEYS) -> DataFrame:
@@ -64,15 +64,24 @@ def shadow_hits(log: DataFrame, round_keys: Sequence[str] = ROUND_KEYS) -> DataF
     return mark_hits(log, round_keys).where(F.col("hit") & ~F.col("is_shadow")).drop("is_shadow", "hit")
 
 
-def hit_counts(log: DataFrame, round_keys: Sequence[str] = ROUND_KEYS) -> DataFrame:
-    """Per round and real column logged in it: `hits`, which may be 0, and the round's `n_trials`."""
-    counts = (
+def round_tallies(log: DataFrame, round_keys: Sequence[str] = ROUND_KEYS) -> DataFrame:
+    """`hit_counts`, and for each round's shadows one more row, with a null `col_no` and no hits.
+
+    So every logged round has a row, even one that lost all its real columns. This scans the log once.
+    """
+    column = F.struct("col_no", "is_shadow")
+    return (
         mark_hits(log, round_keys)
-        .where(~F.col("is_shadow"))
-        .groupBy(*round_keys, "col_no")
-        .agg(F.count_if("hit").alias("hits"))
+        .withColumn("_opens_trial", column == F.min(column).over(_trial_window(round_keys)))
+        .groupBy(*round_keys, F.when(~F.col("is_shadow"), F.col("col_no")).alias("col_no"))
+        .agg(F.count_if("hit").alias("hits"), F.count_if("_opens_trial").alias("n_trials"))
+        .withColumn("n_trials", F.sum("n_trials").over(Window.partitionBy(*round_keys)))
     )
-    return attach(counts, logged_rounds(log, round_keys), round_keys)
+
+
+def hit_counts(log: DataFrame, round_keys: Sequence[str] = ROUND_KEYS) -> DataFrame:
+    """Per round and real column logged in it: `hits`, which may be 0, and the round's `n_trials`."""
+    return round_tallies(log, round_keys).where(F.col("col_no").isNotNull())
 
 
 def hit_indicators(counts: DataFrame) -> DataFrame:
@@ -131,10 +140,5 @@ def importance_summary(log: DataFrame, round_keys: Sequence[str] = ROUND_KEYS) -
     return attach(real, shadows, round_keys).withColumn("z", z).drop("_mean", "_spread")
 
 
-def _trial_bars(log: DataFrame, round_keys: Sequence[str]) -> DataFrame:
-    """Each trial with its best shadow importance as `_bar`, or minus infinity without shadows.
-
-    Copies do not change a maximum, so this needs no deduplication and shrinks before its shuffle.
-    """
-    shadow_importance = F.when(F.col("is_shadow"), F.col("importance")).otherwise(-math.inf)
-    return finite_rows(log).groupBy(*round_keys, "trial_no").agg(F.max(shadow_importance).alias("_bar"))
+def _trial_window(round_keys: Sequence[str]) -> WindowSpec:
+    return Window.partitionBy(*round_keys, "trial_no")

@@ -9,7 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shadowsift.operators.history import decide_logged_runs, mark_selected
+from shadowsift.operators.history import decide_logged_runs
 from shadowsift.operators.hits import clean_log, shadow_hits
 from shadowsift.sources.journal import publish
 
@@ -41,8 +41,9 @@ def write_selection_report(
     with publish(log.sparkSession, output, "report") as folder:
         importances = folder.write("importances", clean_log(log).join(runs, "run_id", "left_semi"), file_format)
         decided = decide_logged_runs(importances, runs.select("run_id", "rule_name")).drop("rule_name")
-        hits, decisions = folder.write_all({"hits": shadow_hits(importances), "decisions": decided}, file_format)
-        selected = mark_selected(decisions, importances).where("selected").select("run_id", "round_no", "col_no")
+        tables = {"hits": shadow_hits(importances), "decisions": decided.where(F.col("col_no").isNotNull())}
+        hits, decisions = folder.write_all(tables, file_format)
+        selected = decisions.where("selected").select("run_id", "round_no", "col_no")
         return SelectionReport(importances, hits, decisions, folder.write("selected", selected, file_format))
 
 

@@ -59,6 +59,11 @@ def decide_by_proportion(spark: SparkSession, sf_dir: str) -> DataFrame:
     return decisions.decide_by_zscore(hit_counts(spark, sf_dir), "proportion")
 
 
+def decide_by_binomial(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every logged round decided by the exact binomial test: important, unimportant or still tentative."""
+    return decisions.decide_by_binomial(hit_counts(spark, sf_dir))
+
+
 def rule_agreement(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often the vote and the two z rules agree, by the number of trials in the round."""
     return decisions.rule_agreement(hit_counts(spark, sf_dir))
@@ -66,15 +71,12 @@ def rule_agreement(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def vote_ratio_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What each round would keep, and whether it would converge, under ratios from 50 to 100%."""
-    log = _log(spark, sf_dir)
-    return decisions.vote_ratio_sweep(hits.hit_counts(log), SWEPT_PERCENTAGES, rounds=hits.logged_rounds(log))
+    return decisions.vote_ratio_sweep(hits.round_tallies(_log(spark, sf_dir)), SWEPT_PERCENTAGES)
 
 
 def round_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each logged round under its run's own rule, and whether it converged."""
-    log, runs = _log(spark, sf_dir), _runs(spark, sf_dir)
-    rounds = hits.logged_rounds(log).join(runs, "run_id", "left_semi")
-    return decisions.round_summary(history.decide_logged_runs(log, runs), rounds=rounds)
+    return decisions.round_summary(history.decide_logged_runs(_log(spark, sf_dir), _runs(spark, sf_dir)))
 
 
 def selected_feature_names(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -51,6 +51,14 @@ PROPORTION_DECISIONS = f"""{WITH_HIT_COUNTS}
     SELECT *, {p_value("z")} AS p_value, if(z > 0 AND p_value < 0.01, 'important', 'unimportant') AS decision
     FROM (SELECT *, {_PROPORTION_Z} AS z FROM counts)"""
 
+BINOMIAL_DECISIONS = f"""{WITH_HIT_COUNTS}
+    SELECT *, least(1, 2 * list_sum([exp(lgamma(n_trials + 1) - lgamma(k + 1) - lgamma(n_trials - k + 1)
+                                         - n_trials * ln(2))
+                                     FOR k IN range(least(hits, n_trials - hits) + 1)])) AS p_value,
+           CASE WHEN p_value >= 0.01 THEN 'tentative' WHEN 2 * hits > n_trials THEN 'important' ELSE 'unimportant'
+           END AS decision
+    FROM counts"""
+
 RULE_AGREEMENT = f"""{WITH_HIT_COUNTS}
     SELECT n_trials, {_BY_VOTE} AS by_vote, {_PROPORTION_Z} > 2.575829 AS by_proportion,
            coalesce({_EXTREME_SIZE} > 2.575829, false) AS by_extreme,
@@ -114,16 +122,18 @@ TRIAL_AUDIT = f"""
     FROM trials"""
 
 ACTIVE_SET_AUDIT = f"""{_WITH_DECISIONS}, sets AS (
-        SELECT run_id, round_no, list(col_no) AS active, list(col_no) FILTER (important) AS survivors
-        FROM decided GROUP BY run_id, round_no
+        SELECT run_id, round_no, coalesce(list(col_no) FILTER (col_no IS NOT NULL), []) AS active,
+               coalesce(list(col_no) FILTER (important), []) AS survivors
+        FROM rounds LEFT JOIN decided USING (run_id, round_no)
+        WHERE run_id IN (SELECT run_id FROM selection_runs) GROUP BY run_id, round_no
     ), steps AS (
-        SELECT later.*, coalesce(earlier.survivors, []) AS expected
+        SELECT later.*, earlier.survivors AS expected,
+               if(expected IS NULL, NULL, len(list_intersect(later.active, expected))) AS n_shared
         FROM sets later
         LEFT JOIN sets earlier ON earlier.run_id = later.run_id AND earlier.round_no = later.round_no - 1
     )
     SELECT run_id, round_no, len(active) AS n_active, len(expected) AS n_expected,
-           n_expected - len(list_intersect(active, expected)) AS n_missing,
-           n_active - len(list_intersect(active, expected)) AS n_unexpected
+           n_expected - n_shared AS n_missing, n_active - n_shared AS n_unexpected
     FROM steps WHERE round_no > 1"""
 
 RESTART_POINTS = f"""{WITH_HIT_COUNTS}, widths AS (

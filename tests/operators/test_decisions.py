@@ -1,7 +1,16 @@
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
-from shadowsift.operators.decisions import decide_by_vote, decide_by_zscore, round_summary, surviving_features
+from shadowsift.operators.decisions import (
+    decide_by_binomial,
+    decide_by_vote,
+    decide_by_zscore,
+    round_summary,
+    rule_agreement,
+    surviving_features,
+)
 from shadowsift.operators.hits import hit_indicators
 from shadowsift.operators.statistics import extreme_zscore
 from shadowsift.sources.local import local_table
@@ -43,3 +52,29 @@ def test_only_columns_with_hits_block_convergence(spark):
     counts = local_table(spark, rows, "round_no int, col_no int, hits int").withColumn("n_trials", F.lit(13))
     expected = [(1, 3, 2, 1, 1, False), (2, 2, 1, 1, 0, True), (3, 1, 0, 0, 0, True)]
     assert_rows(round_summary(decide_by_vote(counts), ["round_no"]), expected)
+
+
+def test_logged_rules_use_the_printed_threshold_and_the_z_tests_the_exact_level(spark):
+    counts = local_table(spark, [(1, 19_014, 37_529), (1, 1301, 9933)], "run_id int, hits bigint, n_trials bigint")
+    verdicts = rule_agreement(counts).select("n_trials", "by_proportion", "by_extreme")
+    assert_rows(verdicts, [(37_529, True, False), (9933, False, True)])
+    for statistic in ("proportion", "extreme"):
+        assert winning_hits(decide_by_zscore(counts, statistic)) == []
+
+
+def test_the_binomial_test_leaves_all_but_the_ends_of_ten_trials_tentative(spark):
+    decisions = decide_by_binomial(all_counts(spark, 10)).select("hits", "decision")
+    assert_rows(decisions, enumerate(["unimportant", *["tentative"] * 9, "important"]))
+
+
+def test_binomial_p_values_are_exact_for_any_number_of_trials(spark):
+    def p_value(hits, n_trials):
+        term = total = 1
+        for heads in range(min(hits, n_trials - hits)):
+            term = term * (n_trials - heads) // (heads + 1)
+            total += term
+        return min(1.0, 2 * total / 2**n_trials)
+
+    cases = [(0, 1), (3, 13), (5, 10), (0, 2000), (950, 2000), (19_014, 37_529), (25_000, 50_000)]
+    for row in decide_by_binomial(local_table(spark, cases, "hits bigint, n_trials bigint")).collect():
+        assert math.isclose(row.p_value, p_value(row.hits, row.n_trials), rel_tol=1e-12)

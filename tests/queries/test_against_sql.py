@@ -41,6 +41,7 @@ STATEMENTS = {
     logs.decide_by_vote: logs_sql.VOTE_DECISIONS,
     logs.decide_by_extreme_zscore: logs_sql.EXTREME_DECISIONS,
     logs.decide_by_proportion: logs_sql.PROPORTION_DECISIONS,
+    logs.decide_by_binomial: logs_sql.BINOMIAL_DECISIONS,
     logs.rule_agreement: logs_sql.RULE_AGREEMENT,
     logs.vote_ratio_sweep: logs_sql.VOTES_BY_RATIO,
     logs.round_summary: logs_sql.ROUND_SUMMARIES,

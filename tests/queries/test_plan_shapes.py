@@ -19,7 +19,6 @@ from tests.support import assert_matches_sql, final_plan
         (statistics.flag_by_p_value, 1),
         (logs.audit_trial_log, 1),
         (logs.rmse_by_round, 1),
-        (logs.decide_by_proportion, 2),
     ],
 )
 def test_shuffles_are_reused_and_no_group_is_gathered_in_a_window(spark, plant_folder, query, scans):
@@ -28,6 +27,27 @@ def test_shuffles_are_reused_and_no_group_is_gathered_in_a_window(spark, plant_f
     assert plan.count("FileScan") == scans
 
 
+@pytest.mark.parametrize(
+    ("query", "shuffles"),
+    [
+        (logs.decide_by_vote, 4),
+        (logs.decide_by_proportion, 4),
+        (logs.vote_ratio_sweep, 4),
+        (logs.round_summary, 6),
+        (logs.audit_active_sets, 6),
+        (logs.selection_frequency, 7),
+    ],
+)
+def test_the_log_is_scanned_once_and_windows_see_it_only_without_copies(spark, plant_folder, query, shuffles):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = final_plan(query(spark, plant_folder))
+    assert not re.search("Cartesian|NestedLoop|Python|InArrow", plan)
+    assert len(re.findall(r"FileScan parquet \[[^\]]*importance", plan)) == 1
+    assert plan.count("Exchange") <= shuffles
+    merged_by = re.search(r"HashAggregate\(keys=\[([^\]]*)", plan.rpartition("Window")[2])[1]
+    assert set(merged_by.split(", ")) == {"run_id", "round_no", "trial_no", "col_no", "is_shadow"}
+
+
 def test_a_scan_reads_only_the_rows_and_columns_needed(spark, plant_folder):
     plan = final_plan(logs.max_shadow(spark, plant_folder))
     assert "logged_at" not in plan
