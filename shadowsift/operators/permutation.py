@@ -18,8 +18,7 @@ seed and the trial. A task that is retried after the loss of an executor draws t
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator, Sequence
-from itertools import groupby, pairwise
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -84,40 +83,32 @@ def permute_columns(
     return unpack_array(shadowed, "shadows", columns).select(quoted_all(df.columns))
 
 
-def shadow_pool(df: DataFrame, key: str, width: int, n_rows: int, partitions: int, salt: str) -> DataFrame:
-    """`add_shadows` for a table of `n_rows`, laid out for `redraw_shadows`. Persist the result.
+class ShadowPool:
+    """Many draws of `add_shadows` on one table of `n_rows`, at one shuffle each.
 
-    It has exactly `partitions` partitions, each a series of whole blocks in an order that only the
-    data and the `salt` determine.
+    All draws share the first pass, `rows`, which is worth persisting. Each hashes the rows into blocks
+    of its own for the second pass, so where a value lands in one draw says nothing about another.
     """
-    blocks_per_partition = max(math.ceil(n_rows / _block_rows(width) / partitions), 1)
-    return _permute_table(df, key, salt, blocks_per_partition * partitions, partitions)
 
+    def __init__(self, df: DataFrame, key: str, width: int, n_rows: int, partitions: int, salt: str) -> None:
+        self._key, self._partitions, self._salt = key, partitions, salt
+        self._n_blocks = F.lit(partitions * max(math.ceil(n_rows / _block_rows(width) / partitions), 1))
+        self.rows = _permute_blocks(df, key, "predictors", salt, self._n_blocks).drop(_BLOCK)
 
-def redraw_shadows(pool: DataFrame, trial: int) -> DataFrame:
-    """Fresh shadows from a `shadow_pool`, without any shuffle.
-
-    Each block of the pool holds a random sample of every column, so permuting it once more gives
-    another permutation of the whole table. Two redraws share only which values lie in which block.
-    That correlates them by one over the rows of a block, and not at all in a table of one block.
-    """
-
-    def redraw(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, pieces in groupby(_cut_at_blocks(batches), key=lambda piece: piece[_BLOCK][0].as_py()):
-            yield from _permute_block(pa.Table.from_batches(pieces), "shadows", trial).to_batches()
-
-    return pool.mapInArrow(redraw, pool.schema).drop(_BLOCK)
+    def draw(self, trial: int) -> DataFrame:
+        """The rows with fresh `shadows`, in exactly `partitions` partitions whose content only the data determines."""
+        salt = f"{self._salt}/{trial}"
+        drawn = _permute_blocks(self.rows, self._key, "shadows", salt, self._n_blocks, partitions=self._partitions)
+        return drawn.drop(_BLOCK)
 
 
 def _block_rows(width: int) -> int:
     return max(_BLOCK_CELLS // width, _MIN_BLOCK_ROWS)
 
 
-def _permute_table(df: DataFrame, key: str, salt: str, n_blocks: int, partitions: int | None = None) -> DataFrame:
-    if n_blocks <= 1:
-        return _permute_blocks(df, key, "predictors", salt, F.lit(1), partitions=partitions)
-    mixed = _permute_blocks(df, key, "predictors", salt, F.lit(n_blocks))
-    return _permute_blocks(mixed, key, "shadows", salt, F.lit(n_blocks), partitions=partitions)
+def _permute_table(df: DataFrame, key: str, salt: str, n_blocks: int) -> DataFrame:
+    mixed = _permute_blocks(df, key, "predictors", salt, F.lit(max(n_blocks, 1)))
+    return _permute_blocks(mixed, key, "shadows", salt, F.lit(n_blocks)) if n_blocks > 1 else mixed
 
 
 def _permute_groups(df: DataFrame, key: str, salt: str, block_rows: int, by: Sequence[str]) -> DataFrame:
@@ -153,20 +144,11 @@ def _permute_blocks(
     return rows.groupBy(block_keys).applyInArrow(permute, schema).drop("_partition")
 
 
-def _permute_block(block: pa.Table, source: str, draw: int = 0) -> pa.Table:
+def _permute_block(block: pa.Table, source: str) -> pa.Table:
     arrays = block[source].combine_chunks()
     cells = arrays.flatten()
-    generator = np.random.default_rng([block[_BLOCK][0].as_py() % 2**64, draw])
+    generator = np.random.default_rng(block[_BLOCK][0].as_py() % 2**64)
     donors = generator.permuted(np.arange(len(cells)).reshape(len(block), -1), axis=0)
     offsets = np.arange(len(block) + 1, dtype=np.int32) * donors.shape[1]
     shadows = pa.ListArray.from_arrays(offsets, cells.take(donors.ravel()), type=arrays.type)
     return pa.table({**dict(zip(block.column_names, block.columns)), "shadows": shadows})
-
-
-def _cut_at_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches that each lie within one block."""
-    for batch in filter(len, batches):
-        blocks = batch[_BLOCK].to_numpy()
-        boundaries = np.flatnonzero(blocks[1:] != blocks[:-1]) + 1
-        for start, end in pairwise([0, *boundaries, len(batch)]):
-            yield batch.slice(start, end - start)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shadowsift.models.matrix import ROW_KEY, TrainingMatrix
-from shadowsift.operators.permutation import redraw_shadows, shadow_pool
+from shadowsift.operators.permutation import ShadowPool
 from shadowsift.operators.sampling import is_training_row, train_test_split
 from shadowsift.operators.statistics import regression_rmse
 from shadowsift.operators.validation import CheckedRows
@@ -47,32 +47,32 @@ class TrialResult(NamedTuple):
 class Round:
     """The trials on one set of active predictors.
 
-    The table is shuffled once per round, into a `shadow_pool`, from which each trial draws its own
-    shadows. Run trials inside `prepared()`, which keeps that pool.
+    Each trial draws its own shadows, over all rows, from the round's `ShadowPool`. Run trials inside
+    `prepared()`, which keeps that pool.
     """
 
     def __init__(self, matrix: TrainingMatrix, settings: Settings, round_no: int, active: Sequence[int]) -> None:
         self.matrix, self.settings, self.round_no, self.active = matrix, settings, round_no, active
         self._partitions = matrix.partitions(len(active), MIN_PARTITION_CELLS)
         rows, salt = matrix.packed(active), f"{settings.seed}/{round_no}"
-        self._pool = shadow_pool(rows, ROW_KEY, len(active), matrix.n_rows, self._partitions, salt)
+        self._pool = ShadowPool(rows, ROW_KEY, len(active), matrix.n_rows, self._partitions, salt)
 
     @property
     def concurrent_trials(self) -> int:
         """Enough trials to keep the cluster busy, and no more, since each caches its own shadows."""
-        cores = self._pool.sparkSession.sparkContext.defaultParallelism
+        cores = self.matrix.rows.sparkSession.sparkContext.defaultParallelism
         return math.ceil(_TASKS_PER_CORE * cores / self._partitions)
 
     @contextmanager
     def prepared(self) -> Iterator[None]:
         """Compute the pool, so that concurrent trials do not race to, and release it afterwards."""
-        with cached(self._pool):
-            self._pool.count()
+        with cached(self._pool.rows) as rows:
+            rows.count()
             yield
 
     def shadowed(self, trial_no: int) -> DataFrame:
         """The rows with the arrays `predictors` and `shadows` that a trial trains on."""
-        return redraw_shadows(self._pool, 1 if self.settings.redraw == "none" else trial_no)
+        return self._pool.draw(1 if self.settings.redraw == "none" else trial_no)
 
     def fit(self, trial_no: int) -> TrialResult:
         """Run one trial. Its result depends only on the rows, the settings and its number."""

@@ -1,10 +1,12 @@
+from itertools import combinations
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from shadowsift.operators import permutation
-from shadowsift.operators.permutation import add_shadows, permute_columns, redraw_shadows, shadow_pool
+from shadowsift.operators.permutation import ShadowPool, add_shadows, permute_columns
 from shadowsift.session import cached, session_settings
 from shadowsift.sources.local import local_table
 from tests.support import INF, NAN, assert_rows, final_plan
@@ -87,15 +89,18 @@ def test_shadows_leave_the_predictors_in_place(spark, n_rows):
     assert_rows(shadowed.select("id", "predictors", F.size("shadows")), [(i, [i] * 3, 3) for i in range(n_rows)])
 
 
-def test_redraws_are_fresh_repeatable_and_need_no_shuffle(spark, monkeypatch):
-    monkeypatch.setattr(permutation, "_block_rows", lambda width: 300)
+def test_draws_over_many_blocks_are_independent_repeatable_and_cost_one_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(permutation, "_block_rows", lambda width: 100)
 
     def shadows(df):
         return np.stack(by_id(df)["shadows"]).T
 
-    with cached(shadow_pool(packed(spark), "id", width=3, n_rows=N_ROWS, partitions=2, salt="s")) as pool:
-        first, second = shadows(redraw_shadows(pool, 1)), shadows(redraw_shadows(pool, 2))
-        assert_independent_permutations(np.arange(N_ROWS), *first, *second)
-        with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 77}):
-            assert (shadows(redraw_shadows(pool, 1)) == first).all()
-        assert "Exchange" not in final_plan(redraw_shadows(pool, 3)).split("InMemoryRelation")[0]
+    pool = ShadowPool(packed(spark), "id", width=3, n_rows=N_ROWS, partitions=2, salt="s")
+    with cached(pool.rows):
+        draws = [shadows(pool.draw(trial)) for trial in range(1, 5)]
+        assert final_plan(pool.draw(5)).split("InMemoryRelation")[0].count("Exchange") == 1
+    assert_independent_permutations(np.arange(N_ROWS), *draws[0], *draws[1])
+    assert (shadows(pool.draw(1)) == draws[0]).all()
+    # Independent permutations give one row the same donor on average. Thirty fixed blocks would give thirty.
+    same_donors = [(one == other).sum(axis=1) for one, other in combinations(draws, 2)]
+    assert np.mean(same_donors) == pytest.approx(1, abs=0.75)
