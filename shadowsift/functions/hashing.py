@@ -6,10 +6,12 @@ the key gives every row the same draw on every run, and gives copies of a row th
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DOUBLE_BITS = 53
+_ODD_FACTOR = np.uint64(0xD6E8FEB86659FD93)
 
 
 def salted_hash(salt: str, *columns: Column | str) -> Column:
@@ -22,3 +24,12 @@ def salted_hash(salt: str, *columns: Column | str) -> Column:
 def uniform_draw(salt: str, key: Column) -> Column:
     """A number in [0, 1), uniform over keys."""
     return F.shiftrightunsigned(salted_hash(salt, key), 64 - _DOUBLE_BITS) / float(2**_DOUBLE_BITS)
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """Scramble an array of 64-bit unsigned integers, one to one. This is the hash for code inside tasks."""
+    mixed = values ^ (values >> 32)
+    for _ in range(2):
+        mixed *= _ODD_FACTOR
+        mixed ^= mixed >> 32
+    return mixed
