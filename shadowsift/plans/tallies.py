@@ -6,12 +6,14 @@ So the log rows are kept, and each batch recounts just the rounds that it touche
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shadowsift.operators.hits import ROUND_KEYS, finite_rows, hit_counts
 from shadowsift.operators.joins import attach
-from shadowsift.sources.folders import Folder, read_across
+from shadowsift.sources.folders import Folder
 from shadowsift.sources.journal import Journal, output_folder
 from shadowsift.sources.keyed_table import KeyedTable
 
@@ -35,7 +37,7 @@ class HitTally:
         tag = f"batch-{batch_no}"
         if tag not in self._journal.by_tag():
             with self._journal.append(tag) as entry:
-                rows = store_and_gather(batch, batch_no, entry, self._journal)
+                rows = StoredLog(self._journal).add(batch, batch_no, entry)
                 last_batches = rows.groupBy(*ROUND_KEYS).agg(F.max("batch_no").alias("last_batch"))
                 self._table.upsert(entry, attach(hit_counts(rows), last_batches, ROUND_KEYS))
 
@@ -44,14 +46,45 @@ class HitTally:
         return self._table.read()
 
 
-def store_and_gather(batch: DataFrame, batch_no: int, entry: Folder, journal: Journal) -> DataFrame:
-    """Store `batch` in the open `entry` and return all rows, old and new, of the rounds it touches."""
-    new = entry.write("log", finite_rows(batch).withColumn("batch_no", F.lit(batch_no)))
-    earlier = journal.entries()
-    if not earlier:
-        return new
-    # Runs are numbered as they start, so this range lets the scan skip most old row groups.
-    first_run, last_run = new.agg(F.min("run_id"), F.max("run_id")).first()
-    history = read_across(earlier, "log").where(F.col("run_id").between(first_run, last_run))
-    touched = new.select(*ROUND_KEYS).distinct()
-    return attach(history, touched, ROUND_KEYS, "left_semi").unionByName(new)
+@dataclass(frozen=True)
+class StoredLog:
+    """The log rows of all batches of a journal, kept by buckets of `run_id`.
+
+    Runs are numbered as they start, so a batch touches few buckets, and a late row just one more. Only
+    those are read. Each has at most `max_parts` parts: the batch that would add another rewrites the
+    bucket as one. Every entry lists the parts of all buckets, so no earlier entry needs opening.
+    """
+
+    journal: Journal
+    runs_per_bucket: int = 64
+    n_buckets: int = 4096
+    max_parts: int = 8
+
+    def add(self, batch: DataFrame, batch_no: int, entry: Folder) -> DataFrame:
+        """Store `batch` in the open `entry` and return all rows, old and new, of the rounds it touches."""
+        earlier = self.journal.entries()
+        parts = earlier[-1].read_json("parts.json") if earlier else {}
+        new = self._write(entry, "log", finite_rows(batch).withColumn("batch_no", F.lit(batch_no)))
+        touched = [name for name in (entry / "log").names() if name.startswith("bucket=")]
+
+        def read(buckets: list[str]) -> DataFrame:
+            paths = [(self.journal.folder / part / bucket).path for bucket in buckets for part in parts[bucket]]
+            return entry.spark.read.schema(new.schema).parquet(*paths)
+
+        rows = new
+        if known := [bucket for bucket in touched if bucket in parts]:
+            rows = attach(read(known), new.select(*ROUND_KEYS).distinct(), ROUND_KEYS, "left_semi").unionByName(new)
+        parts |= {bucket: [*parts.get(bucket, []), f"{entry.name}/log"] for bucket in touched}
+        if scattered := [bucket for bucket in touched if len(parts[bucket]) > self.max_parts]:
+            self._write(entry, "compacted", read(scattered))
+            parts |= dict.fromkeys(scattered, [f"{entry.name}/compacted"])
+        entry.write_json("parts.json", parts)
+        return rows
+
+    def _write(self, entry: Folder, name: str, rows: DataFrame) -> DataFrame:
+        # Rebalancing gives each bucket files of a good size, without one task writing a whole bucket.
+        bucketed = rows.withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+        return entry.write(name, bucketed, partition_by=["bucket"]).drop("bucket")
+
+    def _bucket(self) -> Column:
+        return F.expr(f"pmod(run_id div {self.runs_per_bucket}, {self.n_buckets})")

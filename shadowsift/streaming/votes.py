@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shadowsift.defaults import VOTE_RATIO
 from shadowsift.operators.decisions import decide_by_vote
 from shadowsift.operators.hits import hit_counts
-from shadowsift.plans.tallies import TALLY_KEYS, store_and_gather
+from shadowsift.plans.tallies import TALLY_KEYS, StoredLog
 from shadowsift.sources.folders import Folder
 from shadowsift.sources.keyed_table import KeyedTable
 from shadowsift.streaming.job import StreamJob
@@ -29,7 +29,7 @@ class VoteDecisions(StreamJob):
         self._decisions = KeyedTable(self.journal, "decisions", TALLY_KEYS, _DECISIONS_SCHEMA)
 
     def store(self, batch: DataFrame, batch_no: int, entry: Folder) -> None:
-        rows = store_and_gather(batch.join(self._plans, "run_id", "left_semi"), batch_no, entry, self.journal)
+        rows = StoredLog(self.journal).add(batch.join(self._plans, "run_id", "left_semi"), batch_no, entry)
         due = hit_counts(rows).join(self._plans, "run_id").where(F.col("n_trials") >= F.col("planned"))
         self._decisions.upsert(entry, decide_by_vote(due, self._ratio).select(*TALLY_KEYS, "hits", "decision"))
 

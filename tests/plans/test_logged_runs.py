@@ -3,7 +3,9 @@ import pytest
 from shadowsift import current_result
 from shadowsift.plans.replay import replay_selection
 from shadowsift.plans.reports import count_report, write_selection_report
-from shadowsift.plans.tallies import HitTally
+from shadowsift.plans.tallies import HitTally, StoredLog
+from shadowsift.sources.folders import Folder
+from shadowsift.sources.journal import Journal
 from shadowsift.sources.keyed_table import KeyedTable
 from shadowsift.sources.local import local_table
 from tests.builders import importance_log, logged_round
@@ -35,6 +37,20 @@ def test_a_stop_during_a_merge_leaves_the_previous_tally(spark, monkeypatch):
     assert_rows(tally.read(), [(1, 1, 1, 0, 1, 2), (2, 1, 1, 1, 1, 1)])
 
 
+def test_the_files_read_for_a_batch_stop_growing_and_no_row_is_lost(spark, output):
+    journal = Journal(Folder(spark, output))
+    stored, everything, n_files = StoredLog(journal, runs_per_bucket=8, max_parts=3), [], []
+    for batch_no in range(36):
+        rows = [(run_id, 1, batch_no, 1, False, 0.5) for run_id in (batch_no, batch_no + 1)]
+        rows += [(0, 1, 0, 1, True, 0.9)] * (batch_no == 35)
+        everything += rows
+        with journal.append(f"batch-{batch_no}") as entry:
+            gathered = stored.add(importance_log(spark, rows), batch_no, entry).drop("batch_no")
+        assert_rows(gathered, [row for row in everything if row[0] in {new[0] for new in rows}])
+        n_files.append(len(gathered.inputFiles()))
+    assert max(n_files) <= 2 * (stored.max_parts + 1)
+
+
 def test_a_replay_drops_a_shadow_with_its_column(spark):
     first_round = logged_round({1: 2, 2: 1}, n_trials=2)
     second_round = [(1, 2, 1, 1, False, 0.3), (1, 2, 1, 1, True, 0.1), (1, 2, 1, 2, True, 0.6)]
