@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-import tempfile
+import os
 import uuid
 from collections.abc import Mapping, Sequence
 from contextlib import closing
@@ -16,6 +16,8 @@ from pyspark.sql.types import StructType
 
 from shadowsift.session import run_concurrently
 
+LOCAL_FOLDER_VARIABLE = "SHADOWSIFT_LOCAL_DIR"
+
 _DESCRIPTION = "_table.json"
 _FORMAT_OPTIONS = {"csv": {"header": "true"}}
 
@@ -30,6 +32,16 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def parent(self) -> Folder:
+        """The folder that holds this one."""
+        return Folder(self.spark, self.path.rstrip("/").rpartition("/")[0])
+
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rstrip("/").rpartition("/")[2]
+
     def write(
         self, name: str, df: DataFrame, file_format: str = "parquet", partition_by: Sequence[str] = ()
     ) -> DataFrame:
@@ -97,16 +109,18 @@ def new_shared_folder(spark: SparkSession, purpose: str) -> Folder:
     return Folder(spark, _shared_root(spark)) / f"{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute `df` once into shared storage, where it outlives any executor.
-
-    The folder made here is removed when the application ends.
-    """
-    folder = new_shared_folder(df.sparkSession, "intermediate")
+def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
+    """A `new_shared_folder` that is made here and removed when the application ends."""
+    folder = new_shared_folder(spark, purpose)
     file_system, path = folder._locate()
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
-    return folder.write("rows", df)
+    return folder
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute `df` once into a `scratch_folder`, where it outlives any executor."""
+    return scratch_folder(df.sparkSession, "intermediate").write("rows", df)
 
 
 def _load(tables: Sequence[Folder], file_format: str, schema: StructType) -> DataFrame:
@@ -115,11 +129,11 @@ def _load(tables: Sequence[Folder], file_format: str, schema: StructType) -> Dat
 
 
 def _shared_root(spark: SparkSession) -> str:
+    """The checkpoint folder. A local session without one uses `LOCAL_FOLDER_VARIABLE`, or else its warehouse."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shadowsift-"))
-    return context.getCheckpointDir()
+    return os.environ.get(LOCAL_FOLDER_VARIABLE) or f"{spark.conf.get('spark.sql.warehouse.dir')}/shadowsift"

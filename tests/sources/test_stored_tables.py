@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shadowsift.session import session_settings
-from shadowsift.sources.folders import Folder, materialize, new_shared_folder
+from shadowsift.sources.folders import LOCAL_FOLDER_VARIABLE, Folder, materialize, new_shared_folder
 from shadowsift.sources.journal import Journal, current_result, publish
 from shadowsift.sources.keyed_table import KeyedTable
 from shadowsift.sources.local import local_table
@@ -63,3 +63,12 @@ def test_small_updates_do_not_rewrite_a_large_table(spark, output):
             table.upsert(entry, spark.range(n_rows, numPartitions=1).withColumn("v", F.xxhash64("id", F.lit(step))))
     assert [entry.read("t").count() for entry in journal.entries()] == [10_000, 1, 1, 1]
     assert table.read().count() == 10_000
+
+
+def test_a_local_session_without_a_shared_folder_is_left_unchanged(monkeypatch):
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    local = SimpleNamespace(conf={"spark.sql.warehouse.dir": "warehouse"}, sparkContext=context)
+    monkeypatch.delenv(LOCAL_FOLDER_VARIABLE, raising=False)
+    assert new_shared_folder(local, "test").parent.path == "warehouse/shadowsift"
+    monkeypatch.setenv(LOCAL_FOLDER_VARIABLE, "mine")
+    assert new_shared_folder(local, "test").parent.path == "mine"
