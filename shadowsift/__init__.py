@@ -9,7 +9,14 @@ from shadowsift.models.matrix import training_rows, training_rows_from_arrays
 from shadowsift.plans.estimator import ShadowSelector, ShadowSelectorModel
 from shadowsift.plans.from_files import select_from_files
 from shadowsift.plans.per_group import select_per_group
-from shadowsift.plans.selection import Selection, resume_selection, run_selection, select_by_vote, select_by_zscore
+from shadowsift.plans.selection import (
+    Selection,
+    resume_selection,
+    run_selection,
+    select_by_vote,
+    select_by_zscore,
+    select_from_arrays,
+)
 from shadowsift.plans.settings import Settings
 from shadowsift.plans.trials import run_trials
 from shadowsift.sources.journal import current_result
@@ -34,6 +41,7 @@ __all__ = [
     "run_trials",
     "select_by_vote",
     "select_by_zscore",
+    "select_from_arrays",
     "select_from_files",
     "select_per_group",
     "training_rows",

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shadowsift.functions.hashing import salted_hash
 from shadowsift.functions.names import named, quoted, quoted_all
+from shadowsift.operators.indexing import key_arrays
 from shadowsift.operators.reshape import feature_table, unpack_array
 from shadowsift.operators.validation import CheckedRows, check_arrays, check_rows
 
@@ -39,8 +40,23 @@ def training_rows_from_arrays(df: DataFrame, key: str, column: str, n_predictors
     """`training_rows` for rows given as arrays of `n_predictors` values and then the label."""
     arrays = df.select(quoted(key), named(column).cast("array<double>").alias(column)).distinct()
     usable, quarantined = check_arrays(arrays, column, n_predictors + 1)
-    names = [f"{column}_{col_no}" for col_no in range(1, n_predictors + 1)]
-    return CheckedRows(unpack_array(usable, column, [*names, "label"]), quarantined)
+    return CheckedRows(_unpack(usable, column, n_predictors), quarantined)
+
+
+def keyless_training_rows(df: DataFrame, column: str) -> CheckedRows:
+    """`training_rows_from_arrays` without a key or a width. Repeated arrays count each time.
+
+    The width is the commonest length among the arrays of two or more elements, the larger on a tie.
+    """
+    arrays = df.select(named(column).cast("array<double>").alias("vals"))
+    widths = arrays.groupBy(F.array_size("vals").alias("width")).count().where(F.col("width") >= 2)
+    width = widths.agg(F.max(F.struct("count", "width"))["width"]).first()[0] or 2
+    usable, quarantined = check_arrays(arrays, "vals", width)
+    return CheckedRows(_unpack(key_arrays(usable, "vals"), "vals", width - 1), quarantined)
+
+
+def _unpack(arrays: DataFrame, column: str, n_predictors: int) -> DataFrame:
+    return unpack_array(arrays, column, [*(f"{column}_{col_no}" for col_no in range(1, n_predictors + 1)), "label"])
 
 
 @dataclass(frozen=True)

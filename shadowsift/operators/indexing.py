@@ -1,4 +1,4 @@
-"""Dense row numbers without moving the table into one partition."""
+"""Row numbers and keys, without moving the table into one partition."""
 
 from __future__ import annotations
 
@@ -8,10 +8,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shadowsift.functions.hashing import salted_hash
+from shadowsift.functions.names import named
 from shadowsift.sources.folders import materialize
 
 # `monotonically_increasing_id` is the partition number followed by this many bits of row number.
 _ROW_BITS = 33
+_COPIES_PER_CHUNK = 100_000
 
 
 def with_row_index(df: DataFrame, order_by: Sequence[Column | str], name: str = "row_id") -> DataFrame:
@@ -31,3 +34,21 @@ def with_row_index(df: DataFrame, order_by: Sequence[Column | str], name: str =
         .withColumn(name, F.col("_offset") + F.col("_place") % (1 << _ROW_BITS))
         .drop("_range", "_place", "_offset")
     )
+
+
+def key_arrays(df: DataFrame, column: str, name: str = "row_id") -> DataFrame:
+    """The key `name` and `column`, an array without nulls, for every row of `df`, repeats included.
+
+    The key is a 128-bit hash of the array and of which copy it is. So it needs no sort, and does not
+    depend on how rows are ordered or spread over files. Copies are counted before the shuffle, and
+    those beyond a first chunk are restored by many tasks.
+    """
+    counts = df.groupBy(named(column)).agg(F.count("*").alias("_copies"))
+    chunk_starts = F.sequence(F.lit(_COPIES_PER_CHUNK), F.col("_copies") - 1, F.lit(_COPIES_PER_CHUNK))
+    later_chunks = counts.where(F.col("_copies") > _COPIES_PER_CHUNK).withColumn("_first", F.explode(chunk_starts))
+    # A fixed number of partitions keeps Spark from merging them, as it would by their bytes.
+    later_chunks = later_chunks.repartition(df.sparkSession.sparkContext.defaultParallelism)
+    copy_nos = F.sequence("_first", F.least(F.col("_first") + _COPIES_PER_CHUNK, "_copies") - 1)
+    copies = counts.withColumn("_first", F.lit(0)).union(later_chunks).withColumn("_copy", F.explode(copy_nos))
+    halves = [salted_hash(half, named(column), "_copy").alias(half) for half in ("high", "low")]
+    return copies.select(F.struct(halves).alias(name), named(column))

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from shadowsift.functions.names import unique_names
-from shadowsift.operators.indexing import with_row_index
+from shadowsift.operators.indexing import key_arrays
 from shadowsift.operators.reshape import unpack_array
 from shadowsift.operators.validation import CheckedRows
 from shadowsift.plans.selection import Selection, run_selection
@@ -40,11 +39,7 @@ def select_from_files(
     if len(names) < 2:
         raise HeaderError(f"{header_path} must name at least one predictor and the label, but has {names}")
     loaded, rejected = parse_lines(read_lines(spark, data_path), len(header))
-    # Numbering lines by content makes the result independent of how they are spread over files.
-    # Equal lines are interchangeable; `_copy` only lets a great many of them span partitions.
-    lines = loaded.select("vals", F.monotonically_increasing_id().alias("_copy"))
-    numbered = with_row_index(lines, ["vals", "_copy"]).drop("_copy")
-    usable = unpack_array(numbered, "vals", unique_names(names, reserved=["row_id"]), skip)
+    usable = unpack_array(key_arrays(loaded, "vals"), "vals", unique_names(names, reserved=["row_id"]), skip)
     return run_selection(
         CheckedRows(usable, rejected), settings, names=names[:-1], output=output, max_trials=max_trials
     )

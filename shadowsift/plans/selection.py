@@ -7,14 +7,16 @@ A run keeps all of its state in its folder, so it can be resumed after any stop:
     rounds/                                one entry per round: hits, decisions, summary, who stays
     result/                                the selected predictors, once the run has ended
 
-Only importances and column numbers are ever collected. A round that does not converge drops at
-least one predictor, so a run needs no limit on its rounds.
+A run can be resumed as soon as its matrix is stored, but becomes the `current_result` of its output
+only when it has ended. Only importances and column numbers are ever collected. A round that does not
+converge drops at least one predictor, so a run needs no limit on its rounds.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 from dataclasses import asdict
 from functools import partial
 from typing import Any
@@ -24,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shadowsift.functions.names import quoted_all
-from shadowsift.models.matrix import TrainingMatrix, training_rows
+from shadowsift.models.matrix import TrainingMatrix, keyless_training_rows, training_rows
 from shadowsift.operators.decisions import IMPORTANT, round_summary, surviving_features
 from shadowsift.operators.hits import hit_counts, shadow_hits
 from shadowsift.operators.validation import CheckedRows
@@ -32,7 +34,7 @@ from shadowsift.plans.settings import Settings
 from shadowsift.plans.trials import Round, TrialLog, can_run_trials, store_matrix
 from shadowsift.session import run_concurrently
 from shadowsift.sources.folders import Folder
-from shadowsift.sources.journal import Journal, current_result, publish
+from shadowsift.sources.journal import Journal, output_folder
 from shadowsift.sources.local import local_table
 
 logger = logging.getLogger(__name__)
@@ -46,6 +48,7 @@ _SUMMARY_SCHEMA = (
 )
 _SELECTED_SCHEMA = "col_no int, feature string"
 _ROUND = ["round_no"]
+_RESUMABLE = "_resumable"
 
 
 class Selection:
@@ -56,6 +59,7 @@ class Selection:
         self.folder = folder
         self.settings = Settings.from_dict(stored["settings"])
         self.predictors: list[str] = stored["predictors"]
+        self._input = Folder(folder.spark, stored["input"]) if stored.get("input") else folder
         self._trials = TrialLog(folder / "trials")
         self._rounds = Journal(folder / "rounds")
         self._result = Journal(folder / "result")
@@ -63,17 +67,17 @@ class Selection:
     @property
     def finished(self) -> bool:
         """Whether the run has ended."""
-        return bool(self._result.entries())
+        return self.folder in Journal(self.folder.parent).entries()
 
     @property
     def matrix(self) -> DataFrame:
         """The rows that the run works on: the key, the predictors and the label."""
-        return self.folder.read("matrix")
+        return self._input.read("matrix")
 
     @property
     def quarantine(self) -> DataFrame:
         """The input rows that were left out, each with its fault."""
-        return self.folder.read("quarantine")
+        return self._input.read("quarantine")
 
     @property
     def importances(self) -> DataFrame:
@@ -111,7 +115,7 @@ class Selection:
     def selected(self) -> DataFrame:
         """`col_no` and `feature` of the predictors that a finished run selected."""
         self._require_finished()
-        return self._result.read("selected", _SELECTED_SCHEMA)
+        return self._result.entries()[-1].read("selected")
 
     def selected_names(self) -> list[str]:
         """The names in `selected`, in column order."""
@@ -135,6 +139,7 @@ class Selection:
         selected = [(col_no, self.predictors[col_no - 1]) for col_no in active]
         with self._result.append("selected") as entry:
             entry.write("selected", local_table(entry.spark, selected, _SELECTED_SCHEMA).coalesce(1))
+        Journal(self.folder.parent).commit(self.folder)
 
     def _new_attempt(self) -> int:
         attempts = self.folder / "attempts"
@@ -186,7 +191,7 @@ def run_selection(
     stops after that many trials, and `resume_selection` continues it. Without usable rows, or with
     an empty side of the split, it ends without a round and selects nothing.
     """
-    with publish(rows.usable.sparkSession, output, "selection") as folder:
+    with _new_run(rows.usable.sparkSession, output) as folder:
         matrix = store_matrix(rows, folder, names)
         folder.write_json("settings.json", {"settings": asdict(settings), "predictors": matrix.names})
     selection = Selection(folder)
@@ -194,12 +199,25 @@ def run_selection(
     return selection
 
 
+def run_on_stored_matrix(matrix: TrainingMatrix, stored_in: Folder, settings: Settings, output: str) -> Selection:
+    """`run_selection` on what `store_matrix` wrote to `stored_in`, which several runs can share."""
+    with _new_run(stored_in.spark, output) as folder:
+        stored = {"settings": asdict(settings), "predictors": matrix.names, "input": stored_in.path}
+        folder.write_json("settings.json", stored)
+    selection = Selection(folder)
+    selection.advance(matrix)
+    return selection
+
+
 def resume_selection(spark: SparkSession, output: str, max_trials: int | None = None) -> Selection:
     """Continue the newest run in `output` from what it stored. No finished trial is fitted again.
 
     The result equals that of an uninterrupted run. Resuming a finished run only opens it.
     """
-    selection = Selection(current_result(spark, output))
+    runs = Journal(Folder(spark, output), _RESUMABLE).entries()
+    if not runs:
+        raise FileNotFoundError(f"no run to resume in {output}")
+    selection = Selection(runs[-1])
     if not selection.finished:
         selection.advance(TrainingMatrix.of(selection.matrix, selection.predictors), max_trials)
     return selection
@@ -239,6 +257,14 @@ def select_by_zscore(
     return run_selection(rows, Settings.for_rule(statistic, **settings), output=output)
 
 
+def select_from_arrays(df: DataFrame, column: str, *, output: str | None = None, **settings: Any) -> Selection:
+    """`select_by_vote` on bare numeric arrays, label last, with no key, width or names.
+
+    See `keyless_training_rows` for which arrays are used. Predictors are known by their `col_no`.
+    """
+    return run_selection(keyless_training_rows(df, column), Settings(**settings), output=output)
+
+
 def with_feature(df: DataFrame, predictors: Sequence[str]) -> DataFrame:
     """Add `feature`, the name of each `col_no`."""
     return df.withColumn("feature", F.element_at(F.lit(list(predictors)), F.col("col_no")))
@@ -254,3 +280,7 @@ def last_decisions(decisions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         .agg(F.max("round_no").alias("last_round"), F.max_by(verdict, "round_no").alias("_verdict"))
         .select(*predictor, "last_round", "_verdict.*")
     )
+
+
+def _new_run(spark: SparkSession, output: str | None) -> AbstractContextManager[Folder]:
+    return Journal(output_folder(spark, output, "selection"), _RESUMABLE).append("selection")

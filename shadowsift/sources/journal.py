@@ -27,14 +27,18 @@ from shadowsift.sources.local import empty_table
 
 logger = logging.getLogger(__name__)
 
-_MARKERS = "_committed"
+_COMMITTED = "_committed"
 
 
 @dataclass(frozen=True)
 class Journal:
-    """A series of committed entries, each a folder of tables with a tag such as `batch-7`."""
+    """A series of committed entries, each a folder of tables with a tag such as `batch-7`.
+
+    Journals with other `markers` can track other stages of the same entries.
+    """
 
     folder: Folder
+    markers: str = _COMMITTED
 
     def entries(self) -> list[Folder]:
         """The committed entries, oldest first."""
@@ -47,11 +51,16 @@ class Journal:
     @contextmanager
     def append(self, tag: str) -> Iterator[Folder]:
         """Yield a new entry and commit it if the block ends without an error."""
-        last = max((int(name.split(".")[0]) for name in self._committed()), default=0)
+        taken = {*self._committed(), *(Journal(self.folder)._committed() if self.markers != _COMMITTED else ())}
+        last = max((int(name.split(".")[0]) for name in taken), default=0)
         name = f"{last + 1:08d}.{tag}.{uuid.uuid4().hex[:8]}"
         yield self.folder / name
-        (self.folder / _MARKERS).write_text(name, "")
-        logger.debug("committed %s", (self.folder / name).path)
+        self.commit(self.folder / name)
+
+    def commit(self, entry: Folder) -> None:
+        """Make `entry`, a subfolder that `append` named, count from now on."""
+        (self.folder / self.markers).write_text(entry.name, "")
+        logger.debug("committed %s", entry.path)
 
     def read(self, name: str, schema: StructType | str) -> DataFrame:
         """The rows of table `name` in all entries. Without entries, an empty table of `schema`."""
@@ -59,7 +68,7 @@ class Journal:
         return read_across(entries, name) if entries else empty_table(self.folder.spark, schema)
 
     def _committed(self) -> list[str]:
-        return [name for name in (self.folder / _MARKERS).names() if not name.startswith(".")]
+        return [name for name in (self.folder / self.markers).names() if not name.startswith(".")]
 
 
 def output_folder(spark: SparkSession, output: str | None, job: str) -> Folder:
