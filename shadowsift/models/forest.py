@@ -7,9 +7,9 @@ from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shadowsift.defaults import MAX_BINS, MAX_DEPTH, NUM_TREES, SEED
@@ -27,11 +27,23 @@ _MIN_PARTITION_CELLS = 1 << 17
 
 @dataclass(frozen=True)
 class ForestSize:
-    """How large a forest to grow. The cost of a fit is about proportional to trees times depth."""
+    """How large a forest to grow. The cost of a fit is about proportional to trees times depth.
+
+    Attributes:
+        min_leaf: The fewest rows on either side of a split. A deep tree has about rows / `min_leaf`
+            nodes, all held in the application's own JVM, so raise this on large tables.
+        max_memory_mb: Spark ML's budget for the histograms of one pass; more means fewer passes.
+        cache_node_ids: Remember each row's node instead of walking down every tree in every pass.
+        checkpoint_interval: Checkpoint those nodes every so many passes; -1 for never.
+    """
 
     num_trees: int = NUM_TREES
     max_depth: int = MAX_DEPTH
     max_bins: int = MAX_BINS
+    min_leaf: int = 1
+    max_memory_mb: int = 256
+    cache_node_ids: bool = False
+    checkpoint_interval: int = 10
 
     def regressor(self, seed: int) -> RandomForestRegressor:
         """Bootstrapped trees that split by variance on a random third of the features."""
@@ -39,6 +51,10 @@ class ForestSize:
             numTrees=self.num_trees,
             maxDepth=self.max_depth,
             maxBins=self.max_bins,
+            minInstancesPerNode=self.min_leaf,
+            maxMemoryInMB=self.max_memory_mb,
+            cacheNodeIds=self.cache_node_ids,
+            checkpointInterval=self.checkpoint_interval,
             featureSubsetStrategy="onethird",
             seed=seed,
         )
@@ -75,9 +91,7 @@ class Forest:
     @classmethod
     def load(cls, folder: Folder) -> Forest:
         """The forest that was saved into `folder`."""
-        stored = folder.read_json("forest.json")
-        model = RandomForestRegressionModel.load((folder / "trees").path)
-        return cls(model, stored["predictors"], LabelRange(**stored["labels"]))
+        return cls(RandomForestRegressionModel.load((folder / "trees").path), *_read_description(folder))
 
 
 def fit_forest(
@@ -129,13 +143,13 @@ def forest_nodes(folder: Folder) -> DataFrame:
     The root of each tree is `node_no` 1. Rows with `feature` <= `threshold` go from node k to 2k
     and the others to 2k + 1; both are null in a leaf. `prediction` is the node's mean label.
     """
-    forest = Forest.load(folder)
+    predictors, labels = _read_description(folder)
     splits = F.col("nodeData.leftChild") >= 0
     nodes = folder.spark.read.parquet((folder / "trees" / "data").path).select(
         (F.col("treeID") + 1).alias("tree_no"),
-        F.when(splits, F.lit(list(forest.predictors))[F.col("nodeData.split.featureIndex")]).alias("feature"),
+        F.when(splits, F.lit(predictors)[F.col("nodeData.split.featureIndex")]).alias("feature"),
         F.when(splits, F.col("nodeData.split.leftCategoriesOrThreshold")[0]).alias("threshold"),
-        forest.labels.restore(F.col("nodeData.prediction")).alias("prediction"),
+        labels.restore(F.col("nodeData.prediction")).alias("prediction"),
         "nodeData.id",
         "nodeData.leftChild",
         "nodeData.rightChild",
@@ -151,3 +165,23 @@ def forest_nodes(folder: Folder) -> DataFrame:
         return tree.drop_columns(["id", "leftChild", "rightChild"]).add_column(1, "node_no", [node_no])
 
     return nodes.groupBy("tree_no").applyInArrow(number, NODES_SCHEMA)
+
+
+def forest_leaves(folder: Folder) -> DataFrame:
+    """Per leaf of the forest saved in `folder`: `tree_no`, `leaf_no` (from 0, left to right), `depth`, `prediction`."""
+    path = F.bin("node_no")
+    leaf_no = F.row_number().over(Window.partitionBy("tree_no").orderBy(path)) - 1
+    leaves = forest_nodes(folder).where(F.col("feature").isNull())
+    return leaves.select("tree_no", leaf_no.alias("leaf_no"), (F.length(path) - 1).alias("depth"), "prediction")
+
+
+def reached_leaves(forest: Forest, df: DataFrame) -> DataFrame:
+    """Add the array `leaf_nos` to rows with finite predictors: the `leaf_no` that they reach in each tree."""
+    model, vectors = forest.model, df.withColumn("_vector", array_to_vector(F.array(quoted_all(forest.predictors))))
+    routed = model.transform(vectors, {model.featuresCol: "_vector", model.predictionCol: "", model.leafCol: "_leaves"})
+    return routed.withColumn("leaf_nos", vector_to_array("_leaves").cast("array<int>")).drop("_vector", "_leaves")
+
+
+def _read_description(folder: Folder) -> tuple[list[str], LabelRange]:
+    stored = folder.read_json("forest.json")
+    return stored["predictors"], LabelRange(**stored["labels"])

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from shadowsift import current_result
 from shadowsift.queries import forests, streams
 from shadowsift.sources.plant_tables import PREDICTORS
 from tests.odd_tables import odd_tables
@@ -30,6 +31,36 @@ def test_strong_predictors_rank_first(spark, plant_folder, usable):
     assert ranks[shares > STRONG_SHARE].max() < ranks[shares < 20 / len(usable)].min()
 
 
+def test_the_full_size_forest_beats_its_trees(spark, plant_folder, usable, output):
+    trees = forests.fit_full_size_forest(spark, plant_folder, output, min_leaf=20).toPandas().sort_values("tree_no")
+    assert list(trees.tree_no) == list(range(1, 501)) and trees.tree_rmse.is_unique
+    assert (set(trees.n_rows), set(trees.min_leaf)) == ({len(usable)}, {20})
+    assert trees.n_leaves.between(trees.depth + 1, 2**trees.depth).all() and trees.depth.median() > 5
+    assert trees.n_leaves.mean() > trees.n_train.max() / 60
+    assert (trees.forest_rmse <= trees.tree_rmse.expanding().mean()).all()
+    assert trees.forest_rmse.iloc[-1] < 0.9 * usable.label.std()
+    assert current_result(spark, output).read("importances").toPandas().importance.sum() == pytest.approx(1)
+
+
+def test_strong_predictors_are_eliminated_last(spark, plant_folder, usable):
+    steps = forests.eliminate_predictors(spark, plant_folder).toPandas()
+    assert steps.groupby("step_no").size().tolist() == list(range(12, 0, -1))
+    assert steps.importance[steps.dropped].tolist() == steps.groupby("step_no").importance.min().tolist()
+    last_steps = steps[steps.dropped].set_index("feature").step_no
+    shares = explained_shares(usable[PREDICTORS], usable.label)
+    assert last_steps[shares > STRONG_SHARE].min() > last_steps[shares < 20 / len(usable)].max()
+    assert steps.rmse.min() < 0.9 * usable.label.std()
+
+
+def test_the_error_rises_most_without_a_strong_predictor(spark, plant_folder, usable):
+    rises = forests.permutation_error_rise(spark, plant_folder).toPandas().set_index("feature").loc[PREDICTORS]
+    shares = explained_shares(usable[PREDICTORS], usable.label)
+    assert rises.rise_mean[shares.idxmax()] > rises.rise_mean[shares < 20 / len(usable)].abs().max()
+    assert (rises.rise_stddev[shares > STRONG_SHARE] > 0).all()
+    constant = rises[usable[PREDICTORS].nunique() == 1]
+    assert constant[["rise_mean", "rise_stddev"]].abs().max(axis=None) < 1e-12
+
+
 def test_held_out_predictions(spark, plant_folder, usable):
     rows = forests.predict_holdout(spark, plant_folder).toPandas()
     assert sorted(rows.obs_id) == sorted(usable.index)
@@ -69,6 +100,9 @@ def test_a_round_of_held_out_trials(spark, plant_folder, usable):
     "query",
     [
         forests.fit_forest,
+        forests.fit_full_size_forest,
+        forests.eliminate_predictors,
+        forests.permutation_error_rise,
         forests.forest_importances,
         forests.predict_holdout,
         forests.score_unlabelled_rows,
