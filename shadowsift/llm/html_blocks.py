@@ -60,6 +60,7 @@ _MARKUP = re.compile(
 _END_TAG = {tag: re.compile(rf"</{tag}\b[^>]*+(?:>|\Z)", re.IGNORECASE) for tag in _UNRENDERED}
 _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S++))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_COMPOUND_PART = re.compile(r"^nav|nav$|menu|header|footer|sidebar|cookie|comment|advert|banner|article|content")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -98,15 +99,19 @@ class Page:
         self._root.block = self._root.container = self._root
         self._elements, self._open, self._pieces = [], Counter(), []
         self.blocks: list[Block] = []
+        last_tag = ""
         for text, closes, tag, attributes in _tokens(markup or ""):
             if text and not self._current.hidden:
                 self._pieces.append((html.unescape(text), self._current))
-            if tag == "br":
+            if tag == last_tag == "br" and not text.strip():
+                self._end_block()
+            elif tag == "br":
                 self._pieces.append((" ", self._current))
             elif closes:
                 self._close(tag)
             elif tag:
                 self._start(tag, attributes)
+            last_tag = tag
         self._end_block()
         self._measure()
 
@@ -222,7 +227,8 @@ def _describe(tag: str, attributes: str) -> tuple[int, bool]:
         name = name.lower()
         if name in ("class", "id", "role") and not (name == "id" and tag in _HEADINGS):
             for word in _NAME_WORD.findall(value):
-                bits |= _ROLE_OF_WORD.get(word.lower(), 0)
+                for part in (word.lower(), *_COMPOUND_PART.findall(word.lower())):
+                    bits |= _ROLE_OF_WORD.get(part, 0)
         elif name == "hidden" or (name == "style" and _HIDING_STYLE.search(value)):
             hidden = True
     return bits, hidden

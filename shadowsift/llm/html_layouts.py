@@ -25,6 +25,7 @@ _PHRASES = {
     "tools": ("Share this", "Print", "Filed under"),
 }
 _SEMANTIC_TAGS = {"content": "article", "header": "header", "menu": "nav", "footer": "footer", "sidebar": "aside"}
+_PARAGRAPHS = ["<p>{}</p>"] * 6 + ["<p>{}", "<div>{}</div>", "<div><p>{}</p></div>", "{}<br><br>"]
 _LINK_LISTS = [("<ul>{}</ul>", "<li>{}</li>")] * 2 + [("{}", "<div>{}</div>"), ("<p>{}</p>", "{} | "), ("{}", "{} ")]
 _FALLBACK_PASSAGE = "This passage stands in for the text of a crawl that has none, so that layouts can still be made."
 # A private-use character, which marks the blocks of the main text until the page has been read.
@@ -61,7 +62,7 @@ class LayoutMaker:
         return self._maybe_wrapped(top + self._maybe_wrapped("".join(columns)) + bottom)
 
     def _story(self) -> str:
-        paragraph = self._random.choice(["<p>{}</p>"] * 6 + ["<p>{}", "<div>{}</div>", "<div><p>{}</p></div>"])
+        paragraph = self._random.choice(_PARAGRAPHS)
         parts = [paragraph.format(_MARK + self._prose())]
         parts += [self._story_part(paragraph) for _ in range(self._random.choice([0, 1, 2, 3, 4, 6, 8, 12, 20]))]
         if self._chance(0.15):

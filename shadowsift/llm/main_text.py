@@ -51,7 +51,9 @@ def extract_main_text(pages: DataFrame, labeller: BiLstm, column: str = "text")
     """`pages` with the main text of each whole `html` in `column`, which replaces one of that name.
 
     The text is the blocks that `labeller` accepts, in page order and joined by line feeds. In a block,
-    character references are decoded and each run of white space, `<br>` included, becomes one space.
+    character references are decoded and each run of white space becomes one space. So does a single
+    `<br>`, while two in a row end the block.
+
     A null or empty page, or one without main text, gives an empty string. Broken markup is read as far
     as it goes. Every row is kept as it is, repeated or not, and an empty table gives no rows.
     """

@@ -33,8 +33,8 @@ def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
-    """Just `doc_id` and `text`, with a null text made empty."""
-    return docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    """Just `doc_id` and `text`, with a null text made empty and any bytes that are not UTF-8 made U+FFFD."""
+    return docs.select(F.col("doc_id").cast("long"), F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text"))
 
 
 def store(df: DataFrame) -> DataFrame:

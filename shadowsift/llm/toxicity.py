@@ -65,7 +65,7 @@ class ToxicityModel:
                 logits.append(self.bias + np.bincount(row_numbers(offsets), self.weights.take(found), slab.num_rows))
             return pa.array(_sigmoid(np.concatenate(logits)))
 
-        return toxicity(text)
+        return toxicity(F.make_valid_utf8(text))
 
 
 def fit_toxicity(

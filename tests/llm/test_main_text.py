@@ -43,6 +43,11 @@ LAYOUTS = {
         <td><h1>{TITLE}</h1><p>{ONE}<p>{TWO}<p>{THREE}<tr><td>All rights reserved</table>""",
         [TITLE, ONE, TWO, THREE],
     ),
+    "line breaks": (
+        f"""<div id="topnav"><a href="/">Home</a></div><div><h2>{TITLE}</h2>{ONE}<br><br>{TWO}<br><br>{THREE}</div>
+        <div id="usercomments"><b>someone</b> {REMARK}</div><div id="pagefooter">{ITEM}</div>""",
+        [TITLE, ONE, TWO, THREE],
+    ),
     "no article": (f"<nav><ul>{LINKS}</ul></nav><footer>{REMARK}</footer>", []),
 }
 
@@ -71,7 +76,7 @@ def test_odd_and_very_long_pages_keep_their_rows(spark, labeller):
 @pytest.mark.parametrize(
     ("markup", "blocks"),
     [
-        ("<p> a&amp;b &lt;i&gt;\n&#233;&nbsp;<b>c</b>d<br>e </p>", ["a&b <i> é cd e"]),
+        ("<p> a&amp;b &lt;i&gt;\n&#233;&nbsp;<b>c</b>d<br>e <br> <br/>f</p>", ["a&b <i> é cd e", "f"]),
         ('<title>t</title><script>"</p>"</script><STYLE>p{}</style ><!-- <p>x --><P title="a>b">y', ["y"]),
         ("<div>a<p><b>b<p>c</b></div>d</span>e<hr>1 < 2", ["a", "b", "c", "de", "1 < 2"]),
         ("<p>a<svg/>b<svg><text>c</text></svg><p>d<script>never closed", ["ab", "d"]),
