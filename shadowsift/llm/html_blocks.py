@@ -49,7 +49,7 @@ _ROLE_OF_WORD = {word: BITS[role] for role, words in ROLE_WORDS.items() for word
 _BITS_OF_TAG = {tag: BITS[tag] for tag in _TAGS}
 _LANDMARKS = frozenset(["header", "nav", "footer", "aside"])
 _WORD_BUCKETS = 64
-_N_MEASURES = 13
+_N_MEASURES = 18
 N_FEATURES = 2 * len(BITS) + _N_MEASURES + _WORD_BUCKETS
 
 _MARKUP = re.compile(
@@ -57,6 +57,8 @@ _MARKUP = re.compile(
     r"|<!--.*?(?:-->|\Z)|<[!?/][^>]*+(?:>|\Z)",
     re.DOTALL,
 )
+# Python refuses to read a number of thousands of digits, which names no character anyway.
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _END_TAG = {tag: re.compile(rf"</{tag}\b[^>]*+(?:>|\Z)", re.IGNORECASE) for tag in _UNRENDERED}
 _ATTRIBUTE = re.compile(r"""([\w-]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S++))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -66,17 +68,31 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """`bits` flag its own tag and roles, and `path` also those of its ancestors. `size` counts characters below it."""
+    """A node of the page's tree.
+
+    Attributes:
+        bits, path: Flags for its own tag and roles, and for those of its ancestors as well.
+        route: A number shared by the elements that the same tags lead to.
+        block: The nearest element, itself included, that is not inline.
+        box: The nearest one that is not a piece of a passage either, as a paragraph or a list is.
+        container: The nearest box with several blocks.
+        size, n_blocks: The characters and blocks below it.
+        prose: The unlinked characters outside clutter whose container it is.
+        in_richest: Whether it lies in the container with the most prose.
+    """
 
     tag: str
     bits: int
     parent: Element | None = None
     block: Element | None = None
+    box: Element | None = None
     container: Element | None = None
     in_link: bool = False
     hidden: bool = False
     path: int = 0
+    route: int = 0
     size: int = 0
+    n_blocks: int = 0
     prose: int = 0
     holds_headline: bool = False
     in_richest: bool = False
@@ -96,11 +112,12 @@ class Page:
 
     def __init__(self, markup: str | None) -> None:
         self._root = self._current = Element("", 0)
-        self._root.block = self._root.container = self._root
+        self._root.block = self._root.box = self._root.container = self._root
         self._elements, self._open, self._pieces = [], Counter(), []
+        self._prose_by_route = Counter()
         self.blocks: list[Block] = []
         last_tag = ""
-        for text, closes, tag, attributes in _tokens(markup or ""):
+        for text, closes, tag, attributes in _tokens(_OVERLONG_REFERENCE.sub("\ufffd", markup or "")):
             if text and not self._current.hidden:
                 self._pieces.append((html.unescape(text), self._current))
             if tag == last_tag == "br" and not text.strip():
@@ -117,28 +134,34 @@ class Page:
 
     def vectors(self) -> Iterator[tuple[tuple[int, int], tuple[float, ...]]]:
         """Per block: the flags of its path and of its own block element, and measures of its text and place."""
-        all_prose = self._root.prose + sum(element.prose for element in self._elements) + 1
+        all_prose = self._prose_by_route.total() + 1
         roles = {block.element.path & (CLUTTER | BITS["content"]) for block in self.blocks}
         marks_content = BITS["content"] in roles
+        headline_boxes = {block.element.container for block in self.blocks if block.element.block.tag == "h1"}
         before = self._root
         for block in self.blocks:
-            element, container = block.element, block.element.container
+            element, box, container = block.element, block.element.box, block.element.container
             yield (element.path, element.block.bits), (
                 math.log(min(len(block.text), 1000)) / 3 - 1,
                 len(block.text) < 30,
                 block.text[-1] in ".!?…。",
                 block.link_share,
+                self._prose_by_route[element.block.route] / all_prose,
                 container.prose / all_prose,
                 container.prose / container.size,
                 element.in_richest,
-                container.holds_headline,
-                container is before,
-                container.parent is before.parent,
-                container.parent is before or before.parent is container,
+                box is container,
+                box.holds_headline,
+                box.parent in headline_boxes,
+                container in headline_boxes,
+                container is before.container,
+                box is before,
+                box.parent is before.parent,
+                box.parent is before or before.parent is box,
                 element.path & CLUTTER & ~BITS["header"] > 0,
                 marks_content and not element.path & BITS["content"],
             )
-            before = container
+            before = box
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag not in _INLINE:
@@ -151,7 +174,6 @@ class Page:
         bits, hidden = _describe(tag, attributes)
         element = Element(tag, bits, parent, in_link=parent.in_link or tag == "a", hidden=parent.hidden or hidden)
         element.block = parent.block if tag in _INLINE else element
-        element.container = parent.container if tag in _INLINE or tag in _TEXT_HOLDERS else element
         self._elements.append(element)
         self._open[tag] += 1
         self._current = element
@@ -177,16 +199,25 @@ class Page:
         """Fill in sizes and paths. A role on a wrapper of the whole story, such as "has-sidebar", is void."""
         for block in self.blocks:
             block.element.size += len(block.text)
+            block.element.n_blocks += 1
         for element in reversed(self._elements):
             element.parent.size += element.size
+            element.parent.n_blocks += element.n_blocks
             element.parent.holds_headline |= element.holds_headline or element.tag in ("h1", "main")
+        routes = {}
         for element in self._elements:
             if element.holds_headline and 2 * element.size > self._root.size and element.tag not in _LANDMARKS:
                 element.bits &= ~CLUTTER
             element.path = element.parent.path | element.bits
+            element.route = routes.setdefault((element.parent.route, element.tag), len(routes) + 1)
+            is_box = element.block is element and element.tag not in _TEXT_HOLDERS
+            element.box = element if is_box else element.parent.box
+            element.container = element if is_box and element.n_blocks > 1 else element.parent.container
         for block in self.blocks:
             if not block.element.path & CLUTTER:
-                block.element.container.prose += round(len(block.text) * (1 - block.link_share))
+                prose = round(len(block.text) * (1 - block.link_share))
+                block.element.container.prose += prose
+                self._prose_by_route[block.element.block.route] += prose
         max([self._root, *self._elements], key=lambda element: element.prose).in_richest = True
         for element in self._elements:
             element.in_richest |= element.parent.in_richest

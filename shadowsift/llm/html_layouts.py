@@ -25,7 +25,8 @@ _PHRASES = {
     "tools": ("Share this", "Print", "Filed under"),
 }
 _SEMANTIC_TAGS = {"content": "article", "header": "header", "menu": "nav", "footer": "footer", "sidebar": "aside"}
-_PARAGRAPHS = ["<p>{}</p>"] * 6 + ["<p>{}", "<div>{}</div>", "<div><p>{}</p></div>", "{}<br><br>"]
+_HEADLINES = ["<h1>{}</h1>"] * 6 + ["<h2>{}</h2>", "<div>{}</div>", ""]
+_PARAGRAPHS = ["<p>{}</p>"] * 5 + ["<div>{}</div>"] * 2 + ["<p>{}", "<div><p>{}</p></div>", "{}<br><br>"]
 _LINK_LISTS = [("<ul>{}</ul>", "<li>{}</li>")] * 2 + [("{}", "<div>{}</div>"), ("<p>{}</p>", "{} | "), ("{}", "{} ")]
 _FALLBACK_PASSAGE = "This passage stands in for the text of a crawl that has none, so that layouts can still be made."
 # A private-use character, which marks the blocks of the main text until the page has been read.
@@ -55,26 +56,28 @@ class LayoutMaker:
         if self._chance(0.5):
             story = f"<main>{story}</main>" if self._chance(self._tagged) else self._box("content", story)
         columns = [self._some(sidebar=0.2), story, self._some(sidebar=0.5, advert=0.2, form=0.2)]
-        if self._chance(0.15):
-            top, bottom = top + self._furniture("menu"), self._furniture("footer")
-            return f"<table><tr><td>{top}<tr><td>{'<td>'.join(columns)}<tr><td>{bottom}</table>"
         bottom = self._some(form=0.15, menu=0.15, footer=0.9, notice=0.2)
+        if self._chance(0.15):
+            bare = [self._furniture("menu"), self._furniture("sidebar"), self._phrase("advert", 60)]
+            cells = "<td>".join(column or self._random.choice(bare) for column in columns)
+            table = f"<table><tr><td>{self._furniture('menu')}<tr><td>{cells}"
+            return top + table + self._random.choice([f"</table>{bottom}", f"<tr><td>{self._furniture('footer')}"])
         return self._maybe_wrapped(top + self._maybe_wrapped("".join(columns)) + bottom)
 
     def _story(self) -> str:
         paragraph = self._random.choice(_PARAGRAPHS)
-        parts = [paragraph.format(_MARK + self._prose())]
-        parts += [self._story_part(paragraph) for _ in range(self._random.choice([0, 1, 2, 3, 4, 6, 8, 12, 20]))]
-        if self._chance(0.15):
-            parts = [f"<section>{''.join(parts[start : start + 3])}</section>" for start in range(0, len(parts), 3)]
-        level = self._random.choice("111112")
-        headline = f"<h{level}>{_MARK}{self._text(2, 12)}</h{level}>" if self._chance(0.9) else ""
+        parts = [self._story_part(paragraph) for _ in range(self._random.choice([0, 1, 2, 3, 4, 6, 8, 12, 20]))]
+        parts.insert(self._random.randrange(2), paragraph.format(_MARK + self._prose()))
+        if self._chance(0.2):
+            tag, size = self._random.choice(["section", "div"]), self._random.randint(2, 6)
+            parts = [f"<{tag}>{''.join(parts[start : start + size])}</{tag}>" for start in range(0, len(parts), size)]
+        headline = self._random.choice(_HEADLINES).format(_MARK + self._text(2, 12))
         if self._chance(0.25 * self._tagged):
             return f"<article><header>{headline}</header>{self._maybe_wrapped(''.join(parts))}</article>"
         if self._chance(0.1):
             return f"<div>{headline}{self._box('content', ''.join(parts))}</div>"
         story = headline + self._maybe_wrapped("".join(parts))
-        if self._chance(0.05):
+        if self._chance(0.12):
             return story
         return self._box("content", story + self._some(tools=0.15, comments=0.1, footer=0.05))
 
@@ -102,6 +105,8 @@ class LayoutMaker:
                 return self._box(role, self._furniture(role), named=True)
             case 9 if self._chance(0.5):
                 return self._box("sidebar", self._links("sidebar", 8))
+            case 10 if self._chance(0.5):
+                return self._box("advert", f"<a>{self._phrase('advert', 12)}</a>")
         return paragraph.format(_MARK + self._prose())
 
     def _some(self, **chances: float) -> str:
@@ -111,7 +116,8 @@ class LayoutMaker:
     def _furniture(self, role: str) -> str:
         heading = "<{0}>{1}</{0}>".format(self._random.choice(["h2", "h3", "h4", "div"]), self._phrase(role, 4))
         heading *= self._chance(0.6)
-        remark = self._random.choice(["<p>{}</p>", "<div>{}</div>", "{}"]).format(self._phrase(role, 30))
+        remark = self._random.choice(["<p>{}</p>", "<div>{}</div>", "{}"])
+        remark = remark.format(self._phrase(role, self._random.choice([15, 30, 80])))
         match role:
             case "menu" | "tools":
                 return self._links(role, 2)
@@ -123,7 +129,7 @@ class LayoutMaker:
             case "sidebar":
                 teaser = self._box("content", f"<h3><a>{self._text(3, 8)}</a></h3><p>{self._text(8, 40)}</p>")
                 links = self._links(role, 9)
-                return heading + self._random.choice([links, links, links, teaser, remark + links])
+                return heading + self._random.choice([links, links, links, teaser, remark, remark + links])
             case "form":
                 return f"<form>{heading}{remark}<label>{self._phrase(role, 3)}</label><input><button>OK</button></form>"
             case "comments":

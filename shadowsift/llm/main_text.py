@@ -20,13 +20,14 @@ from shadowsift.llm.batches import slabs
 from shadowsift.llm.bilstm import BiLstm
 from shadowsift.llm.html_blocks import BITS, CLUTTER, N_FEATURES, Page, block_vectors
 from shadowsift.llm.html_layouts import LayoutMaker
+from shadowsift.llm.tables import bounded_sample
 
 _MAX_SAMPLED_BYTES = 256 << 10
 _HIDDEN_UNITS = 16
 
 
 def fit_block_labeller(
-    pages: DataFrame, max_pages: int = 100, layouts: int = 1200, steps: int = 400, seed: int = 0
+    pages: DataFrame, max_pages: int = 100, layouts: int = 1800, steps: int = 600, seed: int = 0
 ) -> BiLstm:
     """Train a labeller for a crawl (`html`) that has no labels.
 
@@ -34,8 +35,9 @@ def fit_block_labeller(
     `layouts` generated pages whose main text is known, and those that mark one article themselves are
     also used as they are. An empty crawl still gives a labeller, from generated pages alone.
     """
-    small = pages.where(F.octet_length("html") <= _MAX_SAMPLED_BYTES).select(F.xxhash64("html").alias("draw"), "html")
-    sample = [Page(markup) for markup in small.orderBy("draw").limit(max_pages).toArrow()["html"].to_pylist()]
+    chosen = bounded_sample(pages.select(F.make_valid_utf8("html").alias("html")), "html", max_pages)
+    markups = chosen.where(F.octet_length("html") <= _MAX_SAMPLED_BYTES).toArrow()["html"].to_pylist()
+    sample = [Page(markup) for markup in sorted(markups)]
     maker = LayoutMaker([block.text for page in sample for block in page.blocks], seed)
     examples = [maker.labelled_page() for _ in range(layouts)]
     examples += [(page, labels) for page in sample if any(labels := _marked_as_article(page))]

@@ -1,21 +1,19 @@
-"""The Parquet tables of a corpus, and intermediate tables in shared storage."""
+"""The Parquet tables of a corpus, and intermediate tables in shared storage.
+
+A corpus is a folder with `documents` (doc_id, text, lang, source, n_chars), `labels` for some of them
+(doc_id, toxic), `benchmark` (item_id, text), `pages` (page_id, url, html) and `embeddings` (vec_id,
+embedding, label).
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shadowsift.functions.hashing import uniform_draw
 from shadowsift.session import session_settings
 from shadowsift.sources.folders import Folder, materialize
 
-SCHEMAS = {
-    "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
-    "benchmark": "item_id bigint, text string",
-    "pages": "page_id bigint, url string, html string",
-    "embeddings": "vec_id bigint, embedding array<float>, label int",
-}
-
 _BYTES_PER_CORE = 4 << 20
 _DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -37,6 +35,12 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.coalesce(F.make_valid_utf8("text"), F.lit("")).alias("text"))
 
 
+def bounded_sample(df: DataFrame, key: str, max_rows: int) -> DataFrame:
+    """Up to `max_rows` rows with the smallest hashes of `key`. Only about twice as many leave their tasks."""
+    draw = uniform_draw("bounded-sample", F.col(key))
+    return df.where(draw * df.count() < 2 * max_rows + 20).orderBy(draw).limit(max_rows)
+
+
 def store(df: DataFrame) -> DataFrame:
     """`materialize`, and free the shuffle files behind `df` at once, since they can hold the whole corpus."""
     with session_settings(df.sparkSession, _DROP_SHUFFLE_FILES):

@@ -80,7 +80,7 @@ def test_odd_and_very_long_pages_keep_their_rows(spark, labeller):
         ('<title>t</title><script>"</p>"</script><STYLE>p{}</style ><!-- <p>x --><P title="a>b">y', ["y"]),
         ("<div>a<p><b>b<p>c</b></div>d</span>e<hr>1 < 2", ["a", "b", "c", "de", "1 < 2"]),
         ("<p>a<svg/>b<svg><text>c</text></svg><p>d<script>never closed", ["ab", "d"]),
-        ("<div>" * 50_000 + "deep" + "</i>" * 50_000 + "<a " * 50_000, ["deep"]),
+        ("<div>" * 50_000 + "deep&#" + "9" * 5000 + "</i>" * 50_000 + "<a " * 50_000, ["deep\ufffd"]),
     ],
     ids=["references", "invisible", "unbalanced", "unclosed", "hostile"],
 )
