@@ -19,6 +19,8 @@ from shadowsift.functions.names import quoted_all, unique_names
 from shadowsift.operators.joins import attach
 from shadowsift.sources.journal import Journal, output_folder
 
+REDACTED = "[REDACTED]"
+
 _FINDINGS = "array<struct<kind: string, start: bigint, end: bigint>>"
 _LEDGER = "blob binary, versions array<string>, found array<struct<version: string, start: bigint, end: bigint>>"
 
@@ -100,7 +102,7 @@ class SecretLedger:
         joined = attach(rows.withColumn(blob, _blob()), per_blob, [blob])
         return joined.withColumn(column, F.coalesce(listed, F.array().cast(_FINDINGS))).drop(blob, listed)
 
-    def redact(self, rows: DataFrame, marker: str = "[REDACTED]") -> DataFrame:
+    def redact(self, rows: DataFrame, marker: str = REDACTED) -> DataFrame:
         """`rows` with each run of overlapping or touching findings in `text` replaced by `marker`."""
         (findings,) = unique_names(["findings"], reserved=rows.columns)
         masked = F.when(F.size(findings) > 0, _masked(F.col("text"), F.col(findings), marker)).otherwise(F.col("text"))
