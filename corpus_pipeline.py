@@ -16,7 +16,7 @@ from shadowsift.llm.bpe_vocabulary import tokenizer_path
 from shadowsift.llm.decontamination import drop_contaminated
 from shadowsift.llm.minmax_dedup import MinMaxScheme, drop_near_duplicates
 from shadowsift.llm.queries import TOKENIZER
-from shadowsift.llm.secret_ledger import SecretLedger
+from shadowsift.llm.secret_ledger import REDACTED, SecretLedger
 from shadowsift.llm.tables import read_spread, read_table, store
 from shadowsift.llm.toxicity import drop_toxic, fit_toxicity
 
@@ -37,8 +37,9 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, replace its secrets by a marker and bring `n_chars` up to date."""
-    return SecretLedger(spark).redact(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Keep every document, but replace any secrets by a marker and count `n_chars` anew where there is one."""
+    n_chars = F.when(F.col("text").contains(REDACTED), F.length("text")).otherwise(F.col("n_chars"))
+    return SecretLedger(spark).redact(docs).withColumn("n_chars", n_chars)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
