@@ -95,14 +95,13 @@ class Network:
     def local_update(self, leaves: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Train a copy. Per row of weights: its change times its number of uses, and then that number."""
         weights, uses = self.weights.copy(), self.uses.copy()
-        # Adding two floats at a time, as one complex number, halves the scattered writes.
-        pairs, pair_columns = weights.view(np.complex64).ravel(), np.arange(FAN_OUT // 2)
         for _, rows, errors, choices in self._softmaxes(leaves, offsets, weights):
             errors.ravel()[choices] -= 1
             np.add.at(uses, rows.ravel(), np.float32(1))
-            steps = errors * (-_LEARNING_RATE / np.sqrt(_ADAGRAD_START + uses[rows]))[:, :, None]
-            cells = rows[:, :, None] * len(pair_columns) + pair_columns
-            np.add.at(pairs, cells.ravel(), steps.view(np.complex64).ravel())
+            rates = (-_LEARNING_RATE / np.sqrt(_ADAGRAD_START + uses[rows])).astype(np.complex64)
+            # Taking two columns at a time, as one of complex numbers, halves the scattered writes.
+            for column, column_errors in zip(weights.view(np.complex64).T, errors.view(np.complex64).T.copy()):
+                np.add.at(column, rows.ravel(), (rates * column_errors).ravel())
         used = (uses - self.uses)[:, None]
         return np.hstack([(weights - self.weights) * used, used])
 
@@ -193,9 +192,9 @@ def fit_language_model(docs: DataFrame, hash_bits: int = 13, rounds: int = 3, sh
     encoded = store(map_slabs(drawn, partial(_encode, lexicon), "draw long, leaves binary"))
     network = Network(_class_tree(encoded), _leaf_masses(words, lexicon, n_texts), hash_bits)
     n_shards = max(1, math.ceil(n_tokens / rounds / shard_tokens))
-    shards = encoded.withColumn("shard", F.pmod("draw", F.lit(rounds * n_shards)))
+    shards = encoded.withColumn("shard", F.expr(f"int(pmod(draw div {rounds}, {n_shards}))"))
     for round_no in range(rounds):
-        due = shards.where(F.col("shard") % rounds == round_no).repartition(4 * n_shards, "shard")
+        due = shards.where(F.pmod("draw", F.lit(rounds)) == round_no).repartitionById(n_shards, "shard")
         network.apply(_summed_updates(due, network), n_shards)
     return LanguageModel(lexicon, words.where(~frequent), network, n_texts, n_tokens, n_types)
 
