@@ -164,9 +164,8 @@ def _find_runs(data: np.ndarray, offsets: np.ndarray, window: int, gram: int) ->
     return _Runs(rows[run], places, lengths, anchors[places], 1 + after - before)
 
 
-def _segment_bytes(data: np.ndarray, runs: _Runs, window: int) -> pa.Array:
-    sizes = runs.lengths + window - 1
-    return binary_array(data[ranges(runs.places, sizes)], offsets_of(sizes))
+def _segment_bytes(data: np.ndarray, places: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    return binary_array(data[ranges(places, sizes)], offsets_of(sizes))
 
 
 def _covered(size: int, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -206,31 +205,46 @@ def _shared_segments(docs: pa.RecordBatch, window: int, gram: int) -> Columns:
     runs = _find_runs(data, offsets, window, gram)
     shared = ~_listed_windows(docs["unique"], offsets)[runs.places]
     runs = _Runs(*(column[shared] for column in runs))
-    starts = runs.places - offsets[runs.rows]
-    return runs.anchors, _segment_bytes(data, runs, window), docs["doc_id"].take(runs.rows), starts
+    segments = _segment_bytes(data, runs.places, runs.lengths + window - 1)
+    return runs.anchors, segments, docs["doc_id"].take(runs.rows), runs.places - offsets[runs.rows]
+
+
+def _first_runs(segments: pa.RecordBatch, window: int) -> pa.RecordBatch:
+    """The segments, cut down to the runs of windows that come first in their bucket."""
+    # Segments share no window, so this puts all windows in the order of the corpus.
+    segments = segments.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+    data, offsets = bytes_of(segments["segment"])
+    places = ranges(offsets[:-1], _window_counts(offsets, window))
+    earliest = np.full(len(data), len(data))
+    np.minimum.at(earliest, bucket_pointers(data, window)[places], places)
+    is_first = np.zeros(len(data) + 1, dtype=bool)
+    is_first[earliest] = True
+
+    starts, ends = flagged_ranges(is_first[:-1], offsets)
+    rows = rows_at(offsets, starts)
+    return pa.record_batch(
+        {
+            "segment": _segment_bytes(data, starts, ends - starts + window - 1),
+            "doc_id": segments["doc_id"].take(rows),
+            "start": segments["start"].to_numpy()[rows] + starts - offsets[rows],
+        }
+    )
 
 
 def _split_segments(segments: pa.RecordBatch, window: int, gram: int) -> Columns:
+    """Anchor anew, by longer q-grams, only those windows that no other at hand comes before."""
+    segments = _first_runs(segments, window)
     data, offsets = bytes_of(segments["segment"])
     runs = _find_runs(data, offsets, window, gram)
+    pieces = _segment_bytes(data, runs.places, runs.lengths + window - 1)
     starts = segments["start"].to_numpy()[runs.rows] + runs.places - offsets[runs.rows]
-    return runs.anchors, _segment_bytes(data, runs, window), segments["doc_id"].take(runs.rows), starts
+    return runs.anchors, pieces, segments["doc_id"].take(runs.rows), starts
 
 
 def _first_windows(segments: pa.RecordBatch, window: int) -> Columns:
-    """The runs of windows that come first in their bucket. Segments share no window, so their order is the corpus's."""
-    segments = segments.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-    data, offsets = bytes_of(segments["segment"])
-    places = ranges(offsets[:-1], _window_counts(offsets, window))
-    buckets = bucket_pointers(data, window)[places]
-    earliest = np.full(len(data), len(data))
-    np.minimum.at(earliest, buckets, places)
-    firsts = places[earliest[buckets] == places]
-
-    opens = np.flatnonzero(starts_run(firsts - np.arange(len(firsts))))
-    rows = rows_at(offsets, firsts[opens])
-    starts = segments["start"].to_numpy()[rows] + firsts[opens] - offsets[rows]
-    return segments["doc_id"].take(rows), starts * _RUN_BASE + np.diff(opens, append=len(firsts))
+    firsts = _first_runs(segments, window)
+    lengths = _window_counts(bytes_of(firsts["segment"])[1], window)
+    return firsts["doc_id"], firsts["start"].to_numpy() * _RUN_BASE + lengths
 
 
 def _cut_repeats(docs: pa.RecordBatch, window: int) -> Columns:
