@@ -16,6 +16,8 @@ from shadowsift.llm.arrays import starts_run
 
 SLAB_BYTES = 1 << 20
 
+_ROWS_PER_CALL = 2000
+
 Batches = Iterable[pa.RecordBatch]
 Columns = Sequence[np.ndarray | pa.Array | list]
 
@@ -60,8 +62,9 @@ def map_whole_groups(df: DataFrame, key: str, compute: Callable[[pa.RecordBatch]
 
     def task(batches: Batches) -> Iterator[Columns]:
         unfinished = []
-        for batch in batches:
-            rows = pa.concat_batches([*unfinished, batch])
+        tables = (pa.Table.from_batches([batch]) for batch in batches)
+        for piece in (piece for table in tables for piece in table.to_batches(_ROWS_PER_CALL)):
+            rows = pa.concat_batches([*unfinished, piece])
             keys = rows[key].to_numpy()
             last_group = int(np.searchsorted(keys, keys[-1]))
             unfinished = [rows.slice(last_group)]

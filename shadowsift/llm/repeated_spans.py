@@ -46,6 +46,7 @@ from shadowsift.operators.joins import attach
 _RUN_BASE = 256
 _MAX_RUN = _RUN_BASE - 1
 _CACHED_BYTES = 1 << 16
+_SORTED_BYTES = 1 << 18
 _GRAM_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _ANCHORS = "anchor long, uses long, doc_id long, run long"
 _SEGMENTS = "anchor long, segment binary, doc_id long, start long"
@@ -81,7 +82,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, max_segments: int = 51
             break
         settled.append(segments.join(crowded, "anchor", "left_anti"))
         split = partial(_split_segments, window=min_bytes, gram=longer)
-        segments = _merge_copies(map_slabs(segments.join(crowded, "anchor", "left_semi"), split, _SEGMENTS, "segment"))
+        unsettled = segments.join(crowded, "anchor", "left_semi")
+        segments = _merge_copies(map_slabs(unsettled, split, _SEGMENTS, "segment", _SORTED_BYTES))
 
     routed = reduce(DataFrame.union, settled, segments)
     firsts = map_whole_groups(routed, "anchor", partial(_first_windows, window=min_bytes), "doc_id long, run long")
@@ -100,7 +102,8 @@ def bucket_pointers(data: np.ndarray, depth: int) -> np.ndarray:
     pointers = np.zeros(len(data) + depth, np.int64)
     suffixes, keys, known = np.arange(len(data)), eight_grams(data).byteswap(), 8
     while True:
-        order = np.argsort(keys)
+        # After the first pass the keys are nearly in order, which the stable sort exploits.
+        order = np.argsort(keys, stable=known > 8)
         suffixes, opens = suffixes[order], starts_run(keys[order])
         places, old = np.arange(len(suffixes)), pointers[suffixes]
         pointers[suffixes] = old + np.maximum.accumulate(places * opens) - np.maximum.accumulate(places * starts_run(old))
