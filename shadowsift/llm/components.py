@@ -6,6 +6,7 @@ Beyond", 2014. After them, each task also contracts the edges that it happens to
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from itertools import islice
 
@@ -21,14 +22,16 @@ from shadowsift.operators.joins import attach
 _BATCHES_PER_CONTRACTION = 100
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, edges_per_task: int = 1_000_000) -> DataFrame:
     """`node` and `root`, the smallest node reachable from it, given two columns of linked ids.
 
     Nodes that are their own root get no row.
     """
-    edges = _contract(links)
+    edges = _contract(_distinct_edges(links))
     while not _only_stars(edges):
-        edges = _contract(_small_star(_large_star(edges)))
+        # Neither step adds edges, and the more of them a task holds, the more it can contract.
+        n_tasks = math.ceil(edges.count() / edges_per_task)
+        edges = _contract(_distinct_edges(_small_star(_large_star(edges))).coalesce(n_tasks))
     return edges
 
 
@@ -43,7 +46,12 @@ def local_components(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.nd
     return roots
 
 
-def _contract(links: DataFrame) -> DataFrame:
+def _distinct_edges(links: DataFrame) -> DataFrame:
+    edges = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
+    return edges.where("node != root").distinct()
+
+
+def _contract(edges: DataFrame) -> DataFrame:
     def stars(batches: Batches) -> Iterator[Columns]:
         while held := list(islice(batches, _BATCHES_PER_CONTRACTION)):
             ends = np.concatenate([column.to_numpy() for column in pa.concat_batches(held).columns])
@@ -51,8 +59,7 @@ def _contract(links: DataFrame) -> DataFrame:
             roots = nodes[local_components(len(nodes), *np.split(numbers, 2))]
             yield nodes[nodes != roots], roots[nodes != roots]
 
-    edges = links.select(F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root"))
-    return store(map_partitions(edges.where("node != root").distinct(), stars, "node long, root long"))
+    return store(map_partitions(edges, stars, "node long, root long"))
 
 
 def _only_stars(edges: DataFrame) -> bool:

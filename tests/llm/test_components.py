@@ -14,5 +14,5 @@ def test_chains_hubs_loops_and_repeats_spread_over_many_tasks(spark):
     links += [(draw.randrange(200, 400), draw.randrange(200, 400)) for _ in range(120)] + links[:10] + [(999, 999)]
     expected = components({node for link in links for node in link}, links)
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        roots = connected_components(local_table(spark, links, "a bigint, b bigint"))
+        roots = connected_components(local_table(spark, links, "a bigint, b bigint"), edges_per_task=150)
     assert_rows(roots, [(node, root) for node, root in expected.items() if node != root])
