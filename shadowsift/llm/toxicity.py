@@ -40,9 +40,9 @@ IDENTITY_TERMS = (
 _STEM_BYTES = range(4, 9)
 _OCCURRENCES = 3
 _ROW_BITS = np.uint64(20)
-_MIN_Z_SCORE = 3.0
+_MIN_Z_SCORE, _MIN_ODDS_RATIO = 3.0, 3.0
 _SPARSITY = 0.1
-_STEPS = 300
+_STEPS, _STEPS_PER_PRUNING = 300, 50
 
 
 @dataclass(frozen=True)
@@ -181,12 +181,13 @@ def _count_documents(docs: pa.RecordBatch) -> Columns:
 
 
 def _telling_features(sample: DataFrame, max_features: int) -> np.ndarray:
-    """The features whose documents are toxic significantly more often than documents in general."""
+    """The features whose documents are toxic much more often, and significantly so, than documents in general."""
     n_rows, n_toxic = sample.agg(F.count("*"), F.count_if(F.col("toxic") == 1)).first()
     share = (n_toxic + 0.5) / (n_rows + 1)
     counts = map_slabs(sample, _count_documents, "feature long, n long, toxic long", max_bytes=4 << 20)
     z_score = (F.sum("toxic") - share * F.sum("n")) / F.sqrt(share * (1 - share) * (F.sum("n") + 1))
-    telling = counts.groupBy("feature").agg(z_score.alias("z")).where(F.col("z") >= _MIN_Z_SCORE)
+    strong = F.sum("toxic") * (1 - share) >= _MIN_ODDS_RATIO * share * (F.sum("n") - F.sum("toxic"))
+    telling = counts.groupBy("feature").agg(F.when(strong, z_score).alias("z")).where(F.col("z") >= _MIN_Z_SCORE)
     return telling.orderBy(F.desc("z"), "feature").limit(max_features).toArrow()["feature"].to_numpy().view(np.uint64)
 
 
@@ -212,6 +213,10 @@ class _Incidence:
         self._columns, offsets = values_of(lists.combine_chunks())
         self._rows, self._shape = row_numbers(offsets), (len(lists), n_columns)
 
+    def keep_columns(self, kept: np.ndarray) -> None:
+        cells = kept[self._columns]
+        self._rows, self._columns = self._rows[cells], self._columns[cells]
+
     def row_totals(self, per_column: np.ndarray) -> np.ndarray:
         return np.bincount(self._rows, per_column[self._columns], self._shape[0])
 
@@ -233,7 +238,7 @@ def _minimise_loss(examples: pa.Table, pairs: pa.Table, n_features: int, strengt
         return np.append(of_weights + _SPARSITY, errors.sum() + _sigmoid(bias) - 0.1)
 
     parameters, previous, steps = np.zeros(n_features + 1), np.zeros(n_features + 1), np.full(n_features + 1, 0.1)
-    for _ in range(_STEPS):
+    for step in range(1, _STEPS + 1):
         direction = np.sign(gradient(parameters[:-1], parameters[-1]))
         direction[:-1][(parameters[:-1] == 0) & (direction[:-1] > 0)] = 0
         agreement = direction * previous
@@ -241,4 +246,6 @@ def _minimise_loss(examples: pa.Table, pairs: pa.Table, n_features: int, strengt
         previous = np.where(agreement < 0, 0, direction)
         parameters -= previous * steps
         parameters[:-1] = parameters[:-1].clip(min=0)
+        if step % _STEPS_PER_PRUNING == 0:
+            present.keep_columns(parameters[:-1] > 0)
     return parameters[:-1], float(parameters[-1])
