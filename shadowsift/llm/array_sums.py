@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shadowsift.llm.arrays import list_array, offsets_of
 from shadowsift.llm.batches import Batches, Columns, map_partitions
@@ -14,6 +16,7 @@ from shadowsift.llm.batches import Batches, Columns, map_partitions
 ARRAY_BLOCKS = "block int, cells array<float>"
 
 _BLOCK_CELLS = 1 << 12
+_FAN_IN = 4096
 
 
 def as_blocks(array: np.ndarray) -> Columns:
@@ -22,8 +25,8 @@ def as_blocks(array: np.ndarray) -> Columns:
     return np.arange(len(offsets) - 1, dtype=np.int32), list_array(array.astype(np.float32).ravel(), offsets)
 
 
-def sum_blocks(blocks: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
-    """The sum of all the arrays in `blocks`. Tasks keep running totals, and only the sum is collected."""
+def sum_blocks(blocks: DataFrame, shape: tuple[int, ...], n_arrays: int) -> np.ndarray:
+    """The sum of the roughly `n_arrays` arrays in `blocks`, through a tree of tasks. Only the sum is collected."""
 
     def add(batches: Batches) -> Iterator[Columns]:
         totals = defaultdict(np.float64)
@@ -34,6 +37,10 @@ def sum_blocks(blocks: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
             cells = np.concatenate(list(totals.values()), dtype=np.float32)
             yield list(totals), list_array(cells, offsets_of(list(map(len, totals.values()))))
 
+    while n_arrays > _FAN_IN:
+        n_arrays = math.ceil(n_arrays / _FAN_IN)
+        grouped = blocks.withColumn("branch", F.spark_partition_id() % n_arrays).repartition("block", "branch")
+        blocks = map_partitions(grouped, add, ARRAY_BLOCKS)
     sums = map_partitions(blocks.repartition("block"), add, ARRAY_BLOCKS).toArrow().sort_by("block")
     cells = sums["cells"].combine_chunks().flatten().to_numpy()
     return cells.reshape(shape) if cells.size else np.zeros(shape, np.float32)

@@ -6,16 +6,6 @@ import numpy as np
 import pyarrow as pa
 
 _ODD = np.uint64(0xD6E8FEB86659FD93)
-_HALF = np.uint64(32)
-
-
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble 64-bit unsigned integers, one to one."""
-    mixed = values ^ (values >> _HALF)
-    for _ in range(2):
-        mixed *= _ODD
-        mixed ^= mixed >> _HALF
-    return mixed
 
 
 def offsets_of(lengths: np.ndarray | list[int]) -> np.ndarray:

@@ -25,17 +25,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shadowsift.functions.hashing import mix
 from shadowsift.llm.array_sums import ARRAY_BLOCKS, as_blocks, sum_blocks
-from shadowsift.llm.arrays import (
-    KeyIndex,
-    binary_array,
-    bytes_of,
-    list_array,
-    mix,
-    offsets_of,
-    ranges,
-    row_sums,
-)
+from shadowsift.llm.arrays import KeyIndex, binary_array, bytes_of, list_array, offsets_of, ranges, row_sums
 from shadowsift.llm.batches import Batches, Columns, map_partitions, map_slabs, slabs
 from shadowsift.llm.tables import store, texts_of
 from shadowsift.llm.words import LEADING_BYTES, Words, spaced_words
@@ -156,10 +148,12 @@ class LanguageModel:
         """
         schema = "doc_id long, n_tokens long, n_known long, log_counts double, lift double, rare array<string>"
         score_batch = partial(_score_batch, self.lexicon, self.network, self.n_texts)
-        scored = store(map_slabs(texts_of(docs), score_batch, schema).withColumn("row", F.monotonically_increasing_id()))
+        scored = map_slabs(texts_of(docs), score_batch, schema)
+        scored = store(scored.withColumn("row", F.monotonically_increasing_id()))
 
         rare = scored.select("row", F.explode("rare").alias("word")).join(self.rare_counts, "word").groupBy("row")
-        corrections = rare.agg(F.count("*").alias("n_rare"), F.sum(F.log10(1 + F.col("count") / SMOOTHING)).alias("log_rare"))
+        log_rare = F.sum(F.log10(1 + F.col("count") / SMOOTHING))
+        corrections = rare.agg(F.count("*").alias("n_rare"), log_rare.alias("log_rare"))
         log_counts = F.col("log_counts") + F.zeroifnull("log_rare")
         log_total = math.log10(self.n_tokens + SMOOTHING * (self.n_types + 1))
         return scored.join(corrections, "row", "left").select(
@@ -171,7 +165,9 @@ class LanguageModel:
         )
 
 
-def fit_language_model(docs: DataFrame, hash_bits: int = 13, rounds: int = 3, shard_tokens: int = 2_000_000) -> LanguageModel:
+def fit_language_model(
+    docs: DataFrame, hash_bits: int = 13, rounds: int = 3, shard_tokens: int = 2_000_000
+) -> LanguageModel:
     """Learn from every `text` of `docs`. The model does not depend on how they are partitioned.
 
     Each feature template has 2 ** `hash_bits` rows of weights per level of the class tree. Each of the
@@ -190,12 +186,12 @@ def fit_language_model(docs: DataFrame, hash_bits: int = 13, rounds: int = 3, sh
 
     drawn = texts.select(F.xxhash64("doc_id", "text").alias("draw"), "text")
     encoded = store(map_slabs(drawn, partial(_encode, lexicon), "draw long, leaves binary"))
-    network = Network(_class_tree(encoded), _leaf_masses(words, lexicon, n_texts), hash_bits)
     n_shards = max(1, math.ceil(n_tokens / rounds / shard_tokens))
+    network = Network(_class_tree(encoded, n_shards), _leaf_masses(words, lexicon, n_texts), hash_bits)
     shards = encoded.withColumn("shard", F.expr(f"int(pmod(draw div {rounds}, {n_shards}))"))
     for round_no in range(rounds):
         due = shards.where(F.pmod("draw", F.lit(rounds)) == round_no).repartitionById(n_shards, "shard")
-        network.apply(_summed_updates(due, network), n_shards)
+        network.apply(_summed_updates(due, network, n_shards), n_shards)
     return LanguageModel(lexicon, words.where(~frequent), network, n_texts, n_tokens, n_types)
 
 
@@ -236,7 +232,7 @@ def _leaf_masses(words: DataFrame, lexicon: Lexicon, n_texts: int) -> np.ndarray
     return masses
 
 
-def _class_tree(encoded: DataFrame) -> np.ndarray:
+def _class_tree(encoded: DataFrame, n_parts: int) -> np.ndarray:
     """A place for each leaf, such that leaves that follow the same frequent words share classes."""
 
     def count_contexts(batches: Batches) -> Iterator[Columns]:
@@ -248,7 +244,8 @@ def _class_tree(encoded: DataFrame) -> np.ndarray:
         if counts.any():
             yield as_blocks(counts)
 
-    counts = sum_blocks(map_partitions(encoded.select("leaves"), count_contexts, ARRAY_BLOCKS), (N_LEAVES, _CONTEXT_LEAVES))
+    per_task = map_partitions(encoded.select("leaves"), count_contexts, ARRAY_BLOCKS)
+    counts = sum_blocks(per_task, (N_LEAVES, _CONTEXT_LEAVES), n_parts)
     expected = np.outer(counts.sum(axis=1), counts.sum(axis=0)) / max(counts.sum(), 1)
     profiles = (counts - expected) / (counts + expected + 1)
     groups = np.arange(N_LEAVES)[None]
@@ -267,12 +264,13 @@ def _first_component(points: np.ndarray) -> np.ndarray:
     return centred @ axis
 
 
-def _summed_updates(shards: DataFrame, network: Network) -> np.ndarray:
+def _summed_updates(shards: DataFrame, network: Network, n_shards: int) -> np.ndarray:
     def train(shard: pa.Table) -> pa.Table:
         update = network.local_update(*_decode(shard.sort_by("draw")["leaves"].combine_chunks()))
         return pa.table(list(as_blocks(update)), names=["block", "cells"])
 
-    return sum_blocks(shards.groupBy("shard").applyInArrow(train, ARRAY_BLOCKS), (len(network.weights), FAN_OUT + 1))
+    updates = shards.groupBy("shard").applyInArrow(train, ARRAY_BLOCKS)
+    return sum_blocks(updates, (len(network.weights), FAN_OUT + 1), n_shards)
 
 
 def _score_batch(lexicon: Lexicon, network: Network, n_texts: int, docs: pa.RecordBatch) -> Columns:

@@ -22,7 +22,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shadowsift.llm.arrays import list_array, mix, offsets_of, ranges, row_sums, starts_run, values_of
+from shadowsift.functions.hashing import mix
+from shadowsift.llm.arrays import list_array, offsets_of, ranges, row_sums, starts_run, values_of
 from shadowsift.llm.batches import Columns, map_slabs, map_whole_groups
 from shadowsift.llm.components import connected_components
 from shadowsift.llm.tables import store, texts_of

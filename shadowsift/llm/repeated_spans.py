@@ -24,13 +24,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shadowsift.functions.hashing import mix
 from shadowsift.llm.arrays import (
     binary_array,
     bytes_of,
     eight_grams,
     flagged_ranges,
     list_array,
-    mix,
     offsets_of,
     ranges,
     row_numbers,
@@ -40,7 +40,6 @@ from shadowsift.llm.arrays import (
 )
 from shadowsift.llm.batches import Columns, map_slabs, map_whole_groups
 from shadowsift.llm.tables import store, texts_of
-from shadowsift.operators.joins import attach
 
 # A run of consecutive windows is packed into one integer: its start times this, plus its length.
 _RUN_BASE = 256
@@ -106,7 +105,8 @@ def bucket_pointers(data: np.ndarray, depth: int) -> np.ndarray:
         order = np.argsort(keys, stable=known > 8)
         suffixes, opens = suffixes[order], starts_run(keys[order])
         places, old = np.arange(len(suffixes)), pointers[suffixes]
-        pointers[suffixes] = old + np.maximum.accumulate(places * opens) - np.maximum.accumulate(places * starts_run(old))
+        new_start, old_start = (np.maximum.accumulate(places * flags) for flags in (opens, starts_run(old)))
+        pointers[suffixes] = old + new_start - old_start
         suffixes = suffixes[~(opens & np.roll(opens, -1))]
         if known == depth or not suffixes.size:
             return pointers[: len(data)]

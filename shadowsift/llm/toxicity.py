@@ -19,9 +19,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shadowsift.llm.arrays import KeyIndex, list_array, mix, ranges, row_numbers, starts_run, values_of
+from shadowsift.functions.hashing import mix
+from shadowsift.llm.arrays import KeyIndex, list_array, ranges, row_numbers, starts_run, values_of
 from shadowsift.llm.batches import Columns, map_slabs, slabs
-from shadowsift.llm.tables import store, texts_of
+from shadowsift.llm.tables import bounded_sample, store, texts_of
 from shadowsift.llm.words import LEADING_BYTES, plain_words, shingles
 
 # Names of groups of people. Those on one line can stand in for each other in a sentence.
@@ -87,7 +88,7 @@ def fit_toxicity(
     gets the same low score.
     """
     known = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-    chosen = known.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(F.xxhash64("doc_id")).limit(max_rows)
+    chosen = bounded_sample(known.join(docs.select("doc_id"), "doc_id", "left_semi"), "doc_id", max_rows)
     labelled = texts_of(docs).join(F.broadcast(chosen), "doc_id")
     sketched = map_slabs(labelled, _with_sketch, "toxic int, sketch long, text string")
     sample = store(sketched.groupBy("toxic", "sketch").agg(F.min("text").alias("text")))

@@ -8,7 +8,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from shadowsift.llm.arrays import binary_array, bytes_of, eight_grams, flagged_ranges, mix, offsets_of, ranges
+from shadowsift.functions.hashing import mix
+from shadowsift.llm.arrays import binary_array, bytes_of, eight_grams, flagged_ranges, offsets_of, ranges
 
 # LEADING_BYTES[n] keeps the first n bytes of a little-endian integer.
 LEADING_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], dtype=np.uint64)
