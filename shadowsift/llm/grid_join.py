@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shadowsift.functions.hashing import salted_hash
 from shadowsift.llm.arrays import list_array, ranges, row_numbers, values_of
 from shadowsift.llm.batches import Batches, Columns, map_partitions
 from shadowsift.llm.components import connected_components, local_components
@@ -49,9 +50,12 @@ def near_duplicate_vectors(
         raise ValueError("min_cosine must lie between -1 and 1")
     epsilon = math.sqrt(2 - 2 * min_cosine) + _ROUNDING
     rows = vectors.select(F.col("vec_id").cast("long"), "label", "embedding").where("vec_id IS NOT NULL")
-    rows = rows.dropDuplicates(["vec_id"])
-    copies = rows.where(_is_comparable()).groupBy("label", "embedding")
-    distinct = store(copies.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
+    digest = F.struct(*(salted_hash(half, "label", "embedding").alias(half) for half in ("high", "low")))
+    rows = rows.withColumn("digest", F.when(_is_comparable(), digest))
+    ids = store(rows.select("vec_id", "digest").dropDuplicates(["vec_id"]))
+    copies = ids.where("digest IS NOT NULL").groupBy("digest")
+    copies = copies.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies"))
+    distinct = store(rows.dropDuplicates(["digest"]).join(copies, "digest").drop("vec_id", "digest"))
 
     blocks = _blocks_in_grid_order(distinct, epsilon, grid_dimensions, block_rows)
     pairs = _close_blocks(blocks, math.ceil(distinct.count() / block_rows), epsilon, grid_dimensions)
@@ -62,10 +66,10 @@ def near_duplicate_vectors(
     join_blocks = partial(_join_blocks, min_cosine=min_cosine, epsilon=epsilon)
     found = store(map_partitions(pairs, join_blocks, "node long, root long, links long"))
 
-    per_vector = distinct.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+    per_vector = copies.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
     per_vector = per_vector.join(connected_components(found.select("node", "root")), "node", "left")
     component = F.coalesce("root", "node", "vec_id")
-    return attach(rows, per_vector, ["label", "embedding"]).select(
+    return attach(ids, per_vector, ["digest"]).select(
         "vec_id",
         F.expr("coalesce(links, 0) + coalesce(copies - 1, 0)").alias("n_links"),
         component.alias("component_id"),
