@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from shadowsift.functions.hashing import mix
 from shadowsift.llm.array_sums import ARRAY_BLOCKS, as_blocks, sum_blocks
-from shadowsift.llm.arrays import KeyIndex, binary_array, bytes_of, list_array, offsets_of, ranges, row_sums
+from shadowsift.llm.arrays import KeyIndex, binary_array, bytes_of, list_array, offsets_of, row_sums
 from shadowsift.llm.batches import Batches, Columns, map_partitions, map_slabs, slabs
 from shadowsift.llm.tables import store, texts_of
 from shadowsift.llm.words import LEADING_BYTES, Words, spaced_words
@@ -41,7 +41,7 @@ _OWNED_LEAVES = N_LEAVES * 3 // 4
 _SHARING_BYTES = 3
 _MAX_FREQUENT_WORDS, _MAX_FREQUENT_BYTES = 1 << 20, 32
 _CONTEXT_LEAVES = 96
-_N_TEMPLATES = 4
+_N_TEMPLATES, _HISTORY = 4, 3
 _STEP_TOKENS = 2048
 _LEARNING_RATE, _ADAGRAD_START = 0.25, 32.0
 _BATCH_BYTES = 8 << 20
@@ -70,24 +70,24 @@ class Network:
     """
 
     def __init__(self, places: np.ndarray, masses: np.ndarray, hash_bits: int) -> None:
-        self.places, self.masses, self._hash_bits = places.astype(np.uint64), masses, hash_bits
+        self.places, self.masses, self._hash_bits = places, masses, hash_bits
         self.weights = np.zeros((LEVELS * _N_TEMPLATES << hash_bits, FAN_OUT), np.float32)
         self.uses = np.zeros(len(self.weights), np.float32)
         in_tree = masses[np.argsort(places)]
         children = [in_tree.reshape(FAN_OUT**level, FAN_OUT, -1).sum(axis=2) for level in range(LEVELS)]
         self._priors = [np.log(mass / mass.sum(axis=1, keepdims=True)).astype(np.float32) for mass in children]
 
-    def log10_probabilities(self, leaves: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """For each token of the texts that `offsets` delimit."""
+    def log10_probabilities(self, leaves: np.ndarray) -> np.ndarray:
+        """For each token of some texts, each of which closes with `END`."""
         totals = np.zeros(len(leaves))
-        for tokens, _, probabilities, choices in self._softmaxes(leaves, offsets, self.weights):
+        for tokens, _, probabilities, choices in self._softmaxes(leaves, self.weights):
             totals[tokens] += np.log10(probabilities.ravel()[choices])
         return totals
 
-    def local_update(self, leaves: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def local_update(self, leaves: np.ndarray) -> np.ndarray:
         """Train a copy. Per row of weights: its change times its number of uses, and then that number."""
         weights, uses = self.weights.copy(), self.uses.copy()
-        for _, rows, errors, choices in self._softmaxes(leaves, offsets, weights):
+        for _, rows, errors, choices in self._softmaxes(leaves, weights):
             errors.ravel()[choices] -= 1
             np.add.at(uses, rows.ravel(), np.float32(1))
             rates = (-_LEARNING_RATE / np.sqrt(_ADAGRAD_START + uses[rows])).astype(np.complex64)
@@ -103,28 +103,30 @@ class Network:
         self.weights += summed_updates[:, :-1] / np.maximum(used, 1)[:, None]
         self.uses += used / n_shards
 
-    def _softmaxes(self, leaves: np.ndarray, offsets: np.ndarray, weights: np.ndarray) -> Iterator[tuple]:
+    def _softmaxes(self, leaves: np.ndarray, weights: np.ndarray) -> Iterator[tuple]:
         """Per step and level: the tokens, their rows of weights, the softmax, and the flat places of the truth."""
-        targets = self.places[leaves]
-        contexts = self._contexts(targets, offsets)
+        padded = np.pad(leaves, (_HISTORY, 0), constant_values=END)
         tables = np.arange(LEVELS * _N_TEMPLATES).reshape(LEVELS, _N_TEMPLATES, 1) << self._hash_bits
         ones = np.ones((FAN_OUT, FAN_OUT), np.float32)
         for start in range(0, len(leaves), _STEP_TOKENS):
             tokens = slice(start, start + _STEP_TOKENS)
+            places = self.places[padded[start : tokens.stop + _HISTORY]]
+            contexts = self._contexts(places)
             for level in range(LEVELS):
-                node, child = np.divmod(targets[tokens].view(np.int64) // FAN_OUT ** (LEVELS - 1 - level), FAN_OUT)
-                rows = (contexts[:, tokens] + node) & ((1 << self._hash_bits) - 1) | tables[level]
+                node, child = np.divmod(places[_HISTORY:] // FAN_OUT ** (LEVELS - 1 - level), FAN_OUT)
+                rows = (contexts + node) & ((1 << self._hash_bits) - 1) | tables[level]
                 logits = weights.take(rows, axis=0).sum(axis=0) + self._priors[level].take(node, axis=0)
                 odds = np.exp(logits.clip(-40, 40, out=logits), out=logits)
                 yield tokens, rows, odds / (odds @ ones), np.arange(0, odds.size, FAN_OUT) + child
 
-    def _contexts(self, places: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def _contexts(self, places: np.ndarray) -> np.ndarray:
         """Hashes of the last word, the last two, the last but one, and the classes of the last three."""
-        depth = ranges(np.zeros_like(offsets[1:]), np.diff(offsets))
-        first, second, third = (np.where(depth < back, self.places[END], np.roll(places, back)) for back in (1, 2, 3))
+        end, first = self.places[END], places[2:-1]
+        second = np.where(first == end, end, places[1:-2])
+        third = np.where(second == end, end, places[:-3])
         per_class = N_LEAVES // FAN_OUT
         classes = (first // per_class * FAN_OUT + second // per_class) * FAN_OUT + third // per_class
-        return mix(np.stack([first, first * N_LEAVES + second, second, classes])).view(np.int64)
+        return mix(np.stack([first, first * N_LEAVES + second, second, classes]).view(np.uint64)).view(np.int64)
 
 
 @dataclass(frozen=True)
@@ -211,9 +213,8 @@ def _encode(lexicon: Lexicon, docs: pa.RecordBatch) -> Columns:
     return docs["draw"], binary_array(leaves.view(np.uint8), offsets * leaves.itemsize)
 
 
-def _decode(encoded: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    data, offsets = bytes_of(encoded)
-    return data.view(np.uint16), offsets // 2
+def _decode(encoded: pa.Array) -> np.ndarray:
+    return bytes_of(encoded)[0].view(np.uint16)
 
 
 def _leaf_masses(words: DataFrame, lexicon: Lexicon, n_texts: int) -> np.ndarray:
@@ -238,7 +239,7 @@ def _class_tree(encoded: DataFrame, n_parts: int) -> np.ndarray:
     def count_contexts(batches: Batches) -> Iterator[Columns]:
         counts = np.zeros((N_LEAVES, _CONTEXT_LEAVES))
         for slab in slabs(batches, "leaves"):
-            leaves = _decode(slab["leaves"])[0].astype(np.int64)
+            leaves = _decode(slab["leaves"]).astype(np.int64)
             cells = leaves * _CONTEXT_LEAVES + np.minimum(np.roll(leaves, 1), _CONTEXT_LEAVES - 1)
             counts += np.bincount(cells, minlength=counts.size).reshape(counts.shape)
         if counts.any():
@@ -266,7 +267,7 @@ def _first_component(points: np.ndarray) -> np.ndarray:
 
 def _summed_updates(shards: DataFrame, network: Network, n_shards: int) -> np.ndarray:
     def train(shard: pa.Table) -> pa.Table:
-        update = network.local_update(*_decode(shard.sort_by("draw")["leaves"].combine_chunks()))
+        update = network.local_update(_decode(shard.sort_by("draw")["leaves"].combine_chunks()))
         return pa.table(list(as_blocks(update)), names=["block", "cells"])
 
     updates = shards.groupBy("shard").applyInArrow(train, ARRAY_BLOCKS)
@@ -279,7 +280,7 @@ def _score_batch(lexicon: Lexicon, network: Network, n_texts: int, docs: pa.Reco
     rank, leaves = lexicon.look_up(words)
     leaves, offsets = _with_ends(leaves, words.offsets)
     counts = np.insert(np.append(lexicon.counts, 0)[rank], words.offsets[1:], n_texts)
-    lifts = network.log10_probabilities(leaves, offsets) - np.log10(network.masses)[leaves]
+    lifts = network.log10_probabilities(leaves) - np.log10(network.masses)[leaves]
     log_counts, lift = (np.add.reduceat(terms, offsets[:-1]) for terms in (np.log10(counts + SMOOTHING), lifts))
     rare = words._replace(starts=words.starts[rank < 0], ends=words.ends[rank < 0]).strings().view(pa.string())
     rare_lists = list_array(rare, offsets_of(rank < 0)[words.offsets])
