@@ -2,7 +2,7 @@
 
 Each takes a session and the folder that holds the tables, and returns a DataFrame. Those that write
 tables also take an `output` folder, by default a new one under `spark.checkpoint.dir`. Forests have
-the quick size.
+the quick size, except in `fit_full_size_forest`.
 
 Where SQL can state a result, the `*_sql` module beside the query does so for DuckDB, and the tests
 compare the two.
