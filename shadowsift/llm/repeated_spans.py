@@ -6,7 +6,8 @@ is routed by its *anchor*, the smallest hash of any q-gram in it. Equal windows
 so do most neighbours, which therefore travel together as one *segment* of text.
 
 1. A segment whose anchor occurs once in the corpus cannot repeat, and its bytes are never sent.
-2. Copies among the other segments are merged. Anchors that are still crowded are split by longer q-grams.
+2. The other stretches of text are cut into segments, with copies merged before and after. Anchors that
+   are still crowded are split by longer q-grams.
 3. Tasks sort the suffixes of their segments and report the first occurrence of every window.
 4. Each document loses the bytes of all its other windows.
 
@@ -48,7 +49,8 @@ _CACHED_BYTES = 1 << 16
 _SORTED_BYTES = 1 << 18
 _GRAM_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _ANCHORS = "anchor long, uses long, doc_id long, run long"
-_SEGMENTS = "anchor long, segment binary, doc_id long, start long"
+_STRETCHES = "segment binary, doc_id long, start long"
+_SEGMENTS = f"anchor long, {_STRETCHES}"
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 100, max_segments: int = 512) -> DataFrame:
@@ -73,7 +75,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, max_segments: int = 51
     unique = store(_runs_by_document(uses.where("uses = 1"), "unique"))
 
     with_unique = texts.join(unique, "doc_id", "left")
-    segments = _merge_copies(map_slabs(with_unique, partial(_shared_segments, window=min_bytes, gram=gram), _SEGMENTS))
+    stretches = _merge_copies(map_slabs(with_unique, partial(_shared_stretches, window=min_bytes), _STRETCHES))
+    split = partial(_anchor_segments, window=min_bytes, gram=gram)
+    segments = _merge_copies(map_slabs(stretches, split, _SEGMENTS, "segment"))
     settled = []
     for longer in longer_grams:
         crowded = store(segments.groupBy("anchor").count().where(F.col("count") > max_segments).select("anchor"))
@@ -192,8 +196,9 @@ def _runs_by_document(runs: DataFrame, name: str) -> DataFrame:
 
 
 def _merge_copies(segments: DataFrame) -> DataFrame:
-    earliest = segments.groupBy("anchor", "segment").agg(F.min(F.struct("doc_id", "start")).alias("earliest"))
-    return store(earliest.select("anchor", "segment", "earliest.*"))
+    content = segments.drop("doc_id", "start").columns
+    earliest = segments.groupBy(content).agg(F.min(F.struct("doc_id", "start")).alias("earliest"))
+    return store(earliest.select(*content, "earliest.*"))
 
 
 def _anchor_runs(docs: pa.RecordBatch, window: int, gram: int) -> Columns:
@@ -203,13 +208,19 @@ def _anchor_runs(docs: pa.RecordBatch, window: int, gram: int) -> Columns:
     return runs.anchors, runs.uses, docs["doc_id"].take(runs.rows), packed
 
 
-def _shared_segments(docs: pa.RecordBatch, window: int, gram: int) -> Columns:
+def _windows_except(docs: pa.RecordBatch, offsets: np.ndarray, window: int, *columns: str) -> np.ndarray:
+    """Flags for all windows of `docs` but those that the `columns` list."""
+    flags = _covered(offsets[-1], offsets[:-1], offsets[:-1] + _window_counts(offsets, window))
+    for column in columns:
+        flags &= ~_listed_windows(docs[column], offsets)
+    return flags
+
+
+def _shared_stretches(docs: pa.RecordBatch, window: int) -> Columns:
     data, offsets = bytes_of(docs["text"])
-    runs = _find_runs(data, offsets, window, gram)
-    shared = ~_listed_windows(docs["unique"], offsets)[runs.places]
-    runs = _Runs(*(column[shared] for column in runs))
-    segments = _segment_bytes(data, runs.places, runs.lengths + window - 1)
-    return runs.anchors, segments, docs["doc_id"].take(runs.rows), runs.places - offsets[runs.rows]
+    starts, ends = flagged_ranges(_windows_except(docs, offsets, window, "unique"), offsets)
+    rows = rows_at(offsets, starts)
+    return _segment_bytes(data, starts, ends - starts + window - 1), docs["doc_id"].take(rows), starts - offsets[rows]
 
 
 def _first_runs(segments: pa.RecordBatch, window: int) -> pa.RecordBatch:
@@ -236,7 +247,10 @@ def _first_runs(segments: pa.RecordBatch, window: int) -> pa.RecordBatch:
 
 def _split_segments(segments: pa.RecordBatch, window: int, gram: int) -> Columns:
     """Anchor anew, by longer q-grams, only those windows that no other at hand comes before."""
-    segments = _first_runs(segments, window)
+    return _anchor_segments(_first_runs(segments, window), window, gram)
+
+
+def _anchor_segments(segments: pa.RecordBatch, window: int, gram: int) -> Columns:
     data, offsets = bytes_of(segments["segment"])
     runs = _find_runs(data, offsets, window, gram)
     pieces = _segment_bytes(data, runs.places, runs.lengths + window - 1)
@@ -252,8 +266,7 @@ def _first_windows(segments: pa.RecordBatch, window: int) -> Columns:
 
 def _cut_repeats(docs: pa.RecordBatch, window: int) -> Columns:
     data, offsets = bytes_of(docs["text"])
-    repeated = _covered(len(data), offsets[:-1], offsets[:-1] + _window_counts(offsets, window))
-    repeated &= ~(_listed_windows(docs["unique"], offsets) | _listed_windows(docs["first"], offsets))
+    repeated = _windows_except(docs, offsets, window, "unique", "first")
     first_windows, last_windows = flagged_ranges(repeated, offsets)
     removed = _covered(len(data), first_windows, last_windows + window - 1)
 
