@@ -54,7 +54,9 @@ def slabs(batches: Batches, sized_by: str = "text", max_bytes: int = SLAB_BYTES)
             yield batch.slice(start, end - start)
 
 
-def map_whole_groups(df: DataFrame, key: str, compute: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
+def map_whole_groups(
+    df: DataFrame, key: str, compute: Callable[[pa.RecordBatch], Columns], schema: str, partitions: int | None = None
+) -> DataFrame:
     """Run `compute` on batches of whole groups, sorted by the integer `key`.
 
     The caller bounds the size of a group. Many small groups share one call.
@@ -72,4 +74,5 @@ def map_whole_groups(df: DataFrame, key: str, compute: Callable[[pa.RecordBatch]
                 yield compute(rows.slice(0, last_group))
         yield from map(compute, unfinished)
 
-    return map_partitions(df.repartition(key).sortWithinPartitions(key), task, schema)
+    grouped = df.repartition(partitions, key) if partitions else df.repartition(key)
+    return map_partitions(grouped.sortWithinPartitions(key), task, schema)

@@ -5,10 +5,12 @@ The sorting is from Schürmann and Stoye, "An incomplex algorithm for fast suffi
 is routed by its *anchor*, the smallest hash of any q-gram in it. Equal windows have equal anchors, and
 so do most neighbours, which therefore travel together as one *segment* of text.
 
-1. A segment whose anchor occurs once in the corpus cannot repeat, and its bytes are never sent.
-2. The other stretches of text are cut into segments, with copies merged before and after. Anchors that
-   are still crowded are split by longer q-grams.
-3. Tasks sort the suffixes of their segments and report the first occurrence of every window.
+1. A segment whose anchor occurs once in the corpus cannot repeat, and its bytes are never sent. Anchors
+   are counted in shards of bounded size, to which they travel as arrays.
+2. The other stretches of text are cut into segments, with copies merged before. Anchors that are still
+   crowded are split by longer q-grams.
+3. Tasks sort the suffixes of segments that differ but share an anchor, and report the first occurrence
+   of every window.
 4. Each document loses the bytes of all its other windows.
 
 Hashes only route. Whether two windows are equal is always decided on their bytes.
@@ -39,7 +41,7 @@ from shadowsift.llm.arrays import (
     starts_run,
     values_of,
 )
-from shadowsift.llm.batches import Columns, map_slabs, map_whole_groups
+from shadowsift.llm.batches import Columns, map_slabs, map_whole_groups, slabs
 from shadowsift.llm.tables import store, texts_of
 
 # A run of consecutive windows is packed into one integer: its start times this, plus its length.
@@ -48,9 +50,14 @@ _MAX_RUN = _RUN_BASE - 1
 _CACHED_BYTES = 1 << 16
 _SORTED_BYTES = 1 << 18
 _GRAM_FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_ANCHORS = "anchor long, uses long, doc_id long, run long"
+_SHARD_BYTES = 1 << 24
+_PARCEL_BYTES = 1 << 24
+# An empty run, which stands for all runs of an anchor that is already known to repeat.
+_REPEATED = 0
+_RUN_PARCELS = "shard long, doc_id array<long>, run array<long>"
+_ANCHOR_PARCELS = f"{_RUN_PARCELS}, anchor array<long>"
 _STRETCHES = "segment binary, doc_id long, start long"
-_SEGMENTS = f"anchor long, {_STRETCHES}"
+_SEGMENTS = f"anchor long, uses long, {_STRETCHES}"
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 100, max_segments: int = 512) -> DataFrame:
@@ -70,14 +77,14 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, max_segments: int = 51
     gram, *longer_grams = sorted({max(8, min_bytes // 3), max(8, 4 * min_bytes // 5), min_bytes})
     texts = texts_of(docs).where("doc_id IS NOT NULL")
 
-    anchors = map_slabs(texts, partial(_anchor_runs, window=min_bytes, gram=gram), _ANCHORS).groupBy("anchor")
-    uses = anchors.agg(F.sum("uses").alias("uses"), F.min("doc_id").alias("doc_id"), F.min("run").alias("run"))
-    unique = store(_runs_by_document(uses.where("uses = 1"), "unique"))
+    n_shards = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _SHARD_BYTES + 1
+    partitions = max(n_shards, docs.sparkSession.sparkContext.defaultParallelism)
+    unique = store(_unique_runs(texts, min_bytes, gram, n_shards, partitions))
 
-    with_unique = texts.join(unique, "doc_id", "left")
+    with_unique = texts.repartition(partitions, "doc_id").join(unique.hint("shuffle_hash"), "doc_id", "left")
     stretches = _merge_copies(map_slabs(with_unique, partial(_shared_stretches, window=min_bytes), _STRETCHES))
     split = partial(_anchor_segments, window=min_bytes, gram=gram)
-    segments = _merge_copies(map_slabs(stretches, split, _SEGMENTS, "segment"))
+    segments = store(map_slabs(stretches, split, _SEGMENTS, "segment"))
     settled = []
     for longer in longer_grams:
         crowded = store(segments.groupBy("anchor").count().where(F.col("count") > max_segments).select("anchor"))
@@ -85,12 +92,14 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 100, max_segments: int = 51
             break
         settled.append(segments.join(crowded, "anchor", "left_anti"))
         split = partial(_split_segments, window=min_bytes, gram=longer)
-        unsettled = segments.join(crowded, "anchor", "left_semi")
+        unsettled = _merge_copies(segments.join(crowded, "anchor", "left_semi"))
         segments = _merge_copies(map_slabs(unsettled, split, _SEGMENTS, "segment", _SORTED_BYTES))
 
     routed = reduce(DataFrame.union, settled, segments)
-    firsts = map_whole_groups(routed, "anchor", partial(_first_windows, window=min_bytes), "doc_id long, run long")
-    marked = with_unique.join(store(_runs_by_document(firsts, "first")), "doc_id", "left").dropDuplicates(["doc_id"])
+    find_firsts = partial(_first_windows, window=min_bytes)
+    firsts = map_whole_groups(routed, "anchor", find_firsts, "doc_id long, run long", partitions)
+    firsts = store(firsts.groupBy("doc_id").agg(F.collect_list("run").alias("first")))
+    marked = with_unique.join(firsts.hint("shuffle_hash"), "doc_id", "left").dropDuplicates(["doc_id"])
     schema = "doc_id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
     return map_slabs(marked, partial(_cut_repeats, window=min_bytes), schema)
 
@@ -191,8 +200,45 @@ def _listed_windows(packed_runs: pa.Array, offsets: np.ndarray) -> np.ndarray:
     return _covered(offsets[-1], np.minimum(places, limits), np.minimum(places + lengths, limits))
 
 
-def _runs_by_document(runs: DataFrame, name: str) -> DataFrame:
-    return runs.groupBy("doc_id").agg(F.collect_list("run").alias(name))
+def _unique_runs(texts: DataFrame, window: int, gram: int, n_shards: int, partitions: int) -> DataFrame:
+    """Per `doc_id`, the array `unique` of the packed runs whose anchor occurs once in the corpus."""
+
+    def keep_unique(parcels: pa.Table) -> pa.Table:
+        doc_ids, runs, _ = _once_per_anchor(*_unpack(parcels))
+        doc_ids, runs = doc_ids[runs != _REPEATED], runs[runs != _REPEATED]
+        return pa.table(_parcels(doc_ids, n_shards, doc_ids, runs), ["shard", "doc_id", "run"])
+
+    def by_document(parcels: pa.Table) -> pa.Table:
+        return pa.table(_lists_by(*_unpack(parcels)), ["doc_id", "unique"])
+
+    find = partial(_anchor_parcels, window=window, gram=gram, n_shards=n_shards)
+    anchors = map_slabs(texts, find, _ANCHOR_PARCELS, max_bytes=_PARCEL_BYTES)
+    unique = anchors.repartition(partitions, "shard").groupBy("shard").applyInArrow(keep_unique, _RUN_PARCELS)
+    shards = unique.repartition(partitions, "shard").groupBy("shard")
+    return shards.applyInArrow(by_document, "doc_id long, unique array<long>")
+
+
+def _lists_by(keys: np.ndarray, *columns: np.ndarray) -> Columns:
+    """The distinct keys, and for each the list of its values in every column."""
+    order = np.argsort(keys)
+    starts = np.flatnonzero(starts_run(keys[order]))
+    return [keys[order[starts]], *(list_array(column[order], np.append(starts, len(keys))) for column in columns)]
+
+
+def _parcels(keys: np.ndarray, n_shards: int, *columns: np.ndarray) -> Columns:
+    return _lists_by((mix(keys.view(np.uint64)) % np.uint64(n_shards)).view(np.int64), *columns)
+
+
+def _unpack(parcels: pa.Table) -> list[np.ndarray]:
+    return [values_of(column.combine_chunks())[0] for column in parcels.drop_columns("shard").columns]
+
+
+def _once_per_anchor(doc_ids: np.ndarray, runs: np.ndarray, anchors: np.ndarray) -> tuple[np.ndarray, ...]:
+    """One entry per anchor, whose run is `_REPEATED` if there were several."""
+    order = np.argsort(anchors)
+    opens = starts_run(anchors[order])
+    kept = order[opens]
+    return doc_ids[kept], np.where(np.roll(opens, -1)[opens], runs[kept], _REPEATED), anchors[kept]
 
 
 def _merge_copies(segments: DataFrame) -> DataFrame:
@@ -205,7 +251,13 @@ def _anchor_runs(docs: pa.RecordBatch, window: int, gram: int) -> Columns:
     data, offsets = bytes_of(docs["text"])
     runs = _find_runs(data, offsets, window, gram)
     packed = (runs.places - offsets[runs.rows]) * _RUN_BASE + runs.lengths
-    return runs.anchors, runs.uses, docs["doc_id"].take(runs.rows), packed
+    return docs["doc_id"].to_numpy()[runs.rows], np.where(runs.uses == 1, packed, _REPEATED), runs.anchors
+
+
+def _anchor_parcels(docs: pa.RecordBatch, window: int, gram: int, n_shards: int) -> Columns:
+    found = [_anchor_runs(slab, window, gram) for slab in slabs([docs])]
+    doc_ids, runs, anchors = _once_per_anchor(*map(np.concatenate, zip(*found)))
+    return _parcels(anchors, n_shards, doc_ids, runs, anchors)
 
 
 def _windows_except(docs: pa.RecordBatch, offsets: np.ndarray, window: int, *columns: str) -> np.ndarray:
@@ -255,11 +307,19 @@ def _anchor_segments(segments: pa.RecordBatch, window: int, gram: int) -> Column
     runs = _find_runs(data, offsets, window, gram)
     pieces = _segment_bytes(data, runs.places, runs.lengths + window - 1)
     starts = segments["start"].to_numpy()[runs.rows] + runs.places - offsets[runs.rows]
-    return runs.anchors, pieces, segments["doc_id"].take(runs.rows), starts
+    return runs.anchors, runs.uses, pieces, segments["doc_id"].take(runs.rows), starts
 
 
 def _first_windows(segments: pa.RecordBatch, window: int) -> Columns:
-    firsts = _first_runs(segments, window)
+    """The runs of first windows. A segment that is alone with its anchor, apart from later copies, is one as it is."""
+    segments = segments.sort_by([(name, "ascending") for name in ("anchor", "doc_id", "start")])
+    _, originals = np.unique(segments["segment"].dictionary_encode().indices.to_numpy(), return_index=True)
+    segments = segments.take(originals)
+    opens = starts_run(segments["anchor"].to_numpy())
+    alone = opens & np.roll(opens, -1) & (segments["uses"].to_numpy() == 1)
+    firsts = segments.filter(alone).select(["segment", "doc_id", "start"])
+    if not alone.all():
+        firsts = pa.concat_batches([firsts, _first_runs(segments.filter(~alone), window).cast(firsts.schema)])
     lengths = _window_counts(bytes_of(firsts["segment"])[1], window)
     return firsts["doc_id"], firsts["start"].to_numpy() * _RUN_BASE + lengths
 

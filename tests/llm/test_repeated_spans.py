@@ -1,10 +1,12 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from shadowsift.llm import repeated_spans
 from shadowsift.llm.repeated_spans import bucket_pointers, remove_repeats
 from tests.llm.brute_force import without_repeats
 from tests.llm.corpora import documents, edited, prose
@@ -28,6 +30,21 @@ def test_removal_equals_brute_force(spark, min_bytes, max_segments):
     assert_rows(remove_repeats(docs, min_bytes, max_segments), without_repeats(texts, min_bytes))
 
 
+def test_tasks_grow_with_the_corpus_and_remove_the_same(spark, monkeypatch):
+    monkeypatch.setattr(repeated_spans, "_SHARD_BYTES", 10_000)
+    texts = corpus()
+    result = remove_repeats(documents(spark, texts))
+    assert result.rdd.getNumPartitions() >= sum(len(text or "") for text in texts.values()) // 10_000
+    assert_rows(result, without_repeats(texts, 100))
+
+
+def test_mere_copies_of_a_segment_are_not_sorted(monkeypatch):
+    monkeypatch.setattr(repeated_spans, "bucket_pointers", lambda *_: pytest.fail("sorted suffixes"))
+    copies = {"anchor": [7, 7], "uses": [1, 1], "segment": [b"abcdefghij"] * 2, "doc_id": [5, 2], "start": [0, 1]}
+    doc_ids, runs = repeated_spans._first_windows(pa.record_batch(copies), window=8)
+    assert (doc_ids.to_pylist(), runs.tolist()) == ([2], [256 + 3])
+
+
 def test_matches_do_not_cross_documents(spark):
     text = prose(60, "whole").encode().hex()[:150]
     docs = documents(spark, {1: text[:75], 2: text[75:], 3: text, 4: text[:99], 5: text[50:]}).coalesce(1)
