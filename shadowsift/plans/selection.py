@@ -31,7 +31,7 @@ from shadowsift.operators.decisions import IMPORTANT, round_summary, surviving_f
 from shadowsift.operators.hits import hit_counts, shadow_hits
 from shadowsift.operators.validation import CheckedRows
 from shadowsift.plans.settings import Settings
-from shadowsift.plans.trials import Round, TrialLog, can_run_trials, store_matrix
+from shadowsift.plans.trials import AnyRound, TrialLog, can_run_trials, new_round, store_matrix
 from shadowsift.session import run_concurrently
 from shadowsift.sources.folders import Folder
 from shadowsift.sources.journal import Journal, output_folder
@@ -127,7 +127,7 @@ class Selection:
         round_no, active, converged = self._progress(matrix)
         while active and not converged:
             round_no += 1
-            round_ = Round(matrix, self.settings, round_no, active)
+            round_ = new_round(matrix, self.settings, round_no, active)
             missing = self._trials.missing(round_)
             self._trials.run(round_, missing[:max_trials], attempt)
             if max_trials is not None:
@@ -155,7 +155,7 @@ class Selection:
         state = rounds[-1].read_json("state.json")
         return len(rounds), state["active"], state["converged"]
 
-    def _decide(self, round_: Round) -> tuple[list[int], bool]:
+    def _decide(self, round_: AnyRound) -> tuple[list[int], bool]:
         """Judge and store a round. Returns the predictors that stay and whether it converged."""
         # A round's log has two rows per trial and predictor, so one partition spares all shuffles.
         log = self._trials.read_round(round_).coalesce(1)
