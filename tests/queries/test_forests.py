@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from shadowsift import current_result
+from shadowsift import ForestSize, current_result
 from shadowsift.queries import forests, streams
 from shadowsift.sources.plant_tables import PREDICTORS
 from tests.odd_tables import odd_tables
@@ -42,6 +42,11 @@ def test_the_full_size_forest_beats_its_trees(spark, plant_folder, usable, outpu
     assert current_result(spark, output).read("importances").toPandas().importance.sum() == pytest.approx(1)
 
 
+def test_the_full_size_forest_remembers_the_node_of_each_row(spark, empty_folder, monkeypatch):
+    monkeypatch.setattr(forests.forest_studies, "error_by_tree", lambda rows, size, output: size)
+    assert forests.fit_full_size_forest(spark, empty_folder) == ForestSize(500, 30, min_leaf=100, cache_node_ids=True)
+
+
 def test_strong_predictors_are_eliminated_last(spark, plant_folder, usable):
     steps = forests.eliminate_predictors(spark, plant_folder).toPandas()
     assert steps.groupby("step_no").size().tolist() == list(range(12, 0, -1))
