@@ -11,11 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shadowsift.functions.hashing import uniform_draw
-from shadowsift.session import session_settings
+from shadowsift.session import DROP_SHUFFLE_FILES, session_settings
 from shadowsift.sources.folders import Folder, materialize
 
 _BYTES_PER_CORE = 4 << 20
-_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -43,5 +42,5 @@ def bounded_sample(df: DataFrame, key: str, max_rows: int) -> DataFrame:
 
 def store(df: DataFrame) -> DataFrame:
     """`materialize`, and free the shuffle files behind `df` at once, since they can hold the whole corpus."""
-    with session_settings(df.sparkSession, _DROP_SHUFFLE_FILES):
+    with session_settings(df.sparkSession, DROP_SHUFFLE_FILES):
         return materialize(df)
