@@ -26,7 +26,8 @@ from shadowsift.streaming.votes import VoteDecisions
 ALERTS_START = "2025-02-01"
 SCORING_START = "2025-03-01"
 
-_BYTES_PER_STATE_PARTITION = 8 << 30
+# A task holds its partition's part of a batch in hash tables, at some 30 times the size of the files.
+_BYTES_PER_STATE_PARTITION = 16 << 20
 
 
 def stream_ingest_lines(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
