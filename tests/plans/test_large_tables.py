@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shadowsift import QUICK_FOREST, ForestSize, Settings, resume_selection, run_selection, run_trials, training_rows
 from shadowsift.models import binned_forest
 from shadowsift.operators import blocks, permutation
+from shadowsift.plans import studies
 from tests.builders import SHORT_VOTE, planted_table
 from tests.support import assert_rows
 
@@ -66,3 +67,11 @@ def test_a_rare_value_is_split_off_and_equal_labels_are_not_split(spark, step, i
         log = run_trials(training_rows(df, "id"), Settings(n_trials=1, size=ForestSize(20, 7))).toPandas()
     assert log.importance.sum() == pytest.approx(importance)
     assert np.allclose(log.importance[~log.is_shadow], importance, atol=0.25)
+
+
+def test_selections_side_by_side_agree_and_leave_nothing_cached(spark, rows):
+    cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    with as_if_large():
+        outcomes = studies.selection_stability(rows, SHORT_VOTE, [1, 2])
+    assert_rows(outcomes.where("selected").select("feature", "n_selected"), [("strong", 2), ("weak", 2)] * 2)
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
