@@ -75,3 +75,10 @@ def test_selections_side_by_side_agree_and_leave_nothing_cached(spark, rows):
         outcomes = studies.selection_stability(rows, SHORT_VOTE, [1, 2])
     assert_rows(outcomes.where("selected").select("feature", "n_selected"), [("strong", 2), ("weak", 2)] * 2)
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+
+
+def test_the_selected_predictors_do_as_well_as_all(rows):
+    with as_if_large():
+        models = {row.model: row for row in studies.compare_selected_with_all(rows, SHORT_VOTE).collect()}
+    assert models["selected"].features == ["strong", "weak"]
+    assert models["selected"].rmse < 1.15 * models["all"].rmse < 0.7 * models["mean"].rmse
