@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shadowsift import QUICK_FOREST, ForestSize, Settings, resume_selection, run_selection, run_trials, training_rows
 from shadowsift.models import binned_forest
 from shadowsift.operators import blocks, permutation
-from shadowsift.plans import studies
+from shadowsift.plans import selection, studies
 from tests.builders import SHORT_VOTE, planted_table
 from tests.support import assert_rows
 
@@ -82,3 +82,11 @@ def test_the_selected_predictors_do_as_well_as_all(rows):
         models = {row.model: row for row in studies.compare_selected_with_all(rows, SHORT_VOTE).collect()}
     assert models["selected"].features == ["strong", "weak"]
     assert models["selected"].rmse < 1.15 * models["all"].rmse < 0.7 * models["mean"].rmse
+
+
+def test_keyless_arrays_count_each_repeat(table):
+    arrays = table.select(F.array(table.columns[1:]).alias("vals"))
+    with as_if_large():
+        run = selection.select_from_arrays(arrays.union(arrays.limit(9)), "vals", **vars(SHORT_VOTE))
+    assert_rows(run.selected.select("col_no"), [(1,), (4,)])
+    assert_rows(run.importances.select("n_train").distinct(), [(3009,)])
