@@ -90,3 +90,14 @@ def test_keyless_arrays_count_each_repeat(table):
         run = selection.select_from_arrays(arrays.union(arrays.limit(9)), "vals", **vars(SHORT_VOTE))
     assert_rows(run.selected.select("col_no"), [(1,), (4,)])
     assert_rows(run.importances.select("n_train").distinct(), [(3009,)])
+
+
+def test_checked_shadows_keep_their_moments_and_lose_the_label(table, rows):
+    with as_if_large():
+        measured = studies.check_shadows(rows, SHORT_VOTE)
+    columns = table.drop("id", "label", "flat").toPandas().items()
+    moments = [("flat", 3000, 42.7, 0.0), *((name, 3000, real.mean(), real.std(ddof=0)) for name, real in columns)]
+    assert_rows(measured.drop("trial_no", "label_corr"), moments * 4)
+    assert_rows(measured.where("label_corr IS NULL AND stddev = 0").select("feature"), [("flat",)] * 4)
+    correlations = measured.toPandas().label_corr.dropna()
+    assert correlations.nunique() == 12 and 0.5 < correlations.abs().max() * np.sqrt(3000) < 4.5
