@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shadowsift import QUICK_FOREST, ForestSize, Settings, resume_selection, run_selection, run_trials, training_rows
 from shadowsift.models import binned_forest
 from shadowsift.operators import blocks, permutation
-from shadowsift.plans import selection, studies
+from shadowsift.plans import forest_studies, selection, studies
 from tests.builders import SHORT_VOTE, planted_table
 from tests.support import assert_rows
 
@@ -101,3 +101,10 @@ def test_checked_shadows_keep_their_moments_and_lose_the_label(table, rows):
     assert_rows(measured.where("label_corr IS NULL AND stddev = 0").select("feature"), [("flat",)] * 4)
     correlations = measured.toPandas().label_corr.dropna()
     assert correlations.nunique() == 12 and 0.5 < correlations.abs().max() * np.sqrt(3000) < 4.5
+
+
+def test_predictors_are_eliminated_from_the_weakest_to_the_strongest(rows):
+    with as_if_large():
+        steps = sorted(forest_studies.eliminate_predictors(rows, QUICK_FOREST).where("dropped").collect())
+    assert [step.feature for step in steps] == ["flat", "noise", "weak", "strong"]
+    assert steps[-1].rmse == pytest.approx(2, rel=0.1)
