@@ -108,3 +108,14 @@ def test_predictors_are_eliminated_from_the_weakest_to_the_strongest(rows):
         steps = sorted(forest_studies.eliminate_predictors(rows, QUICK_FOREST).where("dropped").collect())
     assert [step.feature for step in steps] == ["flat", "noise", "weak", "strong"]
     assert steps[-1].rmse == pytest.approx(2, rel=0.1)
+
+
+def test_the_error_rises_as_with_spark_ml(rows):
+    size = replace(QUICK_FOREST, num_trees=100)
+    with as_if_large():
+        binned = forest_studies.permutation_error_rise(rows, size, n_draws=3)
+    expected = forest_studies.permutation_error_rise(rows, size, n_draws=3)
+    assert binned.dtypes == expected.dtypes
+    assert_rows(binned.where("rise_mean = 0 OR rise_stddev = 0").select("feature"), [("flat",)])
+    for actual, wanted in zip(sorted(binned.collect()), sorted(expected.collect()), strict=True):
+        assert tuple(actual) == pytest.approx(tuple(wanted), abs=0.25)
