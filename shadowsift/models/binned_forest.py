@@ -6,7 +6,7 @@ tasks add up the histograms of their blocks, Spark sums them, and each node take
 
 The method is that of `ForestSize.regressor`: thresholds at quantiles of a sample, Poisson bootstrap
 weights on all rows, a random third of the features at each node, and splits by variance. The random
-draws are others. A block's sums are rounded to integers, so the order of adding them does not matter.
+draws are others. Labels are scaled to integers, so sums are exact in whatever order they are added.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import accumulate, pairwise
 
 import numpy as np
 from pyspark import RDD
@@ -33,6 +34,12 @@ MIN_CELLS = 1 << 21
 _MAX_DEPTH = 7
 _MAX_BINS = 256
 _MAX_PAIRED_BINS = 48
+# Up to here, scanning a block for the rows of each node is faster than sorting it by node.
+_MAX_SCANNED_NODES = 4
+_MAX_STEPS = 2.0**32
+# Below this weight, the labels of a cell sum to less than a unit, and a double holds both sums exactly.
+_MAX_PACKED_WEIGHT = 1 << 10
+_WEIGHT_UNIT = _MAX_PACKED_WEIGHT * _MAX_STEPS
 _QUANTILE_ROWS = 10_000
 _HISTOGRAM_CELLS = 1 << 20
 _SUMS_PER_TASK = 16
@@ -68,7 +75,7 @@ class Binning:
         thresholds = self.thresholds
 
         def bins(index: int, values: np.ndarray) -> np.ndarray:
-            return sum((values > threshold for threshold in thresholds[index]), np.zeros(len(values), np.uint8))
+            return _bounds_below(values, thresholds[index])
 
         normalised = rows.withColumn("label", self.matrix.labels.normalise(F.col("label")))
         return blocked(normalised, ROW_KEY, self.columns, n_rows, flags=flags, encode=bins)
@@ -97,6 +104,18 @@ class _Tree:
         yield from self.members(cells, left, 2 * node)
         yield from self.members(cells, rows ^ left, 2 * node + 1)
 
+    def growing_rows(self, cells: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, list[slice]]:
+        """The numbers of the flagged `rows` in each node with `candidates`, node after node, and each one's span."""
+        reached = {node: flags for node, flags in self.members(cells, rows) if node in self.candidates}
+        ends = list(accumulate(map(np.count_nonzero, reached.values()), initial=0))
+        spans = [slice(*span) for span in pairwise(ends)]
+        if len(reached) <= _MAX_SCANNED_NODES:
+            return np.concatenate([np.flatnonzero(flags) for flags in reached.values()]), spans
+        nodes = np.zeros(len(rows), np.uint8)
+        for node, flags in reached.items():
+            nodes += flags.view(np.uint8) * np.uint8(node)
+        return nodes.argsort(kind="stable")[len(rows) - ends[-1] :], spans
+
     def predict(self, cells: np.ndarray) -> np.ndarray:
         leaves = np.zeros(cells.shape[1], np.uint8)
         for node, rows in self.members(cells, np.ones(cells.shape[1], bool)):
@@ -135,7 +154,7 @@ class BinnedForest:
     def fit(cls, blocks: RDD, n_rows: int, slots: Sequence[int], size: ForestSize, seed: int) -> BinnedForest:
         """Fit on all rows of `blocks`, of which there are at most `n_rows`."""
         trees = [_Tree(f"{seed}/{tree_no}") for tree_no in range(size.num_trees)]
-        steps = 2.0 ** min(32, 60 - n_rows.bit_length())
+        steps = min(_MAX_STEPS, 2.0 ** (60 - n_rows.bit_length()))
         stages = max(math.ceil(math.log(blocks.getNumPartitions(), _SUMS_PER_TASK)), 1)
         for depth in range(size.max_depth):
             for tree in trees:
@@ -185,37 +204,71 @@ def _thresholds(sample: np.ndarray, max_bins: int) -> np.ndarray:
 
 def _histograms(block: Block, trees: Sequence[_Tree], n_bins: int, steps: float) -> np.ndarray:
     """Per growing node, candidate and bin: the block's weight there, and its weighted labels in `steps` per unit."""
-    n_rows, labels, histograms = len(block.labels), steps * block.labels, []
-    # As the two parts of a complex number, a weight and its label are added up in one pass.
-    terms = np.empty(n_rows, complex)
+    labels, histograms = np.rint(steps * block.labels), []
+    lowest = labels.min(initial=0)
+    columns, packed = list(block.cells), labels - lowest + _WEIGHT_UNIT
     for tree in trees:
-        draws = seeded("bootstrap", tree.seed, block.number).bit_generator.random_raw(n_rows // 4 + 1)
-        weights = sum((draws.view(np.uint16)[:n_rows] > bound).view(np.uint8) for bound in _POISSON_BOUNDS)
-        terms.real = weights
-        np.multiply(weights, labels, out=terms.imag)
-        members = dict(tree.members(block.cells, np.ones(n_rows, bool)))
-        masks = [-members[node].view(np.uint8) for node in tree.candidates]
-        columns = [_by_node(masks, [block.cells[slot] for slot in slots]) for slots in zip(*tree.candidates.values())]
-        histograms.append(_bin_sums(masks, columns, terms, n_bins))
-    return np.rint(np.concatenate(histograms)[..., None].view(float)).astype(np.int64)
-
-
-def _by_node(masks: Sequence[np.ndarray], choices: Sequence[np.ndarray | int]) -> np.ndarray:
-    """For each row, the choice of the node whose mask has its bits set, or 0. This is much faster than indexing."""
-    chosen = masks[0] & choices[0]
-    for mask, choice in zip(masks[1:], choices[1:]):
-        chosen |= mask & choice
-    return chosen
-
-
-def _bin_sums(masks: Sequence[np.ndarray], columns: Sequence[np.ndarray], terms: np.ndarray, n_bins: int) -> np.ndarray:
-    """The sums of `terms` by node, column and bin. Two columns share a pass, as the margins of their joint table."""
-    shape, sums = (len(masks) + 1, n_bins, n_bins if n_bins <= _MAX_PAIRED_BINS else 1), []
-    index = np.min_scalar_type(math.prod(shape)).type
-    starts, per_pass = _by_node(masks, range(1, shape[0])) * index(shape[1] * shape[2]), min(shape[2], 2)
-    for start in range(0, len(columns), per_pass):
-        first, *second = columns[start : start + per_pass]
-        joint = np.zeros(shape, complex)
-        np.add.at(joint.ravel(), sum(second, starts + first * index(shape[2])).astype(np.intp), terms)
-        sums += [joint[1:].sum(axis=axis) for axis in (2, 1)[: 1 + len(second)]]
-    return np.stack(sums, axis=1)
+        draws = seeded("bootstrap", tree.seed, block.number).bit_generator.random_raw(len(labels) // 4 + 1)
+        lots = draws.view(np.uint16)[: len(labels)]
+        rows, spans = tree.growing_rows(block.cells, lots > _POISSON_BOUNDS[0])
+        bins = np.empty((max(map(len, tree.candidates.values())), len(rows)), np.uint8)
+        # No row is out of range, and `take` is fastest in this mode.
+        for span, slots in zip(spans, tree.candidates.values()):
+            for slot, taken in zip(slots, bins[:, span]):
+                columns[slot].take(rows[span], out=taken, mode="wrap")
+        weights = _bounds_below(lots.take(rows, mode="wrap"), _POISSON_BOUNDS)
+        terms = packed.take(rows, mode="wrap")
+        terms *= weights
+        histograms.append(_bin_sums(spans, bins, weights, terms, n_bins))
+    sums = np.concatenate(histograms)
+    sums[..., 1] += sums[..., 0] * int(lowest)
+    return sums
+
+
+def _bounds_below(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """How many of a few `bounds` each value exceeds. This is much faster than a binary search."""
+    counts = np.zeros(len(values), np.uint8)
+    for bound in bounds:
+        counts += (values > bound).view(np.uint8)
+    return counts
+
+
+def _bin_sums(
+    spans: Sequence[slice], bins: np.ndarray, weights: np.ndarray, terms: np.ndarray, n_bins: int
+) -> np.ndarray:
+    """`_cell_sums` by node, column of `bins` and bin. Two columns share a pass, as the margins of their joint table."""
+    shape = (len(spans), n_bins, n_bins if n_bins <= _MAX_PAIRED_BINS else 1)
+    index, n_cells, per_pass = np.min_scalar_type(math.prod(shape)).type, shape[1] * shape[2], min(shape[2], 2)
+    sums, starts = np.empty((len(spans), len(bins), n_bins, 2), np.int64), np.empty(len(terms), index)
+    for number, span in enumerate(spans):
+        starts[span] = number * n_cells
+    for first in range(0, len(bins), per_pass):
+        places, *second = (column.astype(index) for column in bins[first : first + per_pass])
+        places *= index(shape[2])
+        for part in (starts, *second):
+            places += part
+        joint = _cell_sums(spans, places, weights, terms, n_cells).reshape(2, *shape)
+        sums[:, first] = np.einsum("pnij->nip", joint)
+        if second:
+            sums[:, first + 1] = np.einsum("pnij->njp", joint)
+    return sums
+
+
+def _cell_sums(
+    spans: Sequence[slice], places: np.ndarray, weights: np.ndarray, terms: np.ndarray, n_cells: int
+) -> np.ndarray:
+    """The exact sums of weights, and of weighted labels, in the `n_cells` of each node.
+
+    A term is a weight times the sum of `_WEIGHT_UNIT` and a label from 0 to `_MAX_STEPS`. So one pass adds up
+    the weights in the upper bits and the labels in the lower ones.
+    """
+    sums = np.empty((2, len(spans), n_cells))
+    both = np.bincount(places, terms, sums[0].size).reshape(-1, n_cells)
+    np.floor(both * (1 / _WEIGHT_UNIT), out=sums[0])
+    np.subtract(both, sums[0] * _WEIGHT_UNIT, out=sums[1])
+    # The labels of a crowded cell can reach into the upper bits, so those of its node take a pass of their own.
+    for number in np.flatnonzero(sums[0].max(axis=1) >= _MAX_PACKED_WEIGHT).tolist():
+        span = spans[number]
+        labels = np.bincount(places[span] - number * n_cells, terms[span] - weights[span] * _WEIGHT_UNIT, n_cells)
+        sums[:, number] = np.rint((both[number] - labels) / _WEIGHT_UNIT), labels
+    return sums
