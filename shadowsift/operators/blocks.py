@@ -1,7 +1,7 @@
 """A large matrix as blocks of NumPy columns, and shadows that travel between such blocks.
 
 Spark pays for every row that it shuffles, caches or hands to Python. Work that passes over the same
-rows dozens of times pays that once here, and afterwards only moves arrays.
+rows dozens of times hands them to Python once here, as they are read, and afterwards only moves arrays.
 
 Shadows are drawn as in `permutation`: each block permutes each of its columns, deals its rows out
 over all blocks, and permutes what it has received. Rows are hashed into blocks and sorted there, and
@@ -16,13 +16,15 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import RDD, StorageLevel
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shadowsift.functions.hashing import salted_hash
@@ -30,6 +32,8 @@ from shadowsift.functions.hashing import salted_hash
 _BLOCK_ROWS = 1 << 17
 _BLOCK_CELLS = 1 << 23
 _PARTITION_CELLS = 1 << 24
+_BUNDLED_BYTES = 1 << 24
+_BUNDLE_SCHEMA = "block_no int, keys binary, records binary"
 
 _Parcel = tuple[int, np.ndarray]
 
@@ -90,26 +94,24 @@ def blocked(
     n_blocks = max(math.ceil(n_rows / _BLOCK_ROWS), math.ceil(n_rows * width / _BLOCK_CELLS), 1)
     cores = df.sparkSession.sparkContext.defaultParallelism
     partitions = min(n_blocks, cores * (n_rows * width // (cores * _PARTITION_CELLS) + 1))
-
-    def pack(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by(key)
-        cells = np.stack([encode(index, rows[name].to_numpy()) for index, name in enumerate(columns)])
-        flagged = np.array([rows[name].to_numpy() for name in flag_names], bool)
-        parts = {"cells": cells, "labels": rows["label"].to_numpy(), "flags": flagged}
-        parts = {name: [part.tobytes()] for name, part in parts.items()}
-        return pa.table({"block_no": rows["_block"][:1], "dtype": [cells.dtype.str], **parts})
-
-    def unpack(row: Row) -> tuple[int, Block]:
-        labels = np.frombuffer(row.labels)
-        cells = np.frombuffer(row.cells, row.dtype).reshape(width, len(labels))
-        flagged = np.frombuffer(row.flags, bool).reshape(len(flag_names), len(labels))
-        return row.block_no, Block(row.block_no, cells, labels, flagged)
-
-    block_no = F.pmod(salted_hash("blocks", key), F.lit(n_blocks))
-    added = {"_block": block_no.cast("int"), **dict(zip(flag_names, flags))}
-    rows = df.select(key, *columns, "label").withColumns(added).repartitionById(n_blocks, "_block")
-    schema = "block_no int, dtype string, cells binary, labels binary, flags binary"
-    with kept(rows.groupBy("_block").applyInArrow(pack, schema).rdd.map(unpack).partitionBy(partitions)) as blocks:
+    arrays = [("cells", encode(0, np.zeros(0)).dtype, (width,)), ("flags", bool, (len(flags),))]
+    record = np.dtype([("block_no", np.int32), ("label", float), *arrays])
+
+    def encoded(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
+        records = np.empty(batch.num_rows, record)
+        *values, labels = batch["values"].flatten().to_numpy().reshape(-1, width + 1).T.copy()
+        records["block_no"], records["label"] = batch["block_no"].to_numpy(), labels
+        records["cells"] = np.stack([encode(index, column) for index, column in enumerate(values)]).T
+        for index, name in enumerate(flag_names):
+            records["flags"][:, index] = batch[name].to_numpy(zero_copy_only=False)
+        return batch.select(["key"]), records
+
+    block_no = F.pmod(salted_hash("blocks", key), F.lit(n_blocks)).cast("int")
+    # Spark converts one array to Arrow faster than as many columns.
+    rows = df.select(key, block_no, F.array(*columns, "label"), *flags).toDF("key", "block_no", "values", *flag_names)
+    bundles = rows.mapInArrow(lambda batches: _bundles(map(encoded, batches)), _BUNDLE_SCHEMA).rdd
+    grouped = bundles.map(lambda bundle: (bundle[0], bundle[1:])).groupByKey(partitions)
+    with kept(grouped.mapValues(partial(_assemble, record=record))) as blocks:
         sizes = blocks.mapValues(lambda block: len(block.labels)).collectAsMap()
         blocks.cleanShuffleDependencies(blocking=True)
         yield BlockedMatrix(blocks, np.cumsum([0, *(sizes.get(number, 0) for number in range(n_blocks))]))
@@ -131,6 +133,41 @@ def seeded(*parts: object) -> np.random.Generator:
     return np.random.default_rng(random.Random("/".join(map(str, parts))).getrandbits(128))
 
 
+def _bundles(batches: Iterable[tuple[pa.RecordBatch, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+    """`_bundle` the keys and records of a task, a bounded amount at a time."""
+    held, n_bytes = [], 0
+    for keys, records in batches:
+        held.append((keys, records))
+        n_bytes += keys.nbytes + records.nbytes
+        if n_bytes >= _BUNDLED_BYTES:
+            yield _bundle(*zip(*held))
+            held, n_bytes = [], 0
+    if held:
+        yield _bundle(*zip(*held))
+
+
+def _bundle(key_parts: Sequence[pa.RecordBatch], record_parts: Sequence[np.ndarray]) -> pa.RecordBatch:
+    """One row per block, with the keys and the records that go there."""
+    records = np.concatenate(record_parts)
+    order = records["block_no"].argsort()
+    keys, records = pa.concat_batches(key_parts), records.take(order)
+    block_nos, starts = np.unique(records["block_no"], return_index=True)
+    spans = [slice(*span) for span in pairwise([*starts, len(order)])]
+    header = keys.schema.serialize().to_pybytes()
+    key_streams = pa.array([header + keys.take(order[span]).serialize().to_pybytes() for span in spans], pa.binary())
+    record_bytes = pa.array([records[span].tobytes() for span in spans], pa.binary())
+    return pa.record_batch({"block_no": block_nos, "keys": key_streams, "records": record_bytes})
+
+
+def _assemble(bundles: Iterable[tuple[bytes, bytes]], record: np.dtype) -> Block:
+    """The block of all rows in `bundles`, in the order of their keys."""
+    key_parts, record_parts = zip(*bundles)
+    keys = pa.concat_tables(pa.ipc.open_stream(part).read_all() for part in key_parts).combine_chunks()
+    order = pc.sort_indices(keys, [(keys.column_names[0], "ascending")]).to_numpy()
+    records = np.frombuffer(b"".join(record_parts), record).take(order)
+    return Block(int(records["block_no"][0]), *(records[name].T.copy() for name in ("cells", "label", "flags")))
+
+
 def _permuted(cells: np.ndarray, generator: np.random.Generator) -> np.ndarray:
     # This is several times as fast as `Generator.permuted`.
     return np.stack([generator.choice(column, len(column), replace=False) for column in cells])

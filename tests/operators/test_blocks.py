@@ -1,4 +1,5 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -28,3 +29,28 @@ def test_shadows_are_independent_permutations_over_all_blocks_however_those_are_
 def test_blocks_without_rows_are_dealt_none(spark, monkeypatch, n_rows):
     monkeypatch.setattr(blocks, "_BLOCK_ROWS", 1)
     assert (np.sort(draws(spark, n_rows, "x")[0]) == np.arange(n_rows)).all()
+
+
+@pytest.mark.parametrize("key", ["-id", "struct(id % 3 AS high, -id AS low)", "string(id)", "timestamp_seconds(-id)"])
+def test_blocks_come_in_key_order_without_a_shuffle_of_single_rows(spark, monkeypatch, key):
+    monkeypatch.setattr(blocks, "_BLOCK_ROWS", 100)
+    df = spark.range(300, numPartitions=2).selectExpr(f"{key} AS key", "double(id) AS a", "double(id) AS label")
+    encoding = {"flags": [F.col("a") < 50], "encode": lambda index, values: (values % 7).astype(np.uint8)}
+    with blocks.blocked(df, "key", ["a"], 300, **encoding) as matrix:
+        found, lineage = matrix.blocks.collectAsMap(), matrix.blocks.toDebugString()
+    rows = df.orderBy("key").select(F.pmod(blocks.salted_hash("blocks", "key"), F.lit(3)), "label").collect()
+    assert sorted(found) == [0, 1, 2]
+    for number, block in found.items():
+        assert block.labels.tolist() == [label for block_no, label in rows if block_no == number == block.number]
+        assert np.array_equal(block.cells, [block.labels % 7]) and np.array_equal(block.flags, [block.labels < 50])
+    assert b"ShuffledRowRDD" not in lineage
+
+
+def test_a_task_sends_its_rows_off_in_bounded_bundles_and_loses_none(monkeypatch):
+    monkeypatch.setattr(blocks, "_BUNDLED_BYTES", 400)
+    records = np.zeros(50, [("block_no", np.int32), ("label", float), ("cells", np.uint8, (1,)), ("flags", bool, (0,))])
+    records["label"] = np.arange(50)[::-1]
+    batches = [(pa.record_batch({"key": part["label"].copy()}), part) for part in np.split(records, 5)]
+    bundles = pa.Table.from_batches(blocks._bundles(batches)).to_pydict()
+    assert bundles["block_no"] == [0, 0, 0]
+    assert blocks._assemble(zip(bundles["keys"], bundles["records"]), records.dtype).labels.tolist() == list(range(50))
