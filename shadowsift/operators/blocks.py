@@ -176,14 +176,20 @@ def _permuted(cells: np.ndarray, generator: np.random.Generator) -> np.ndarray:
 def _deal(numbered: tuple[int, Block], offsets: np.ndarray, salt: str) -> Iterator[tuple[int, _Parcel]]:
     """Deal all rows like cards onto one pile per block. The piles, stacked, are cut to the sizes of the blocks."""
     block_no, block = numbered
-    cells, n_blocks = _permuted(block.cells, seeded("deal", salt, block_no)), len(offsets) - 1
-    turn, pile = np.divmod(np.arange(offsets[block_no], offsets[block_no + 1]), n_blocks)
-    height, n_higher = divmod(offsets[-1], n_blocks)
-    bounds = np.searchsorted(np.sort(pile * height + np.minimum(pile, n_higher) + turn), offsets)
+    cells, bounds = _permuted(block.cells, seeded("deal", salt, block_no)), _parcel_bounds(block_no, offsets)
     for target in np.flatnonzero(np.diff(bounds)).tolist():
         yield target, (block_no, cells[:, bounds[target] : bounds[target + 1]].copy())
 
 
+def _parcel_bounds(block_no: int, offsets: np.ndarray) -> np.ndarray:
+    """How many of a block's rows lie below each of the `offsets` in the stacked piles. In a pile they lie together."""
+    n_piles = len(offsets) - 1
+    below, through, heights = (offsets[[block_no, block_no + 1, -1], None] + np.arange(n_piles)[::-1]) // n_piles
+    own, bottoms = through - below, np.cumsum(heights) - heights
+    cut = np.searchsorted(bottoms, offsets, side="right") - 1
+    return (np.cumsum(own) - own)[cut] + (offsets - (bottoms + below)[cut]).clip(0, own[cut])
+
+
 def _receive(numbered: tuple[int, tuple[Iterable[Block], Iterable[_Parcel]]], salt: str) -> Block:
     block_no, ((block,), parcels) = numbered
     received = np.concatenate([cells for _, cells in sorted(parcels, key=itemgetter(0))], axis=1)

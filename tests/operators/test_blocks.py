@@ -54,3 +54,16 @@ def test_a_task_sends_its_rows_off_in_bounded_bundles_and_loses_none(monkeypatch
     bundles = pa.Table.from_batches(blocks._bundles(batches)).to_pydict()
     assert bundles["block_no"] == [0, 0, 0]
     assert blocks._assemble(zip(bundles["keys"], bundles["records"]), records.dtype).labels.tolist() == list(range(50))
+
+
+@pytest.mark.parametrize("sizes", [[5], [0, 1, 0, 0], [7, 0, 31, 2, 16], [8, 8, 8, 8]])
+def test_parcels_are_those_of_dealing_row_by_row(sizes):
+    offsets, sources = np.cumsum([0, *sizes]), np.repeat(range(len(sizes)), sizes)
+    stacked = np.concatenate([sources[pile :: len(sizes)] for pile in range(len(sizes))])
+    for block_no in range(len(sizes)):
+        expected = [(stacked[:offset] == block_no).sum() for offset in offsets]
+        assert blocks._parcel_bounds(block_no, offsets).tolist() == expected
+
+
+def test_parcels_are_sized_without_listing_rows():
+    assert np.diff(blocks._parcel_bounds(1, np.arange(5) * 4 * 10**12)).tolist() == [10**12] * 4
