@@ -52,3 +52,12 @@ def test_only_flagged_rows_of_growing_nodes_are_visited():
     tree.open_level(2, [0])
     rows, spans = tree.growing_rows(np.array([[7, 0, 4, 6, 5, 3]], np.uint8), np.arange(6) != 3)
     assert [rows[span].tolist() for span in spans] == [[2, 4], [0]]
+
+
+@pytest.mark.parametrize("weight", [1, 2, 8])
+def test_one_pass_is_exact_when_all_rows_crowd_into_one_bin_with_the_highest_label(weight):
+    weights, bins = np.full(100_001, weight, np.uint8), np.zeros((3, 100_001), np.uint8)
+    terms = weights * np.uint64(binned_forest._WEIGHT_UNIT + int(STEPS))
+    runs = binned_forest._runs(weights, 0, len(weights), binned_forest._RUN_ROWS)
+    sums = sum(binned_forest._bin_sums(np.array([len(terms[run])]), bins[:, run], terms[run], 2) for run in runs)
+    assert sums.tolist() == [[[[100_001 * weight, 100_001 * weight * int(STEPS)], [0, 0]]] * 3]
