@@ -118,6 +118,21 @@ class _Tree:
             nodes += flags.view(np.uint8) * np.uint8(node)
         return nodes.argsort(kind="stable")[len(rows) - ends[-1] :], spans
 
+    def candidate_bins(self, columns: Sequence[np.ndarray], rows: np.ndarray, spans: Sequence[slice]) -> np.ndarray:
+        """For `growing_rows`, the bins of the first of their node's `candidates`, then of the second, and so on.
+
+        A wide block does not fit the processor's cache, so all nodes take from a column before the next is read.
+        """
+        slots = np.array(list(self.candidates.values()))
+        bins = np.empty((slots.shape[1], len(rows)), np.uint8)
+        nodes = [(rows[span], bins[:, span]) for span in spans]
+        node_nos, ranks = np.divmod(slots.argsort(axis=None), slots.shape[1])
+        for slot, node_no, rank in zip(slots[node_nos, ranks].tolist(), node_nos.tolist(), ranks.tolist()):
+            members, taken = nodes[node_no]
+            # No row is out of range, and `take` is fastest in this mode.
+            columns[slot].take(members, out=taken[rank], mode="wrap")
+        return bins
+
     def predict(self, cells: np.ndarray) -> np.ndarray:
         leaves = np.zeros(cells.shape[1], np.uint8)
         for node, rows in self.members(cells, np.ones(cells.shape[1], bool)):
@@ -213,11 +228,7 @@ def _histograms(block: Block, trees: Sequence[_Tree], n_bins: int, steps: float)
         draws = seeded("bootstrap", tree.seed, block.number).bit_generator.random_raw(len(labels) // 4 + 1)
         lots = draws.view(np.uint16)[: len(labels)]
         rows, spans = tree.growing_rows(block.cells, lots > _POISSON_BOUNDS[0])
-        bins = np.empty((max(map(len, tree.candidates.values())), len(rows)), np.uint8)
-        # No row is out of range, and `take` is fastest in this mode.
-        for span, slots in zip(spans, tree.candidates.values()):
-            for slot, taken in zip(slots, bins[:, span]):
-                columns[slot].take(rows[span], out=taken, mode="wrap")
+        bins = tree.candidate_bins(columns, rows, spans)
         weights = _bounds_below(lots.take(rows, mode="wrap"), _POISSON_BOUNDS)
         sums = np.zeros((len(spans), len(bins), n_bins, 2), np.int64)
         for run in _runs(weights, 0, len(rows), _RUN_ROWS):

@@ -61,3 +61,18 @@ def test_one_pass_is_exact_when_all_rows_crowd_into_one_bin_with_the_highest_lab
     runs = binned_forest._runs(weights, 0, len(weights), binned_forest._RUN_ROWS)
     sums = sum(binned_forest._bin_sums(np.array([len(terms[run])]), bins[:, run], terms[run], 2) for run in runs)
     assert sums.tolist() == [[[[100_001 * weight, 100_001 * weight * int(STEPS)], [0, 0]]] * 3]
+
+
+def test_a_column_is_read_for_all_its_nodes_before_the_next():
+    read = []
+
+    class Columns(list):
+        def __getitem__(self, slot):
+            read.append(slot)
+            return super().__getitem__(slot)
+
+    tree = binned_forest._Tree("seed", candidates={2: [2, 0], 3: [1, 2]})
+    columns = Columns(np.arange(12, dtype=np.uint8).reshape(3, 4))
+    bins = tree.candidate_bins(columns, np.array([1, 3, 0]), [slice(0, 2), slice(2, 3)])
+    assert bins.tolist() == [[9, 11, 4], [1, 3, 8]]
+    assert read == [0, 1, 2, 2]
