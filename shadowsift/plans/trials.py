@@ -5,13 +5,14 @@ from __future__ import annotations
 import math
 import random
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import replace
 from functools import partial
 from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
+from pyspark import RDD
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -110,6 +111,7 @@ class BinnedRound:
     """A `Round` on a large table, whose rows are binned once for all trials. They run only inside `prepared()`."""
 
     _binned: BlockedMatrix
+    _shared_sides: RDD | None
 
     def __init__(self, matrix: TrainingMatrix, settings: Settings, round_no: int, active: Sequence[int]) -> None:
         self.matrix, self.settings, self.round_no, self.active = matrix, settings, round_no, active
@@ -124,12 +126,20 @@ class BinnedRound:
 
     @contextmanager
     def prepared(self) -> Iterator[None]:
-        """Bin the rows, by the quantiles of those that the first trial trains on, and release them afterwards."""
+        """Bin the rows, by the quantiles of those that the first trial trains on, and release them afterwards.
+
+        Trials that redraw nothing also share one copy of their shadows, which is drawn here.
+        """
         matrix, settings = self.matrix, self.settings
         sides = [is_training_row(ROW_KEY, settings.train_share, seed) for seed in self._split_seeds]
         training = replace(matrix, rows=matrix.rows.where(sides[0])) if sides else matrix
         binning = Binning.of(training, self.active, settings.size.max_bins, f"{settings.seed}/{self.round_no}")
-        with binning.blocks(matrix.rows, matrix.n_rows, sides) as self._binned:
+        with (
+            binning.blocks(matrix.rows, matrix.n_rows, sides) as self._binned,
+            self._sides(1) if settings.redraw == "none" else nullcontext() as self._shared_sides,
+        ):
+            if self._shared_sides is not None:
+                self._shared_sides.count()
             yield
 
     def shadow_salt(self, trial_no: int) -> str:
@@ -140,16 +150,20 @@ class BinnedRound:
         """Run one trial. Its result depends only on the rows, the settings and its number."""
         matrix, settings = self.matrix, self.settings
         seed = random.Random(f"{settings.seed}/{self.round_no}/{trial_no}").getrandbits(62)
-        side = self._split_seeds.index(settings.split_seed(trial_no)) if self._split_seeds else None
         n_test, rmse = 0, None
-        with kept(self._binned.with_shadows(self.shadow_salt(trial_no)).map(partial(_split_block, side=side))) as sides:
+        with self._sides(trial_no) if self._shared_sides is None else nullcontext(self._shared_sides) as sides:
             train, test = sides.map(itemgetter(0)), sides.map(itemgetter(1))
             forest = BinnedForest.fit(train, matrix.n_rows, range(2 * len(self.active)), settings.size, seed)
-            if side is not None:
+            if self._split_seeds:
                 n_test, error = forest.error(test)
                 rmse = error * matrix.labels.unit
         return TrialResult(*np.split(forest.importances, 2), n_test, rmse)
 
+    def _sides(self, trial_no: int) -> AbstractContextManager[RDD]:
+        """Keep the training rows and the held-out rows of each block, with the shadows of a trial."""
+        side = self._split_seeds.index(self.settings.split_seed(trial_no)) if self._split_seeds else None
+        return kept(self._binned.with_shadows(self.shadow_salt(trial_no)).map(partial(_split_block, side=side)))
+
 
 AnyRound = Round | BinnedRound
 

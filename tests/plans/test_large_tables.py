@@ -77,6 +77,19 @@ def test_selections_side_by_side_agree_and_leave_nothing_cached(spark, rows):
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
 
 
+def test_trials_that_redraw_nothing_share_one_draw_and_release_it(spark, rows, monkeypatch):
+    salts, draw = [], blocks.BlockedMatrix.with_shadows
+    monkeypatch.setattr(blocks.BlockedMatrix, "with_shadows", lambda self, salt: salts.append(salt) or draw(self, salt))
+    settings = replace(SHORT_VOTE, n_trials=2, train_share=0.7, seed=1)
+    cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    with as_if_large():
+        shared, fresh = (run_trials(rows, replace(settings, redraw=redraw)) for redraw in ("none", "shadows"))
+    assert sorted(salts) == ["1/1/1", "1/1/1", "1/1/2"]
+    assert_rows(shared.where("trial_no = 1"), fresh.where("trial_no = 1"))
+    assert shared.union(fresh).select("rmse").distinct().count() == 3
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+
+
 def test_the_selected_predictors_do_as_well_as_all(rows):
     with as_if_large():
         models = {row.model: row for row in studies.compare_selected_with_all(rows, SHORT_VOTE).collect()}
