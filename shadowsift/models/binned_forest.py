@@ -36,6 +36,8 @@ _MAX_BINS = 256
 _MAX_PAIRED_BINS = 48
 # Up to here, scanning a block for the rows of each node is faster than sorting it by node.
 _MAX_SCANNED_NODES = 4
+# Up to so many candidates in a level, masking whole columns is faster than gathering the rows of each node.
+_MAX_MASKED_CANDIDATES = 32
 _MAX_STEPS = 2.0**32
 # Below this weight, the labels of a run of rows sum to less than a unit, and 64 bits hold both sums.
 _MAX_PACKED_WEIGHT = 1 << 16
@@ -133,6 +135,27 @@ class _Tree:
             columns[slot].take(members, out=taken[rank], mode="wrap")
         return bins
 
+    def masked_bins(self, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For all rows as they lie, the place of their node among those in growth, and their `candidate_bins`.
+
+        Rows in finished leaves get the place after the last node.
+        """
+        nodes, masked = np.zeros((2, cells.shape[1]), np.uint8)
+        if not self.splits:
+            return nodes, cells[self.candidates[1]]
+        masks = {node: flags.view(np.uint8) for node, flags in self.members(cells, np.ones(len(nodes), bool))}
+        first, *others = self.candidates
+        bins = cells[self.candidates[first]]
+        bins *= masks.pop(first)
+        for place, node in enumerate(others, 1):
+            mask = masks.pop(node)
+            nodes += np.multiply(mask, place, out=masked)
+            for taken, slot in zip(bins, self.candidates[node]):
+                taken += np.multiply(mask, cells[slot], out=masked)
+        for finished in masks.values():
+            nodes += np.multiply(finished, len(self.candidates), out=masked)
+        return nodes, bins
+
     def predict(self, cells: np.ndarray) -> np.ndarray:
         leaves = np.zeros(cells.shape[1], np.uint8)
         for node, rows in self.members(cells, np.ones(cells.shape[1], bool)):
@@ -223,26 +246,42 @@ def _histograms(block: Block, trees: Sequence[_Tree], n_bins: int, steps: float)
     """Per growing node, candidate and bin: the block's weight there, and its weighted labels in `steps` per unit."""
     labels, histograms = np.rint(steps * block.labels).astype(np.int64), []
     lowest = labels.min(initial=0)
-    columns, packed = list(block.cells), (labels - lowest + _WEIGHT_UNIT).view(np.uint64)
+    packed = (labels - lowest + _WEIGHT_UNIT).view(np.uint64)
     for tree in trees:
         draws = seeded("bootstrap", tree.seed, block.number).bit_generator.random_raw(len(labels) // 4 + 1)
         lots = draws.view(np.uint16)[: len(labels)]
-        rows, spans = tree.growing_rows(block.cells, lots > _POISSON_BOUNDS[0])
-        bins = tree.candidate_bins(columns, rows, spans)
-        weights = _bounds_below(lots.take(rows, mode="wrap"), _POISSON_BOUNDS)
-        sums = np.zeros((len(spans), len(bins), n_bins, 2), np.int64)
-        for run in _runs(weights, 0, len(rows), _RUN_ROWS):
-            terms = packed.take(rows[run], mode="wrap")
-            terms *= weights[run]
-            sizes = np.array([min(span.stop, run.stop) - max(span.start, run.start) for span in spans])
-            first, last = np.flatnonzero(sizes > 0)[[0, -1]]
-            sums[first : last + 1] += _bin_sums(sizes[first : last + 1], bins[:, run], terms, n_bins)
-        histograms.append(sums)
+        few = sum(map(len, tree.candidates.values())) <= _MAX_MASKED_CANDIDATES
+        histograms.append((_masked_sums if few else _gathered_sums)(tree, block.cells, lots, packed, n_bins))
     sums = np.concatenate(histograms)
     sums[..., 1] += sums[..., 0] * lowest
     return sums
 
 
+def _masked_sums(tree: _Tree, cells: np.ndarray, lots: np.ndarray, packed: np.ndarray, n_bins: int) -> np.ndarray:
+    """The sums of a tree's growing nodes, without moving a row. Rows that the bootstrap left out weigh nothing."""
+    (nodes, bins), weights = tree.masked_bins(cells), _bounds_below(lots, _POISSON_BOUNDS)
+    n_places = int(nodes.max(initial=len(tree.candidates) - 1)) + 1
+    sums = np.zeros((n_places, len(bins), n_bins, 2), np.int64)
+    for run in _runs(weights, 0, len(weights), _RUN_ROWS):
+        sums += _node_sums(nodes[run], n_places, bins[:, run], packed[run] * weights[run], n_bins)
+    return sums[: len(tree.candidates)]
+
+
+def _gathered_sums(tree: _Tree, cells: np.ndarray, lots: np.ndarray, packed: np.ndarray, n_bins: int) -> np.ndarray:
+    """The sums of a tree's growing nodes, from the rows of the bootstrap gathered node by node."""
+    rows, spans = tree.growing_rows(cells, lots > _POISSON_BOUNDS[0])
+    bins = tree.candidate_bins(list(cells), rows, spans)
+    weights = _bounds_below(lots.take(rows, mode="wrap"), _POISSON_BOUNDS)
+    sums = np.zeros((len(spans), len(bins), n_bins, 2), np.int64)
+    for run in _runs(weights, 0, len(rows), _RUN_ROWS):
+        terms = packed.take(rows[run], mode="wrap")
+        terms *= weights[run]
+        sizes = np.array([min(span.stop, run.stop) - max(span.start, run.start) for span in spans])
+        first, last = np.flatnonzero(sizes > 0)[[0, -1]]
+        sums[first : last + 1] += _bin_sums(sizes[first : last + 1], bins[:, run], terms, n_bins)
+    return sums
+
+
 def _bounds_below(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """How many of a few `bounds` each value exceeds. This is much faster than a binary search."""
     counts = np.zeros(len(values), np.uint8)
@@ -262,23 +301,27 @@ def _runs(weights: np.ndarray, start: int, stop: int, length: int) -> Iterator[s
 
 
 def _bin_sums(sizes: np.ndarray, bins: np.ndarray, terms: np.ndarray, n_bins: int) -> np.ndarray:
-    """The exact sums of weights and of weighted labels by node, column and bin, for a run of nodes of these `sizes`.
+    """`_node_sums` for a run in which nodes of these `sizes` follow each other."""
+    return _node_sums(np.repeat(np.arange(len(sizes), dtype=np.uint8), sizes), len(sizes), bins, terms, n_bins)
+
+
+def _node_sums(nodes: np.ndarray, n_nodes: int, bins: np.ndarray, terms: np.ndarray, n_bins: int) -> np.ndarray:
+    """The exact sums of weights and of weighted labels by node, column and bin, for a run of rows in these `nodes`.
 
     A term is a weight times the sum of `_WEIGHT_UNIT` and a label from 0 to `_MAX_STEPS`. So one pass adds up the
     weights in the upper bits and the labels in the lower ones. Two columns share it, as the margins of a joint table.
     """
-    shape = (len(sizes), n_bins, n_bins if n_bins <= _MAX_PAIRED_BINS else 1)
+    shape = (n_nodes, n_bins, n_bins if n_bins <= _MAX_PAIRED_BINS and len(bins) > 1 else 1)
     index, per_pass = np.min_scalar_type(math.prod(shape)).type, min(shape[2], 2)
-    starts = np.repeat(np.arange(len(sizes), dtype=index) * index(shape[1] * shape[2]), sizes)
-    both, joint = np.empty((len(sizes), len(bins), n_bins), np.uint64), np.empty(shape, np.uint64)
+    starts = [nodes.astype(index) * index(shape[1] * shape[2])] if n_nodes > 1 else []
+    both, joint = np.empty((n_nodes, len(bins), n_bins), np.uint64), np.empty(shape, np.uint64)
     for first in range(0, len(bins), per_pass):
-        places, *second = bins[first : first + per_pass].astype(index)
-        places *= index(shape[2])
-        for part in (starts, *second):
+        places, second = np.multiply(bins[first], shape[2], dtype=index), bins[first + 1 : first + per_pass]
+        for part in (*starts, *second):
             places += part
         joint.fill(0)
         np.add.at(joint.ravel(), places.astype(np.intp), terms)
         np.einsum("nij->ni", joint, out=both[:, first])
-        if second:
+        if len(second):
             np.einsum("nij->nj", joint, out=both[:, first + 1])
     return np.stack([both // _WEIGHT_UNIT, both & (_WEIGHT_UNIT - 1)], axis=-1).view(np.int64)

@@ -76,3 +76,16 @@ def test_a_column_is_read_for_all_its_nodes_before_the_next():
     bins = tree.candidate_bins(columns, np.array([1, 3, 0]), [slice(0, 2), slice(2, 3)])
     assert bins.tolist() == [[9, 11, 4], [1, 3, 8]]
     assert read == [0, 1, 2, 2]
+
+
+@pytest.mark.parametrize("n_slots", [2, 4, 7])
+def test_levels_with_few_candidates_are_summed_without_gathering_rows(monkeypatch, n_slots):
+    monkeypatch.delattr(binned_forest._Tree, "growing_rows")
+    block = mixed_block(70_000, 32)
+    # Node 2 is a finished leaf in the last two trees, and no row reaches node 15.
+    splits = [(1, (0, 9)), (3, (1, 20)), (7, (1, 31))]
+    for depth in range(4):
+        tree = binned_forest._Tree("seed", splits=dict(splits[:depth]))
+        tree.open_level(depth, range(n_slots))
+        sums = binned_forest._histograms(block, [tree], 32, STEPS)
+        assert np.array_equal(sums, list(histograms_by_hand(block, tree, 32)))
