@@ -31,6 +31,7 @@ from shadowsift.functions.hashing import salted_hash
 
 _BLOCK_ROWS = 1 << 17
 _BLOCK_CELLS = 1 << 23
+# A partition holds as many bytes as this number of doubles, however its values are encoded.
 _PARTITION_CELLS = 1 << 24
 _BUNDLED_BYTES = 1 << 24
 _BUNDLE_SCHEMA = "block_no int, keys binary, records binary"
@@ -92,10 +93,10 @@ def blocked(
     """
     width, flag_names = len(columns), [f"_flag_{index}" for index in range(len(flags))]
     n_blocks = max(math.ceil(n_rows / _BLOCK_ROWS), math.ceil(n_rows * width / _BLOCK_CELLS), 1)
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    partitions = min(n_blocks, cores * (n_rows * width // (cores * _PARTITION_CELLS) + 1))
     arrays = [("cells", encode(0, np.zeros(0)).dtype, (width,)), ("flags", bool, (len(flags),))]
     record = np.dtype([("block_no", np.int32), ("label", float), *arrays])
+    cores, n_doubles = df.sparkSession.sparkContext.defaultParallelism, n_rows * record.itemsize // 8
+    partitions = min(n_blocks, cores * (n_doubles // (cores * _PARTITION_CELLS) + 1))
 
     def encoded(batch: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
         records = np.empty(batch.num_rows, record)
@@ -120,7 +121,8 @@ def blocked(
 @contextmanager
 def kept(rdd: RDD) -> Iterator[RDD]:
     """Persist `rdd` for the length of a `with` statement, and then free it and the shuffle files behind it."""
-    rdd.persist(StorageLevel.MEMORY_AND_DISK)
+    # Blocks are bytes already. A serialized level would compress them, and unpack them again for every pass.
+    rdd.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
         yield rdd
     finally:

@@ -67,3 +67,19 @@ def test_parcels_are_those_of_dealing_row_by_row(sizes):
 
 def test_parcels_are_sized_without_listing_rows():
     assert np.diff(blocks._parcel_bounds(1, np.arange(5) * 4 * 10**12)).tolist() == [10**12] * 4
+
+
+def test_kept_blocks_are_not_serialized_a_second_time_and_may_spill(spark):
+    with blocks.kept(spark.sparkContext.parallelize([b"block"], 1)) as rdd:
+        assert rdd.getStorageLevel().deserialized and rdd.getStorageLevel().useDisk
+        assert rdd.collect() == [b"block"]
+
+
+def test_partitions_follow_the_bytes_that_are_kept(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(blocks, "_BLOCK_ROWS", 10)
+    monkeypatch.setattr(blocks, "_PARTITION_CELLS", 1000)
+    df = spark.range(100 * cores, numPartitions=1).selectExpr("id", "double(id % 7) AS a", "double(id) AS label")
+    for encode, per_core in [(lambda index, values: values.astype(np.uint8), 1), (lambda index, values: values, 2)]:
+        with blocks.blocked(df, "id", ["a"] * 12, 100 * cores, encode=encode) as matrix:
+            assert (matrix.blocks.getNumPartitions(), matrix.offsets[-1]) == (per_core * cores, 100 * cores)
