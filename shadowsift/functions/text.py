@@ -36,6 +36,13 @@ def is_plain(text: Column) -> Column:
     return ~text.rlike(r"[^-+0-9.eE, \t]")
 
 
+def is_simple_row(line: Column, width: int) -> Column:
+    """True if `line` is exactly `width` numbers that are finite by their looks: short, and without an exponent."""
+    number = r"[ \t]*+[-+]?+[0-9]{1,30}+(?:\.[0-9]*+)?+[ \t]*+"
+    # Possessive repeats neither backtrack nor recurse, however wide the line is.
+    return line.rlike(rf"\A(?:{number}(?:,(?!\z)|\z)){{{width}}}+\z")
+
+
 def field_fault(field: Column) -> Column:
     """Why `field` is not a finite number: 'empty', 'not_numeric' or 'not_finite'; else null."""
     value = field.try_cast("double")

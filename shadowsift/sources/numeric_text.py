@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from shadowsift.functions.names import unique_names
 from shadowsift.functions.numeric import all_finite
-from shadowsift.functions.text import field_fault, is_blank, is_plain, split_fields
+from shadowsift.functions.text import field_fault, is_blank, is_plain, is_simple_row, split_fields
 from shadowsift.operators.reshape import unpack_array
 from shadowsift.sources.journal import publish
 
@@ -51,8 +51,10 @@ def parse_lines(lines: DataFrame, width: int, finite_only: bool = True) -> Parse
     parsed, sound = _with_numbers(lines), _is_sound(width, finite_only)
     n_fields = F.size("vals")
     bad_field = F.element_at(split_fields(F.col("line")), F.col("field_no"))
+    # Each side reads all lines, but this one casts only those that may be faulty.
+    doubtful = _with_numbers(lines.where(~is_simple_row(F.col("line"), width)))
     rejected = (
-        parsed.where(~sound)
+        doubtful.where(~sound)
         .withColumns({"n_fields": n_fields, "field_no": F.when(n_fields == width, _first_bad_field(finite_only))})
         .withColumn("reason", F.when(n_fields == width, field_fault(bad_field)).otherwise("width"))
     )

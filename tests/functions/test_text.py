@@ -5,6 +5,7 @@ from itertools import product
 from pyspark.sql import functions as F
 
 from shadowsift.functions.text import field_fault
+from shadowsift.sources import numeric_text
 from shadowsift.sources.numeric_text import parse_lines
 from tests.builders import from_columns
 from tests.support import assert_rows
@@ -25,3 +26,23 @@ def test_every_short_field_is_judged_by_the_grammar_of_numbers(spark):
     assert_rows(lines.select("line", field_fault(F.col("line"))), [(field, expected_fault(field)) for field in FIELDS])
     numbers = [([float(field)],) for field in FIELDS if expected_fault(field) is None]
     assert_rows(parse_lines(lines, width=1).loaded, numbers)
+
+
+def test_every_faulty_line_is_rejected_however_simple_it_looks(spark):
+    texts = [f"1.5,{field}" for field in FIELDS]
+    faulty = [(text, expected_fault(field)) for text, field in zip(texts, FIELDS) if expected_fault(field)]
+    odd = [("12", "width"), ("1,2,", "width"), ("1,2,3", "width"), (",1", "empty"), ("1,2\n", "not_numeric")]
+    odd += [("1," + "9" * 400, "not_finite"), ("1,1e999", "not_finite")]
+    lines = from_columns(spark, {"line": [*texts, *dict(odd), None, " "]}).repartition(4)
+    assert_rows(parse_lines(lines, width=2).rejected.select("line", "reason"), faulty + odd)
+
+
+def test_simple_lines_of_any_width_are_not_split_to_find_the_rejected_ones(spark, monkeypatch):
+    simple, short = ",".join([" -1.25", "7\t"] * 10_000), "1,2"
+
+    def split_all_but_simple(line):
+        return F.split(F.when(line.endswith("7\t"), F.raise_error(F.lit("split in vain"))).otherwise(line), ",")
+
+    monkeypatch.setattr(numeric_text, "split_fields", split_all_but_simple)
+    rejected = parse_lines(from_columns(spark, {"line": [simple, short]}), width=20_000).rejected
+    assert_rows(rejected.select("line", "reason"), [(short, "width")])
