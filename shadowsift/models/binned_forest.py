@@ -108,17 +108,32 @@ class _Tree:
         yield from self.members(cells, left, 2 * node)
         yield from self.members(cells, rows ^ left, 2 * node + 1)
 
+    def leaves(self, cells: np.ndarray, node: int = 1) -> np.ndarray:
+        """The leaf below `node` that each row reaches. Unlike `members`, this needs no array per leaf."""
+        if node not in self.splits:
+            return np.full(cells.shape[1], node, np.uint8)
+        slot, last_left_bin = self.splits[node]
+        goes_right = (cells[slot] > last_left_bin).view(np.uint8)
+        if 2 * node not in self.splits and 2 * node + 1 not in self.splits:
+            return np.add(goes_right, 2 * node, out=goes_right)
+        left, reached = self.leaves(cells, 2 * node), self.leaves(cells, 2 * node + 1)
+        # Bytes wrap around, so this is `np.where` without a branch per row.
+        reached -= left
+        reached *= goes_right
+        reached += left
+        return reached
+
     def growing_rows(self, cells: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, list[slice]]:
         """The numbers of the flagged `rows` in each node with `candidates`, node after node, and each one's span."""
-        reached = {node: flags for node, flags in self.members(cells, rows) if node in self.candidates}
-        ends = list(accumulate(map(np.count_nonzero, reached.values()), initial=0))
-        spans = [slice(*span) for span in pairwise(ends)]
-        if len(reached) <= _MAX_SCANNED_NODES:
-            return np.concatenate([np.flatnonzero(flags) for flags in reached.values()]), spans
-        nodes = np.zeros(len(rows), np.uint8)
-        for node, flags in reached.items():
-            nodes += flags.view(np.uint8) * np.uint8(node)
-        return nodes.argsort(kind="stable")[len(rows) - ends[-1] :], spans
+        if len(self.candidates) <= _MAX_SCANNED_NODES:
+            reached = [np.flatnonzero(flags) for node, flags in self.members(cells, rows) if node in self.candidates]
+            order, ends = np.concatenate(reached), list(accumulate(map(len, reached), initial=0))
+        else:
+            # Nodes in growth have the highest numbers, so the rows of all others come first.
+            nodes = self.leaves(cells) * rows.view(np.uint8)
+            order = nodes.argsort(kind="stable")
+            ends = [*nodes.searchsorted(np.fromiter(self.candidates, np.uint8), sorter=order).tolist(), len(rows)]
+        return order[ends[0] :], [slice(start - ends[0], stop - ends[0]) for start, stop in pairwise(ends)]
 
     def candidate_bins(self, columns: Sequence[np.ndarray], rows: np.ndarray, spans: Sequence[slice]) -> np.ndarray:
         """For `growing_rows`, the bins of the first of their node's `candidates`, then of the second, and so on.
@@ -157,10 +172,7 @@ class _Tree:
         return nodes, bins
 
     def predict(self, cells: np.ndarray) -> np.ndarray:
-        leaves = np.zeros(cells.shape[1], np.uint8)
-        for node, rows in self.members(cells, np.ones(cells.shape[1], bool)):
-            leaves += rows.view(np.uint8) * np.uint8(node)
-        return self.means.take(leaves)
+        return self.means.take(self.leaves(cells))
 
     def open_level(self, depth: int, slots: Sequence[int]) -> None:
         """Draw the `candidates` of the nodes at `depth`."""

@@ -89,3 +89,16 @@ def test_levels_with_few_candidates_are_summed_without_gathering_rows(monkeypatc
         tree.open_level(depth, range(n_slots))
         sums = binned_forest._histograms(block, [tree], 32, STEPS)
         assert np.array_equal(sums, list(histograms_by_hand(block, tree, 32)))
+
+
+def test_rows_of_a_deep_tree_are_routed_without_an_array_per_leaf(monkeypatch):
+    block = mixed_block(3000, 32)
+    splits = {node: (node % 3, 5 * node % 32) for node in range(1, 128) if not f"{node:b}".startswith(("101", "1100"))}
+    tree = binned_forest._Tree("seed", splits=splits, means=np.arange(256.0))
+    expected = sum(node * flags for node, flags in tree.members(block.cells, np.ones(3000, bool)))
+    monkeypatch.delattr(binned_forest._Tree, "members")
+    assert np.array_equal(tree.predict(block.cells), expected)
+    tree.splits = {node: split for node, split in splits.items() if node < 64}
+    tree.open_level(6, range(7))
+    sums = binned_forest._histograms(block, [tree], 32, STEPS)
+    assert np.array_equal(sums, list(histograms_by_hand(block, tree, 32)))
