@@ -16,8 +16,8 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
-from operator import itemgetter
+from itertools import accumulate, pairwise
+from operator import attrgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -36,7 +36,13 @@ _PARTITION_CELLS = 1 << 24
 _BUNDLED_BYTES = 1 << 24
 _BUNDLE_SCHEMA = "block_no int, keys binary, records binary"
 
-_Parcel = tuple[int, np.ndarray]
+
+class _Parcel(NamedTuple):
+    """What block `source` deals to one partition, whose k-th block gets the rows from `ends[k]` up to `ends[k + 1]`."""
+
+    source: int
+    ends: list[int]
+    cells: np.ndarray
 
 
 class Block(NamedTuple):
@@ -70,8 +76,10 @@ class BlockedMatrix:
     def _beside(self, blocks: RDD, salt: str) -> RDD:
         partitions = blocks.getNumPartitions()
         # Parcels are partitioned like the blocks, so that the blocks stay where they are.
-        parcels = self.blocks.flatMap(partial(_deal, offsets=self.offsets, salt=salt)).partitionBy(partitions)
-        return blocks.cogroup(parcels, partitions).map(partial(_receive, salt=salt))
+        deal = partial(_deal, offsets=self.offsets, partitions=partitions, salt=salt)
+        parcels = self.blocks.flatMap(deal).partitionBy(partitions)
+        receivers = blocks.map(lambda numbered: (numbered[0] % partitions, numbered[1]), preservesPartitioning=True)
+        return receivers.cogroup(parcels, partitions).flatMap(partial(_receive, partitions=partitions, salt=salt))
 
 
 @contextmanager
@@ -175,12 +183,21 @@ def _permuted(cells: np.ndarray, generator: np.random.Generator) -> np.ndarray:
     return np.stack([generator.choice(column, len(column), replace=False) for column in cells])
 
 
-def _deal(numbered: tuple[int, Block], offsets: np.ndarray, salt: str) -> Iterator[tuple[int, _Parcel]]:
-    """Deal all rows like cards onto one pile per block. The piles, stacked, are cut to the sizes of the blocks."""
+def _deal(
+    numbered: tuple[int, Block], offsets: np.ndarray, partitions: int, salt: str
+) -> Iterator[tuple[int, _Parcel]]:
+    """Deal all rows like cards onto one pile per block. The piles, stacked, are cut to the sizes of the blocks.
+
+    The blocks of a partition share one parcel, so that Spark does not shuffle a record for every pair of blocks.
+    """
     block_no, block = numbered
     cells, bounds = _permuted(block.cells, seeded("deal", salt, block_no)), _parcel_bounds(block_no, offsets)
-    for target in np.flatnonzero(np.diff(bounds)).tolist():
-        yield target, (block_no, cells[:, bounds[target] : bounds[target + 1]].copy())
+    shares = [cells[:, start:stop] for start, stop in pairwise(bounds.tolist())]
+    for partition in range(partitions):
+        together = shares[partition::partitions]
+        ends = list(accumulate((share.shape[1] for share in together), initial=0))
+        if ends[-1]:
+            yield partition, _Parcel(block_no, ends, np.concatenate(together, axis=1))
 
 
 def _parcel_bounds(block_no: int, offsets: np.ndarray) -> np.ndarray:
@@ -192,8 +209,13 @@ def _parcel_bounds(block_no: int, offsets: np.ndarray) -> np.ndarray:
     return (np.cumsum(own) - own)[cut] + (offsets - (bottoms + below)[cut]).clip(0, own[cut])
 
 
-def _receive(numbered: tuple[int, tuple[Iterable[Block], Iterable[_Parcel]]], salt: str) -> Block:
-    block_no, ((block,), parcels) = numbered
-    received = np.concatenate([cells for _, cells in sorted(parcels, key=itemgetter(0))], axis=1)
-    shadows = _permuted(received, seeded("receive", salt, block_no))
-    return block._replace(cells=np.concatenate([block.cells, shadows]))
+def _receive(
+    numbered: tuple[int, tuple[Iterable[Block], Iterable[_Parcel]]], partitions: int, salt: str
+) -> Iterator[Block]:
+    _, (blocks, parcels) = numbered
+    in_order = sorted(parcels, key=attrgetter("source"))
+    for block in blocks:
+        place = block.number // partitions
+        received = np.concatenate([cells[:, ends[place] : ends[place + 1]] for _, ends, cells in in_order], axis=1)
+        shadows = _permuted(received, seeded("receive", salt, block.number))
+        yield block._replace(cells=np.concatenate([block.cells, shadows]))

@@ -83,3 +83,19 @@ def test_partitions_follow_the_bytes_that_are_kept(spark, monkeypatch):
     for encode, per_core in [(lambda index, values: values.astype(np.uint8), 1), (lambda index, values: values, 2)]:
         with blocks.blocked(df, "id", ["a"] * 12, 100 * cores, encode=encode) as matrix:
             assert (matrix.blocks.getNumPartitions(), matrix.offsets[-1]) == (per_core * cores, 100 * cores)
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 8])
+def test_a_block_sends_one_parcel_per_partition_and_shadows_are_those_dealt_block_by_block(partitions):
+    offsets = np.cumsum([0, 40, 0, 31, 2, 56, 40, 17, 40])
+    parts = np.split(np.arange(2 * offsets[-1]).reshape(2, -1), offsets[1:-1], axis=1)
+    own = {no: blocks.Block(no, cells, cells[0], cells[:0]) for no, cells in enumerate(parts) if cells.size}
+    sent = [parcel for numbered in own.items() for parcel in blocks._deal(numbered, offsets, partitions, "x")]
+    assert len({(partition, parcel.source) for partition, parcel in sent}) == len(sent)
+    mixed = {no: blocks._permuted(block.cells, blocks.seeded("deal", "x", no)) for no, block in own.items()}
+    piles = [np.hsplit(cells, blocks._parcel_bounds(no, offsets)[1:-1]) for no, cells in mixed.items()]
+    for no, block in own.items():
+        parcels = [parcel for partition, parcel in reversed(sent) if partition == no % partitions]
+        (shadowed,) = blocks._receive((no % partitions, ([block], parcels)), partitions, "x")
+        shadows = blocks._permuted(np.hstack([pile[no] for pile in piles]), blocks.seeded("receive", "x", no))
+        assert np.array_equal(shadowed.cells, np.vstack([block.cells, shadows]))
